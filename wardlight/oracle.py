@@ -1,0 +1,3 @@
+"""Reference SQL for DuckDB, stating what each SQL-expressible query returns."""
+
+QUERIES: dict[str, str] = {}
