@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.codes import CHRONIC_FLAGS
 from wardlight.functions.dates import age_years_fraction, whole_days
+from wardlight.functions.sql import age_sql, whole_days_sql
 
 READMIT_DAYS = 30
 DEATH_HORIZON_DAYS = 4
@@ -91,7 +92,7 @@ def admission_features(admissions_flagged: DataFrame, patients: DataFrame, icust
     a = admissions_flagged.select("subject_id", "hadm_id", "admittime", "dischtime", "admission_type",
                                   "insurance", "religion", "marital_status", "diagnosis", "readmit_thirty")
     p = patients.select("subject_id", "gender", "dob", "dod")
-    j = s.join(a, ["subject_id", "hadm_id"]).join(p, "subject_id").join(i, "icustay_id")
+    j = s.join(a, ["subject_id", "hadm_id"]).join(p, "subject_id", "left").join(i, "icustay_id")
     death_days = whole_days(F.col("dod"), F.col("dischtime"))
     return j.select(
         "subject_id", "hadm_id", "icustay_id",
@@ -198,3 +199,104 @@ def table_profile(features: DataFrame, exclude: tuple[str, ...] = ("subject_id",
     numeric = [f.name for f in features.schema.fields
                if f.name not in exclude and f.dataType.typeName() in ("integer", "long", "double", "float", "short")]
     return numeric_profile(features, numeric)
+
+
+# Reference SQL (DuckDB) stating what the admission operators return over the raw tables.
+READMISSION_FLAGS_SQL = f"""
+WITH ranked AS (
+  SELECT hadm_id, subject_id, admittime, dischtime,
+         rank() OVER (PARTITION BY subject_id ORDER BY admittime DESC) AS rk
+  FROM admissions WHERE subject_id IN (SELECT subject_id FROM patients)
+), paired AS (
+  SELECT r1.hadm_id,
+         max(CASE WHEN {whole_days_sql('r1.dischtime', 'r2.admittime')} <= {READMIT_DAYS} THEN 1 ELSE 0 END) AS flag
+  FROM ranked r1 JOIN ranked r2 ON r2.subject_id = r1.subject_id AND r2.rk = r1.rk + 1
+  GROUP BY r1.hadm_id
+)
+SELECT a.*,
+  CAST(CASE WHEN a.subject_id NOT IN (SELECT subject_id FROM patients) THEN NULL
+            ELSE coalesce(p.flag, 0) END AS INTEGER) AS readmit_thirty
+FROM admissions a LEFT JOIN paired p ON p.hadm_id = a.hadm_id
+"""
+
+READMISSION_GAP_SQL = f"""
+WITH o AS (
+  SELECT hadm_id, subject_id, admittime,
+    lag(hadm_id) OVER w AS previous_hadm_id, lag(dischtime) OVER w AS prev_disch
+  FROM admissions WINDOW w AS (PARTITION BY subject_id ORDER BY admittime, hadm_id)
+)
+SELECT hadm_id, subject_id, previous_hadm_id,
+  {whole_days_sql('admittime', 'prev_disch')} AS gap_days,
+  CASE WHEN previous_hadm_id IS NULL THEN 0
+       WHEN {whole_days_sql('admittime', 'prev_disch')} <= {READMIT_DAYS} THEN 1 ELSE 0 END AS readmit_thirty
+FROM o
+"""
+
+
+def _chronic_sql(diagnosis: str) -> str:
+    parts = []
+    for name, fragments in CHRONIC_FLAGS.items():
+        cond = " OR ".join(f"{diagnosis} LIKE '%{f}%'" for f in fragments)
+        parts.append(f"CASE WHEN {cond} THEN 1 ELSE 0 END AS {name}")
+    return ",\n  ".join(parts)
+
+
+def admission_features_sql(stays_sql: str) -> str:
+    """Admission features of the stays returned by ``stays_sql``."""
+    return f"""
+SELECT s.subject_id, s.hadm_id, s.icustay_id,
+  {age_sql('a.admittime', 'p.dob')} AS age_,
+  CASE WHEN p.gender = 'M' THEN 1 ELSE 0 END AS gender,
+  CAST(month(a.admittime) AS INTEGER) AS admit_time_m,
+  a.admission_type, i.first_careunit, a.insurance,
+  CASE WHEN a.religion = 'CHRISTIAN SCIENTIST' OR a.religion LIKE 'JEHOVA%' THEN 'RELIGIOUS_NO_MED'
+       WHEN a.religion IS NULL OR a.religion IN ('NOT SPECIFIED', 'UNOBTAINABLE') THEN 'RELIGIOUS_NOT_SPEC'
+       ELSE 'RELIGIOUS' END AS relig,
+  CASE WHEN a.marital_status IN ('MARRIED', 'LIFE PARTNER') THEN 'PARTNERED'
+       WHEN a.marital_status = 'SINGLE' THEN 'SINGLE'
+       WHEN a.marital_status = 'WIDOWED' THEN 'WIDOWED' ELSE 'OTHER' END AS marital,
+  a.readmit_thirty,
+  {_chronic_sql('a.diagnosis')},
+  CASE WHEN {whole_days_sql('p.dod', 'a.dischtime')} < {DEATH_HORIZON_DAYS} THEN 1 ELSE 0 END AS death_4_days
+FROM ({stays_sql}) s
+JOIN ({READMISSION_FLAGS_SQL}) a ON a.subject_id = s.subject_id AND a.hadm_id = s.hadm_id
+LEFT JOIN patients p ON p.subject_id = s.subject_id
+JOIN icustays i ON i.icustay_id = s.icustay_id
+"""
+
+
+def _death_rate_sql(key_expr: str, key: str) -> str:
+    return f"""
+SELECT {key_expr} AS {key}, count(*) AS admissions,
+  CAST(sum(CASE WHEN a.deathtime IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS deaths,
+  CAST(sum(CASE WHEN a.deathtime IS NOT NULL THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS death_rate
+FROM admissions a JOIN patients p ON p.subject_id = a.subject_id
+GROUP BY 1
+"""
+
+
+MORTALITY_BY_MONTH_SQL = _death_rate_sql("CAST(month(a.admittime) AS INTEGER)", "month")
+MORTALITY_BY_YEAR_MONTH_SQL = _death_rate_sql("strftime(a.admittime, '%Y-%m')", "year_month")
+MORTALITY_BY_AGE_BAND_SQL = _death_rate_sql(f"CAST(trunc({age_sql('a.admittime', 'p.dob')} / 10) AS INTEGER)",
+                                            "age_deci")
+
+LOS_TABLE_SQL = f"""
+SELECT i.subject_id, i.hadm_id, i.icustay_id, round(i.los, 0) AS icu_los_days,
+  {whole_days_sql('a.dischtime', 'a.admittime')} AS hosp_los_days
+FROM icustays i JOIN admissions a ON a.hadm_id = i.hadm_id
+"""
+
+LOS_HISTOGRAM_SQL = f"""
+WITH v AS (
+  SELECT 'icu' AS kind, CAST(icu_los_days AS DOUBLE) AS v FROM ({LOS_TABLE_SQL}) l
+  UNION ALL SELECT 'hospital', CAST(hosp_los_days AS DOUBLE) FROM ({LOS_TABLE_SQL}) l
+), grid AS (
+  SELECT k.kind, CAST(b.b AS INTEGER) AS bin_start
+  FROM (VALUES ('icu'), ('hospital')) k(kind), range(0, 39) b(b)
+)
+SELECT g.kind, g.bin_start,
+  count(v.v) AS stays
+FROM grid g LEFT JOIN v ON v.kind = g.kind AND v.v >= 0 AND v.v <= 39
+  AND (CASE WHEN v.v >= 38 THEN 38 ELSE CAST(floor(v.v) AS INTEGER) END) = g.bin_start
+GROUP BY g.kind, g.bin_start
+"""

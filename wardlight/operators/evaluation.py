@@ -157,3 +157,103 @@ def probability_histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> Data
         (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_start"),
         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_end"),
         F.coalesce("stays", F.lit(0)).cast("long").alias("stays"))
+
+
+# Reference SQL (DuckDB) stating what the evaluation operators return over (label, score) rows.
+def stand_in_scores_sql(features_sql: str) -> str:
+    return f"""
+SELECT f.icustay_id, CAST(f.death_4_days AS INTEGER) AS label,
+  CASE WHEN i.los IS NULL THEN 0.0 ELSE least(i.los, 10.0) / 10.0 END AS score
+FROM ({features_sql}) f JOIN icustays i ON i.icustay_id = f.icustay_id
+"""
+
+
+def confusion_matrix_sql(scored_sql: str, threshold: float = THRESHOLD) -> str:
+    return f"""
+SELECT g.label, g.prediction, count(s.label) AS stays
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(label, prediction)
+LEFT JOIN ({scored_sql}) s ON s.label = g.label AND (CASE WHEN s.score >= {threshold} THEN 1 ELSE 0 END) = g.prediction
+GROUP BY g.label, g.prediction
+"""
+
+
+def _cells_sql(threshold) -> str:
+    pred = f"(score >= {threshold})"
+    return (f"count(*) FILTER (WHERE {pred} AND label = 1) AS tp, count(*) FILTER (WHERE {pred} AND label = 0) AS fp, "
+            f"count(*) FILTER (WHERE NOT {pred} AND label = 0) AS tn, "
+            f"count(*) FILTER (WHERE NOT {pred} AND label = 1) AS fn")
+
+
+def classification_metrics_sql(scored_sql: str, threshold: float = THRESHOLD) -> str:
+    return f"""
+WITH c AS (SELECT {_cells_sql(threshold)}, count(*) AS n FROM ({scored_sql}) s)
+SELECT n, CASE WHEN n <> 0 THEN (tp + tn) / n END AS accuracy,
+  CASE WHEN tp + fp <> 0 THEN tp / (tp + fp) END AS precision,
+  CASE WHEN tp + fn <> 0 THEN tp / (tp + fn) END AS recall
+FROM c
+"""
+
+
+def roc_points_sql(scored_sql: str) -> str:
+    return f"""
+WITH s AS (SELECT * FROM ({scored_sql}) x),
+tot AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM s),
+d AS (SELECT DISTINCT score FROM s)
+SELECT CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
+UNION ALL
+SELECT d.score,
+  CASE WHEN tot.n <> 0 THEN (SELECT count(*) FROM s WHERE s.label = 0 AND s.score >= d.score) / tot.n END,
+  CASE WHEN tot.p <> 0 THEN (SELECT count(*) FROM s WHERE s.label = 1 AND s.score >= d.score) / tot.p END
+FROM d, tot
+"""
+
+
+def auc_rank_sql(scored_sql: str) -> str:
+    return f"""
+WITH s AS (SELECT * FROM ({scored_sql}) x),
+pos AS (SELECT score FROM s WHERE label = 1), neg AS (SELECT score FROM s WHERE label = 0),
+u AS (SELECT sum(CASE WHEN pos.score > neg.score THEN 1.0 WHEN pos.score = neg.score THEN 0.5 ELSE 0.0 END) AS u
+      FROM pos, neg)
+SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+            THEN u.u / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc,
+  (SELECT count(*) FROM pos) AS positives, (SELECT count(*) FROM neg) AS negatives
+FROM u
+"""
+
+
+def threshold_sweep_sql(scored_sql: str, thresholds: list[float] = SWEEP_THRESHOLDS) -> str:
+    values = ", ".join(f"(CAST({t!r} AS DOUBLE))" for t in thresholds)
+    return f"""
+SELECT t.threshold,
+  count(s.label) FILTER (WHERE s.score >= t.threshold AND s.label = 1) AS tp,
+  count(s.label) FILTER (WHERE s.score >= t.threshold AND s.label = 0) AS fp,
+  count(s.label) FILTER (WHERE s.score < t.threshold AND s.label = 0) AS tn,
+  count(s.label) FILTER (WHERE s.score < t.threshold AND s.label = 1) AS fn
+FROM (VALUES {values}) t(threshold) LEFT JOIN ({scored_sql}) s ON TRUE
+GROUP BY t.threshold
+"""
+
+
+def outcome_split_sql(scored_sql: str, threshold: float = THRESHOLD) -> str:
+    return f"""
+SELECT CAST(label + CASE WHEN score >= {threshold} THEN 1 ELSE 0 END AS INTEGER) AS outcome, count(*) AS stays,
+  avg(score) AS mean_score, min(score) AS min_score, max(score) AS max_score
+FROM ({scored_sql}) s GROUP BY 1
+"""
+
+
+def probability_histogram_sql(scored_sql: str, bins: int = HISTOGRAM_BINS) -> str:
+    return f"""
+WITH s AS (SELECT * FROM ({scored_sql}) x),
+st AS (
+  SELECT label, CASE WHEN min(score) = max(score) THEN min(score) - 0.5 ELSE min(score) END AS lo,
+                CASE WHEN min(score) = max(score) THEN max(score) + 0.5 ELSE max(score) END AS hi
+  FROM s GROUP BY label
+), g AS (SELECT st.label, st.lo, (st.hi - st.lo) / {bins} AS w, b.b AS bin FROM st, range(0, {bins}) b(b))
+SELECT CAST(g.label AS INTEGER) AS label, CAST(g.bin AS INTEGER) AS bin, g.lo + g.bin * g.w AS bin_start,
+  g.lo + (g.bin + 1) * g.w AS bin_end,
+  count(s.score) AS stays
+FROM g LEFT JOIN s ON s.label = g.label AND s.score >= g.lo + g.bin * g.w
+  AND (g.bin = {bins - 1} OR s.score < g.lo + (g.bin + 1) * g.w)
+GROUP BY g.label, g.bin, g.lo, g.w
+"""

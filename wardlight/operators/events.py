@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from wardlight.functions.codes import (
     CELSIUS_CAP, FAHRENHEIT_CAP, LAB_CODES, LAB_LABELS, PLAIN_VITAL_CAP, VITAL_CODES, VITAL_LABELS,
 )
+from wardlight.functions.rounding import micro_units, rounded_mean
+from wardlight.functions.sql import DAY_US, round2_sql, us, values_sql
 
 SNAPSHOT_DAYS = 4
 WINDOW_HOURS = 12
@@ -114,10 +116,22 @@ def snapshot_dates(icustays: DataFrame, patients: DataFrame, days: int = SNAPSHO
 
 
 def _wide(matched: DataFrame, keys: list[str], labels: list[str], how: str) -> DataFrame:
-    agg = F.avg if how == "mean" else F.max
-    return matched.groupBy(*keys).agg(
-        *[F.round(agg(F.when(F.col("label") == lab, F.col("value"))), 2).cast("double").alias(lab)
-          for lab in labels])
+    """One conditional aggregate per label (a single shuffle), rounded to two decimals.
+
+    Means are summed exactly in millionths (:mod:`wardlight.functions.rounding`), so
+    a mean lying on a half rounds the same way whatever the partitioning.
+    """
+    def of(lab: str, v: Column) -> Column:
+        return F.when(F.col("label") == lab, v)
+
+    if how == "max":
+        return matched.groupBy(*keys).agg(
+            *[F.round(F.max(of(lab, F.col("value"))), 2).cast("double").alias(lab) for lab in labels])
+    micro = micro_units(F.col("value"))
+    sums = matched.groupBy(*keys).agg(
+        *[F.sum(of(lab, micro)).alias(f"_s_{lab}") for lab in labels],
+        *[F.count(of(lab, micro)).alias(f"_n_{lab}") for lab in labels])
+    return sums.select(*keys, *[rounded_mean(f"_s_{lab}", f"_n_{lab}").alias(lab) for lab in labels])
 
 
 def _window_match(events: DataFrame, stays: DataFrame, lo: Column, hi: Column,
@@ -213,3 +227,110 @@ def lab_value_profile(clean_labs: DataFrame, clean_vitals: DataFrame,
     return all_labels.join(stats, "label", "left").select(
         "label", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "stddev", "min",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+
+
+# Reference SQL (DuckDB) stating what the measurement operators return over the raw tables.
+def _lab_codes_sql() -> str:
+    return values_sql([(k, v[0], float(v[1])) for k, v in LAB_CODES.items()], ["c_itemid", "label", "cap"], "c")
+
+
+def _vital_codes_sql() -> str:
+    return values_sql([(k, v[0], v[1]) for k, v in VITAL_CODES.items()], ["c_itemid", "label", "unit_kind"], "c")
+
+
+LAB_EVENTS_CLEAN_SQL = f"""
+SELECT l.row_id, l.subject_id, l.hadm_id, l.itemid, l.charttime, c.label,
+  CASE WHEN l.valuenum > c.cap THEN NULL ELSE l.valuenum END AS value
+FROM (SELECT DISTINCT ON (row_id) * FROM labevents) l JOIN {_lab_codes_sql()} ON c_itemid = l.itemid
+WHERE l.valuenum IS NOT NULL AND l.valuenum > 0
+"""
+
+VITAL_EVENTS_CLEAN_SQL = f"""
+SELECT v.row_id, v.subject_id, v.hadm_id, v.icustay_id, v.itemid, v.charttime, c.label,
+  CAST(CASE WHEN c.unit_kind = 'fahrenheit' THEN
+              CASE WHEN v.valuenum >= {FAHRENHEIT_CAP} THEN NULL ELSE (v.valuenum - 32) / 1.8 END
+            WHEN c.unit_kind = 'celsius' THEN
+              CASE WHEN v.valuenum >= {CELSIUS_CAP} THEN NULL ELSE v.valuenum END
+            ELSE CASE WHEN v.valuenum > {PLAIN_VITAL_CAP} THEN NULL ELSE v.valuenum END END AS DOUBLE) AS value
+FROM (SELECT DISTINCT ON (row_id) * FROM chartevents) v JOIN {_vital_codes_sql()} ON c_itemid = v.itemid
+WHERE v.valuenum IS NOT NULL AND v.valuenum > 0
+"""
+
+_D = f"{SNAPSHOT_DAYS} * {DAY_US}"
+SNAPSHOT_DATES_SQL = f"""
+SELECT i.subject_id, i.hadm_id, i.icustay_id,
+  CASE WHEN p.dod IS NOT NULL AND {us('p.dod')} - {us('i.intime')} >= {_D}
+            AND {us('p.dod')} - {us('i.outtime')} <= {_D} THEN p.dod - INTERVAL {SNAPSHOT_DAYS} DAY
+       WHEN p.dod IS NOT NULL AND {us('i.outtime')} - {us('i.intime')} >= {_D}
+            AND {us('p.dod')} - {us('i.outtime')} > {_D} THEN i.outtime - INTERVAL {SNAPSHOT_DAYS} DAY
+       WHEN p.dod IS NOT NULL AND {us('p.dod')} - {us('i.intime')} < {_D} THEN i.intime
+       WHEN p.dod IS NULL AND {us('i.outtime')} - {us('i.intime')} >= {_D} THEN i.outtime - INTERVAL {SNAPSHOT_DAYS} DAY
+       ELSE i.intime END AS labdate
+FROM icustays i JOIN patients p ON p.subject_id = i.subject_id
+"""
+
+
+def _wide_sql(agg: str, labels: list[str]) -> str:
+    def one(lab: str) -> str:
+        v = f"CASE WHEN m.label = '{lab}' THEN m.value END"
+        x = f"sum(CAST({v} AS DECIMAL(18, 6))) / count({v})" if agg == "avg" else f"{agg}({v})"
+        return f"{round2_sql(x)} AS {lab}"
+    return ",\n  ".join(one(lab) for lab in labels)
+
+
+def snapshot_wide_sql(clean_sql: str, stays_sql: str, labels: list[str], agg: str,
+                      hours: int = WINDOW_HOURS) -> str:
+    """Window aggregate around each stay's snapshot time, one row per admission of ``stays_sql``."""
+    return f"""
+WITH snap AS (
+  SELECT d.* FROM ({SNAPSHOT_DATES_SQL}) d WHERE d.icustay_id IN (SELECT icustay_id FROM ({stays_sql}) s)
+), m AS (
+  SELECT s.subject_id, s.hadm_id, c.label, c.value
+  FROM snap s JOIN ({clean_sql}) c ON c.subject_id = s.subject_id AND c.hadm_id = s.hadm_id
+   AND c.charttime >= s.labdate - INTERVAL {hours} HOUR AND c.charttime <= s.labdate + INTERVAL {hours} HOUR
+)
+SELECT a.subject_id, a.hadm_id,
+  {_wide_sql(agg, labels)}
+FROM (SELECT DISTINCT subject_id, hadm_id FROM snap) a
+LEFT JOIN m ON m.subject_id = a.subject_id AND m.hadm_id = a.hadm_id
+GROUP BY a.subject_id, a.hadm_id
+"""
+
+
+def lab_admission_wide_sql(stays_sql: str) -> str:
+    return f"""
+WITH a AS (SELECT DISTINCT subject_id, hadm_id FROM ({stays_sql}) s)
+SELECT a.subject_id, a.hadm_id,
+  {_wide_sql('avg', LAB_LABELS)}
+FROM a LEFT JOIN ({LAB_EVENTS_CLEAN_SQL}) m ON m.subject_id = a.subject_id AND m.hadm_id = a.hadm_id
+GROUP BY a.subject_id, a.hadm_id
+"""
+
+
+def daily_wide_sql(clean_sql: str, stays_sql: str, labels: list[str], agg: str, match_stay: bool,
+                   keep_empty: bool = True) -> str:
+    """Per stay and chart date aggregate of events inside [intime, outtime]."""
+    stay_cond = " AND c.icustay_id = s.icustay_id" if match_stay else ""
+    empty = f"""
+UNION ALL
+SELECT s.subject_id, s.hadm_id, s.icustay_id, CAST(NULL AS DATE) AS chartdate,
+  {", ".join(f"CAST(NULL AS DOUBLE) AS {lab}" for lab in labels)}
+FROM st s WHERE s.icustay_id NOT IN (SELECT icustay_id FROM m)""" if keep_empty else ""
+    return f"""
+WITH st AS (
+  SELECT s.subject_id, s.hadm_id, s.icustay_id, i.intime, i.outtime
+  FROM ({stays_sql}) s JOIN icustays i ON i.icustay_id = s.icustay_id
+), m AS (
+  SELECT s.subject_id, s.hadm_id, s.icustay_id, CAST(c.charttime AS DATE) AS chartdate, c.label, c.value
+  FROM st s JOIN ({clean_sql}) c ON c.subject_id = s.subject_id AND c.hadm_id = s.hadm_id{stay_cond}
+   AND c.charttime >= s.intime AND c.charttime <= s.outtime
+)
+SELECT m.subject_id, m.hadm_id, m.icustay_id, m.chartdate,
+  {_wide_sql(agg, labels)}
+FROM m GROUP BY m.subject_id, m.hadm_id, m.icustay_id, m.chartdate{empty}
+"""
+
+
+ALL_STAYS_SQL = "SELECT subject_id, hadm_id, icustay_id FROM icustays"
+VITALS_DAILY_ALL_STAYS_SQL = daily_wide_sql(VITAL_EVENTS_CLEAN_SQL, ALL_STAYS_SQL, VITAL_LABELS, "max", True,
+                                            keep_empty=False)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.codes import ENCODED_FIELDS, LAB_LABELS, NORMAL_RANGES, VITAL_LABELS
+from wardlight.operators.events import LAB_EVENTS_CLEAN_SQL, VITAL_EVENTS_CLEAN_SQL, snapshot_wide_sql
 
 SCALED_COLUMNS = LAB_LABELS + VITAL_LABELS
 CHRONIC_COLUMNS = ["cirrhosis", "hiv", "immuno_def", "hep_fail", "blood_cncr", "metastatic_cncr"]
@@ -140,3 +141,52 @@ def range_distance_sql(c: str, lo: float, hi: float) -> str:
     w = hi - lo
     return (f"CASE WHEN {c} IS NULL THEN 0.0 WHEN {c} > {hi} THEN pow(({c} - {hi}) / {w}, 2) "
             f"WHEN {c} < {lo} THEN -pow(({lo} - {c}) / {w}, 2) ELSE 0.0 END")
+
+
+def _snapshot_admissions_sql(stays_sql: str) -> str:
+    labs = snapshot_wide_sql(LAB_EVENTS_CLEAN_SQL, stays_sql, LAB_LABELS, "avg")
+    vitals = snapshot_wide_sql(VITAL_EVENTS_CLEAN_SQL, stays_sql, VITAL_LABELS, "max")
+    return f"""
+SELECT l.*, {", ".join(f"v.{c}" for c in VITAL_LABELS)}
+FROM ({labs}) l LEFT JOIN ({vitals}) v ON v.subject_id = l.subject_id AND v.hadm_id = l.hadm_id
+"""
+
+
+def range_scaled_sql(stays_sql: str, ranges: dict[str, tuple[float, float]] = NORMAL_RANGES) -> str:
+    cols = ",\n  ".join(f"{range_distance_sql(c, *ranges[c])} AS {c}" for c in SCALED_COLUMNS)
+    return f"SELECT subject_id, hadm_id,\n  {cols}\nFROM ({_snapshot_admissions_sql(stays_sql)}) w"
+
+
+def month_transform_sql(month: str) -> str:
+    t = f"(({month} + 1) * {2 * math.pi / 18!r})"
+    return f"(0.5 * sin({t}) * (0.5 * cos({t})))"
+
+
+def month_cyclic_sql(features_sql: str) -> str:
+    return (f"SELECT icustay_id, admit_time_m, {month_transform_sql('admit_time_m')} AS admit_month_transform "
+            f"FROM ({features_sql}) f")
+
+
+def age_bands_sql(features_sql: str) -> str:
+    return f"SELECT icustay_id, age_, CAST(trunc(age_ / 10) AS INTEGER) AS age_deci FROM ({features_sql}) f"
+
+
+def chronic_count_sql(features_sql: str) -> str:
+    total = " + ".join(f"coalesce({c}, 0)" for c in CHRONIC_COLUMNS)
+    return f"SELECT icustay_id, CAST({total} AS INTEGER) AS chronic FROM ({features_sql}) f"
+
+
+def one_hot_encoding_sql(training_sql: str, features_sql: str, fields: list[str] = ENCODED_FIELDS) -> str:
+    """Categories learned from ``training_sql`` rows, applied to ``features_sql`` rows."""
+    cats = "\n  UNION ".join(
+        f"SELECT DISTINCT {i} AS i, CAST({f} AS VARCHAR) AS category FROM ({training_sql}) tr WHERE {f} IS NOT NULL"
+        for i, f in enumerate(fields))
+    pick = " ".join(f"WHEN {i} THEN CAST(f.{fld} AS VARCHAR)" for i, fld in enumerate(fields))
+    return f"""
+WITH cats AS (
+  {cats}
+)
+SELECT f.icustay_id, 'x' || c.i || '_' || c.category AS feature,
+  CASE WHEN (CASE c.i {pick} END) = c.category THEN 1 ELSE 0 END AS value
+FROM ({features_sql}) f CROSS JOIN cats c
+"""

@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.codes import ECHO_ECG_CATEGORIES
-from wardlight.functions.text import normalised_tokens, tokens
+from wardlight.functions.sql import string_list_sql
+from wardlight.functions.text import (
+    MAX_TOKEN_CHARS, MIN_KEPT_CHARS, MIN_TOKEN_CHARS, STOP_WORDS, normalised_tokens, tokens,
+)
 
 WINDOW_HOURS = 12
 _NO_TIME = "1900-01-01 00:00:00"
@@ -106,12 +109,93 @@ def vocabulary(bow: DataFrame) -> DataFrame:
     return bow.groupBy("token").agg(F.count(F.lit(1)).alias("doc_count"), F.sum("count").alias("term_count"))
 
 
-# Reference SQL (DuckDB) for the qualifying notes and the joined-text documents.
-ECHO_ECG_NOTES_SQL = """
-SELECT DISTINCT ON (row_id) row_id, subject_id, hadm_id, chartdate, charttime, text,
-  CAST(chartdate AS TIMESTAMP) AS chartstart
-FROM noteevents WHERE category IN ('ECHO', 'ECG') AND iserror IS NULL
+# Reference SQL (DuckDB) stating what the note operators return over the raw tables.
+ECHO_ECG_NOTES_SQL = f"""
+SELECT row_id, subject_id, hadm_id, chartdate, charttime, text, CAST(chartdate AS TIMESTAMP) AS chartstart
+FROM (SELECT DISTINCT ON (row_id) * FROM noteevents) n
+WHERE category IN ({", ".join("'" + c + "'" for c in ECHO_ECG_CATEGORIES)}) AND iserror IS NULL
 """
 
-JOINED_TEXT_SQL = ("CASE WHEN count(text) > 0 THEN string_agg(text, '' ORDER BY chartdate, "
-                   "charttime NULLS FIRST, row_id) FILTER (WHERE text IS NOT NULL) END")
+JOINED_TEXT_SQL = "string_agg(m.text, '' ORDER BY m.chartdate, m.charttime NULLS FIRST, m.row_id)"
+
+
+def notes_snapshot_sql(snapshot_sql: str, hours: int = WINDOW_HOURS) -> str:
+    """One document per admission of ``snapshot_sql`` (stays with their labdate)."""
+    return f"""
+WITH snap AS ({snapshot_sql}),
+m AS (
+  SELECT s.subject_id, s.hadm_id, n.row_id, n.chartdate, n.charttime, n.text
+  FROM snap s JOIN ({ECHO_ECG_NOTES_SQL}) n ON n.subject_id = s.subject_id AND n.hadm_id = s.hadm_id
+   AND n.chartstart >= s.labdate - INTERVAL {hours} HOUR AND n.chartstart <= s.labdate + INTERVAL {hours} HOUR
+)
+SELECT a.subject_id, a.hadm_id, {JOINED_TEXT_SQL} AS echo_ecg
+FROM (SELECT DISTINCT subject_id, hadm_id FROM snap) a
+LEFT JOIN m ON m.subject_id = a.subject_id AND m.hadm_id = a.hadm_id
+GROUP BY a.subject_id, a.hadm_id
+"""
+
+
+def _stay_matches_sql(stays_sql: str) -> str:
+    return f"""
+st AS (
+  SELECT s.subject_id, s.hadm_id, s.icustay_id, i.intime, i.outtime
+  FROM ({stays_sql}) s JOIN icustays i ON i.icustay_id = s.icustay_id
+), m AS (
+  SELECT s.subject_id, s.hadm_id, s.icustay_id, n.row_id, n.chartdate, n.charttime, n.text
+  FROM st s JOIN ({ECHO_ECG_NOTES_SQL}) n ON n.subject_id = s.subject_id AND n.hadm_id = s.hadm_id
+   AND n.chartstart >= s.intime AND n.chartstart <= s.outtime
+)"""
+
+
+def notes_stay_sql(stays_sql: str) -> str:
+    return f"""
+WITH {_stay_matches_sql(stays_sql)}
+SELECT st.subject_id, st.hadm_id, st.icustay_id, {JOINED_TEXT_SQL} AS echo_ecg
+FROM st LEFT JOIN m ON m.icustay_id = st.icustay_id
+GROUP BY st.subject_id, st.hadm_id, st.icustay_id
+"""
+
+
+def notes_daily_sql(stays_sql: str) -> str:
+    return f"""
+WITH {_stay_matches_sql(stays_sql)}
+SELECT m.subject_id, m.hadm_id, m.icustay_id, m.chartdate, {JOINED_TEXT_SQL} AS echo_ecg
+FROM m GROUP BY m.subject_id, m.hadm_id, m.icustay_id, m.chartdate
+"""
+
+
+NOTE_CORPUS_SQL = f"""
+WITH m AS (
+  SELECT i.subject_id, i.hadm_id, n.row_id, n.chartdate, n.charttime, n.text
+  FROM icustays i JOIN ({ECHO_ECG_NOTES_SQL}) n ON n.subject_id = i.subject_id AND n.hadm_id = i.hadm_id
+   AND n.chartstart >= i.intime - INTERVAL {WINDOW_HOURS} HOUR
+   AND n.chartstart <= i.outtime + INTERVAL {WINDOW_HOURS} HOUR
+)
+SELECT m.subject_id, m.hadm_id, {JOINED_TEXT_SQL} AS document
+FROM m GROUP BY m.subject_id, m.hadm_id
+"""
+
+
+def tokens_sql(text: str) -> str:
+    """Token list of a text column, as :func:`wardlight.functions.text.tokens`."""
+    stops = string_list_sql(STOP_WORDS)
+    keep = (f"length(x) >= {MIN_TOKEN_CHARS} AND length(x) <= {MAX_TOKEN_CHARS} "
+            f"AND length(x) >= {MIN_KEPT_CHARS} AND NOT list_contains({stops}, x)")
+    return (f"coalesce(list_filter(regexp_extract_all(lower({text}), '\\p{{L}}+'), lambda x: {keep}), "
+            f"CAST([] AS VARCHAR[]))")
+
+
+NOTE_TOKENS_SQL = f"""
+SELECT subject_id, hadm_id, {tokens_sql('document')} AS tokens FROM ({NOTE_CORPUS_SQL}) c
+"""
+
+BAG_OF_WORDS_SQL = f"""
+SELECT subject_id, hadm_id, token, count(*) AS count
+FROM (SELECT subject_id, hadm_id, unnest(tokens) AS token FROM ({NOTE_TOKENS_SQL}) t) u
+GROUP BY subject_id, hadm_id, token
+"""
+
+VOCABULARY_SQL = f"""
+SELECT token, count(*) AS doc_count, CAST(sum(count) AS BIGINT) AS term_count
+FROM ({BAG_OF_WORDS_SQL}) b GROUP BY token
+"""

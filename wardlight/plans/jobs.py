@@ -663,3 +663,60 @@ def ward_rebased(spark: SparkSession, folder: str) -> DataFrame:
     rebased = write_table(wrd.ward_rebased(_ward(p)), p.path("tables", "ward_rebased"))
     write_csv(rebased, p.path("exports", "ward_csv"))
     return rebased
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables registered as views under their own names)
+# stating what each job above returns, wherever the result is fixed exactly.
+# ---------------------------------------------------------------------------------
+
+_ELIGIBLE_SQL = coh.ELIGIBLE_STAYS_SQL
+_COHORT_SQL = coh.COHORT_STAYS_SQL
+_ELIGIBLE_FEATURES_SQL = adm.admission_features_sql(_ELIGIBLE_SQL)
+_COHORT_FEATURES_SQL = adm.admission_features_sql(_COHORT_SQL)
+_ELIGIBLE_SNAPSHOT_SQL = (f"SELECT d.* FROM ({evt.SNAPSHOT_DATES_SQL}) d "
+                          f"WHERE d.icustay_id IN (SELECT icustay_id FROM ({_ELIGIBLE_SQL}) e)")
+_STAND_IN_SQL = ev.stand_in_scores_sql(_ELIGIBLE_FEATURES_SQL)
+
+EXCLUSION_FLAGS_SQL = coh.EXCLUSION_FLAGS_SQL
+ELIGIBLE_STAYS_SQL = coh.ELIGIBLE_STAYS_SQL
+COHORT_SPLIT_SQL = coh.COHORT_SPLIT_SQL
+READMISSION_FLAGS_SQL = adm.READMISSION_FLAGS_SQL
+READMISSION_GAP_SQL = adm.READMISSION_GAP_SQL
+SNAPSHOT_DATES_SQL = evt.SNAPSHOT_DATES_SQL
+ADMISSION_FEATURES_SQL = _ELIGIBLE_FEATURES_SQL
+STAY_CALENDAR_SQL = day.stay_calendar_sql(_COHORT_SQL)
+DAILY_PANEL_SQL = day.daily_panel_sql(_COHORT_SQL, _ELIGIBLE_FEATURES_SQL)
+DAILY_PANEL_FILLED_SQL = day.daily_panel_filled_sql(_COHORT_SQL, _ELIGIBLE_FEATURES_SQL)
+CONFUSION_MATRIX_SQL = ev.confusion_matrix_sql(_STAND_IN_SQL)
+CLASSIFICATION_METRICS_SQL = ev.classification_metrics_sql(_STAND_IN_SQL)
+ROC_POINTS_SQL = ev.roc_points_sql(_STAND_IN_SQL)
+AUC_RANK_SQL = ev.auc_rank_sql(_STAND_IN_SQL)
+THRESHOLD_SWEEP_SQL = ev.threshold_sweep_sql(_STAND_IN_SQL)
+OUTCOME_SPLIT_SQL = ev.outcome_split_sql(_STAND_IN_SQL)
+PROBABILITY_HISTOGRAM_SQL = ev.probability_histogram_sql(_STAND_IN_SQL)
+LAB_EVENTS_CLEAN_SQL = evt.LAB_EVENTS_CLEAN_SQL
+VITAL_EVENTS_CLEAN_SQL = evt.VITAL_EVENTS_CLEAN_SQL
+LAB_SNAPSHOT_WIDE_SQL = evt.snapshot_wide_sql(evt.LAB_EVENTS_CLEAN_SQL, _ELIGIBLE_SQL, LAB_LABELS, "avg")
+VITAL_SNAPSHOT_WIDE_SQL = evt.snapshot_wide_sql(evt.VITAL_EVENTS_CLEAN_SQL, _ELIGIBLE_SQL, VITAL_LABELS, "max")
+LAB_ADMISSION_WIDE_SQL = evt.lab_admission_wide_sql(_ELIGIBLE_SQL)
+LAB_DAILY_WIDE_SQL = evt.daily_wide_sql(evt.LAB_EVENTS_CLEAN_SQL, _COHORT_SQL, LAB_LABELS, "avg", False)
+VITAL_DAILY_WIDE_SQL = evt.daily_wide_sql(evt.VITAL_EVENTS_CLEAN_SQL, _COHORT_SQL, VITAL_LABELS, "max", True)
+VITALS_DAILY_STREAM_SQL = evt.VITALS_DAILY_ALL_STAYS_SQL
+RANGE_SCALED_SQL = feat.range_scaled_sql(_ELIGIBLE_SQL)
+MONTH_CYCLIC_SQL = feat.month_cyclic_sql(_ELIGIBLE_FEATURES_SQL)
+AGE_BANDS_SQL = feat.age_bands_sql(_ELIGIBLE_FEATURES_SQL)
+CHRONIC_COUNT_SQL = feat.chronic_count_sql(_ELIGIBLE_FEATURES_SQL)
+ONE_HOT_ENCODING_SQL = feat.one_hot_encoding_sql(_COHORT_FEATURES_SQL, _ELIGIBLE_FEATURES_SQL)
+MORTALITY_BY_MONTH_SQL = adm.MORTALITY_BY_MONTH_SQL
+MORTALITY_BY_YEAR_MONTH_SQL = adm.MORTALITY_BY_YEAR_MONTH_SQL
+MORTALITY_BY_AGE_BAND_SQL = adm.MORTALITY_BY_AGE_BAND_SQL
+LOS_TABLE_SQL = adm.LOS_TABLE_SQL
+LOS_HISTOGRAM_SQL = adm.LOS_HISTOGRAM_SQL
+NOTES_SNAPSHOT_SQL = nts.notes_snapshot_sql(_ELIGIBLE_SNAPSHOT_SQL)
+NOTES_STAY_SQL = nts.notes_stay_sql(_COHORT_SQL)
+NOTES_DAILY_SQL = nts.notes_daily_sql(_COHORT_SQL)
+NOTE_CORPUS_SQL = nts.NOTE_CORPUS_SQL
+NOTE_TOKENS_SQL = nts.NOTE_TOKENS_SQL
+BAG_OF_WORDS_SQL = nts.BAG_OF_WORDS_SQL
+VOCABULARY_SQL = nts.VOCABULARY_SQL
