@@ -8,6 +8,7 @@ stored fold column: each fold's AUC is computed by the distributed rank AUC of
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -21,6 +22,8 @@ FOREST_TREES = 250
 FOREST_DEPTH = 9
 FOREST_SEED = 18
 LR_MAX_ITER = 1500
+# Convergence tolerance of the logistic solver: the usual liblinear / scikit-learn default.
+LR_TOL = 1e-4
 LR_C = 1.0
 SWEEP_C = [0.6, 1.0, 1.5, 2.0, 10.0, 500.0, 5000.0]
 GRID_TREES = [100, 250, 500]
@@ -39,7 +42,7 @@ def forest(num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: i
 
 def logistic(c: float, n_rows: int, max_iter: int = LR_MAX_ITER):
     """L2 logistic regression with inverse penalty strength ``c`` (per-row penalty 1 / (c n))."""
-    return LogisticRegression(featuresCol="vec", labelCol="label", maxIter=max_iter,
+    return LogisticRegression(featuresCol="vec", labelCol="label", maxIter=max_iter, tol=LR_TOL,
                               regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=0.0, standardization=False)
 
 
@@ -61,21 +64,38 @@ def score(model, table: DataFrame, keys: list[str]) -> DataFrame:
                       F.when(p >= 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def fold_aucs(table: DataFrame, folds: DataFrame, make_estimator) -> list[float | None]:
-    """AUC of each fold when fitting ``make_estimator(train_rows)`` on the other folds."""
+def cv_aucs(table: DataFrame, folds: DataFrame, settings: dict) -> dict:
+    """Fold AUCs per setting, where ``settings[key](train_rows)`` makes the estimator for one fold.
+
+    Each (setting, fold) fit is an independent chain of small Spark jobs, so the fits are
+    submitted concurrently from a thread pool (as ``CrossValidator(parallelism=...)`` does)
+    and the scheduler interleaves their tasks instead of running them one after another.
+    """
     t = with_vector(table).join(folds, "icustay_id")
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    out = []
-    for f in fold_ids:
+
+    def one(job):
+        key, f = job
         train = t.filter(F.col("fold") != f)
         test = t.filter(F.col("fold") == f)
-        model = make_estimator(train).fit(train)
-        scored = model.transform(test).select(
-            "label", vector_to_array("probability")[1].alias("score"))
-        out.append(auc_value(scored))
+        model = settings[key](train).fit(train)
+        scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("score"))
+        return key, auc_value(scored)
+
+    jobs = [(key, f) for key in settings for f in fold_ids]
+    workers = max(1, min(len(jobs), table.sparkSession.sparkContext.defaultParallelism))
+    out: dict = {key: [] for key in settings}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for key, auc in pool.map(one, jobs):
+            out[key].append(auc)
     return out
 
 
+def fold_aucs(table: DataFrame, folds: DataFrame, make_estimator) -> list[float | None]:
+    """AUC of each fold when fitting ``make_estimator(train_rows)`` on the other folds."""
+    return cv_aucs(table, folds, {0: make_estimator})[0]
+
+
 def _mean_std(values: list[float | None]) -> tuple[float | None, float | None]:
     vals = [v for v in values if v is not None]
     if not vals:
@@ -87,11 +107,8 @@ def _mean_std(values: list[float | None]) -> tuple[float | None, float | None]:
 def lr_regularisation_sweep(table: DataFrame, folds: DataFrame, cs: list[float] = SWEEP_C) -> DataFrame:
     """Mean and population standard deviation of fold AUCs per inverse penalty ``c``."""
     cached = table.cache()
-    rows = []
-    for c in cs:
-        aucs = fold_aucs(cached, folds, lambda tr, c=c: logistic(c, tr.count()))
-        m, sd = _mean_std(aucs)
-        rows.append((float(c), m, sd))
+    aucs = cv_aucs(cached, folds, {c: (lambda tr, c=c: logistic(c, tr.count())) for c in cs})
+    rows = [(float(c), *_mean_std(aucs[c])) for c in cs]
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, "c double, mean_auc double, std_auc double")
 
@@ -107,11 +124,9 @@ def grid_search(table: DataFrame, folds: DataFrame, trees: list[int] = GRID_TREE
                 depths: list[int] = GRID_DEPTHS, seed: int = FOREST_SEED) -> GridResult:
     """Mean fold AUC per (trees, depth); the best has the highest AUC, ties to fewer trees then depth."""
     cached = table.cache()
-    rows = []
-    for n in trees:
-        for d in depths:
-            aucs = fold_aucs(cached, folds, lambda tr, n=n, d=d: forest(n, d, seed))
-            rows.append((n, d, _mean_std(aucs)[0]))
+    grid = [(n, d) for n in trees for d in depths]
+    aucs = cv_aucs(cached, folds, {(n, d): (lambda tr, n=n, d=d: forest(n, d, seed)) for n, d in grid})
+    rows = [(n, d, _mean_std(aucs[(n, d)])[0]) for n, d in grid]
     best = sorted(rows, key=lambda r: (-(r[2] if r[2] is not None else -1.0), r[0], r[1]))[0]
     spark = SparkSession.getActiveSession()
     out = spark.createDataFrame([(n, d, a, (n, d) == (best[0], best[1])) for n, d, a in rows],
@@ -137,11 +152,12 @@ def select_features(table: DataFrame, names: list[str], all_names: list[str]) ->
 def feature_version_comparison(table: DataFrame, folds: DataFrame, versions: dict[str, list[str]],
                                all_names: list[str], c: float = LR_C) -> DataFrame:
     """Mean fold AUC of the logistic model for each cumulative feature-set version."""
-    cached = table.cache()
-    rows = []
-    for version, names in versions.items():
-        sub = select_features(cached, names, all_names)
-        aucs = fold_aucs(sub, folds, lambda tr: logistic(c, tr.count()))
-        rows.append((version, len(names), _mean_std(aucs)[0]))
+    cols = {version: f"vec_{i}" for i, version in enumerate(versions)}
+    wide = table.select("icustay_id", "label", *[
+        array_to_vector(F.array(*[F.col("features")[all_names.index(n)] for n in names])).alias(cols[version])
+        for version, names in versions.items()]).withColumn("features", F.array().cast("array<double>")).cache()
+    aucs = cv_aucs(wide, folds, {version: (lambda tr, v=version: logistic(c, tr.count()).setFeaturesCol(cols[v]))
+                                 for version in versions})
+    rows = [(version, len(names), _mean_std(aucs[version])[0]) for version, names in versions.items()]
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, "version string, n_features int, mean_auc double")
