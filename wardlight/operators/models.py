@@ -27,6 +27,8 @@ LR_TOL = 1e-4
 LR_C = 1.0
 SWEEP_C = [0.6, 1.0, 1.5, 2.0, 10.0, 500.0, 5000.0]
 GRID_TREES = [100, 250, 500]
+# Concurrent cross-validation fits per core (fits wait on job latency far more than on CPU).
+FITS_PER_CORE = 4
 GRID_DEPTHS = [5, 9, 13]
 
 
@@ -67,9 +69,11 @@ def score(model, table: DataFrame, keys: list[str]) -> DataFrame:
 def cv_aucs(table: DataFrame, folds: DataFrame, settings: dict) -> dict:
     """Fold AUCs per setting, where ``settings[key](train_rows)`` makes the estimator for one fold.
 
-    Each (setting, fold) fit is an independent chain of small Spark jobs, so the fits are
-    submitted concurrently from a thread pool (as ``CrossValidator(parallelism=...)`` does)
-    and the scheduler interleaves their tasks instead of running them one after another.
+    Each (setting, fold) fit is an independent chain of small Spark jobs (one per solver
+    iteration or tree level), whose time is mostly scheduling latency rather than work.  The
+    fits are therefore submitted concurrently from a thread pool (as
+    ``CrossValidator(parallelism=...)`` does), a few per core, and the scheduler interleaves
+    their tasks instead of running them one after another.
     """
     t = with_vector(table).join(folds, "icustay_id")
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
@@ -83,7 +87,7 @@ def cv_aucs(table: DataFrame, folds: DataFrame, settings: dict) -> dict:
         return key, auc_value(scored)
 
     jobs = [(key, f) for key in settings for f in fold_ids]
-    workers = max(1, min(len(jobs), table.sparkSession.sparkContext.defaultParallelism))
+    workers = max(1, min(len(jobs), FITS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism))
     out: dict = {key: [] for key in settings}
     with ThreadPoolExecutor(max_workers=workers) as pool:
         for key, auc in pool.map(one, jobs):
