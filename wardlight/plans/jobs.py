@@ -622,7 +622,9 @@ def feature_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def _daily_scores(p: Pipeline) -> DataFrame:
     model, cats, tm = _stored_forest(p)
-    filled = _daily_filled(p)
+    # The panel feeds topics, scaled values and the joined rows: store it once (this also cuts the
+    # lineage, so a lost executor recomputes from the stored table, not from the raw events).
+    filled = write_table(_daily_filled(p), p.path("tables", "daily_panel_filled"))
     keys = ["subject_id", "hadm_id", "icustay_id", "day_n", "dos"]
     topics = p.topics(tm, filled, ["icustay_id", "day_n"])
     scaled = filled.select("icustay_id", "day_n", *[

@@ -93,6 +93,10 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     With ``replace_partitions`` only the partitions present in ``df`` are replaced
     (dynamic partition overwrite), so rerunning one day rewrites that day alone.
     """
+    if partition_by:
+        # Gather each partition value's rows into one task: one file per value instead of
+        # one per (task, value) pair.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
