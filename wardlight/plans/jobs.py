@@ -159,6 +159,10 @@ def store_encodings(spark: SparkSession, cats: list[tuple[int, str, str]], path:
     df.coalesce(1).write.mode("overwrite").parquet(path)
 
 
+# Models loaded in this process, by (application id, path); saving a model drops its entry.
+_LOADED: dict[tuple[str, str], tuple] = {}
+
+
 class MortalityModel:
     """A stored mortality classifier with its encodings and topic model."""
 
@@ -171,18 +175,23 @@ class MortalityModel:
     def save(self, spark: SparkSession, classifier, cats, topic_model: PipelineModel, overwrite: bool) -> None:
         if self.exists(spark) and not overwrite:
             raise FileExistsError(f"a model is already stored at {self.path}")
+        _LOADED.pop((spark.sparkContext.applicationId, self.path), None)
         writer = classifier.write()
         (writer.overwrite() if overwrite else writer).save(os.path.join(self.path, "classifier"))
         store_encodings(spark, cats, os.path.join(self.path, "encodings"))
         tpc.save_model(topic_model, os.path.join(self.path, "topics"), overwrite=True)
 
     def load(self, spark: SparkSession, kind: str = "forest"):
-        cls = RandomForestClassificationModel if kind == "forest" else LogisticRegressionModel
-        classifier = cls.load(os.path.join(self.path, "classifier"))
-        cats = [(int(r["i"]), r["field"], r["category"])
-                for r in spark.read.parquet(os.path.join(self.path, "encodings")).collect()]
-        topic_model = PipelineModel.load(os.path.join(self.path, "topics"))
-        return classifier, cats, topic_model
+        """The stored (classifier, encodings, topic model); kept in memory for the rest of the session."""
+        key = (spark.sparkContext.applicationId, self.path)
+        if key not in _LOADED:
+            cls = RandomForestClassificationModel if kind == "forest" else LogisticRegressionModel
+            classifier = cls.load(os.path.join(self.path, "classifier"))
+            cats = [(int(r["i"]), r["field"], r["category"])
+                    for r in spark.read.parquet(os.path.join(self.path, "encodings")).collect()]
+            topic_model = PipelineModel.load(os.path.join(self.path, "topics"))
+            _LOADED[key] = (classifier, cats, topic_model)
+        return _LOADED[key]
 
 
 def _forest_store(p: Pipeline) -> MortalityModel:
