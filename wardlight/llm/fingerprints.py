@@ -19,26 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.corpus import corpus_table, folded_words
+from wardlight.llm.rolling import BASE, mixed, StretchHashes
 
 SHINGLE_WORDS = 5
 BINS = 256
 _DOCS_PER_PART, _MOST_PARTS = 2_000, 10_000  # parts that neighbours in order of doc_id are dealt to
 _ASKED_AT_ONCE = 8
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2**64."""
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, b)]), dtype=np.uint64) for b in (_BASE, inverse))
 
 
 def _utf8(text: str) -> bytes:
@@ -50,16 +37,11 @@ def shingle_hashes(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarra
     words = folded_words(text)
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    # Polynomial hash of any stretch of the joined words from running sums.
-    joined = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
-    ends = np.flatnonzero(joined == 32) + 1
+    joined = b" ".join(words) + b" "
+    ends = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32) + 1
     starts = np.concatenate([[0], ends[:-1]])
-    size = 1 << int(len(joined)).bit_length()
-    powers, inverses = _powers(size)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * powers[:len(joined)])])
     k = min(shingle_words, len(words))
-    first, last = starts[:len(starts) - k + 1], ends[k - 1:]
-    return _mixed((sums[last] - sums[first]) * inverses[first])
+    return StretchHashes(joined).of(starts[:len(starts) - k + 1], ends[k - 1:])
 
 
 @cache
@@ -67,7 +49,7 @@ def _lenders(bins: int, turn: int) -> np.ndarray:
     """For each bin, the bins it asks in one turn when it is empty."""
     bin_number = np.arange(bins, dtype=np.uint64)[:, None]
     attempt = np.arange(1, _ASKED_AT_ONCE + 1, dtype=np.uint64)[None, :] + np.uint64(turn * _ASKED_AT_ONCE)
-    return (_mixed(bin_number * np.uint64(0x100000001B3) + attempt * _BASE) % np.uint64(bins)).astype(np.int64)
+    return (mixed(bin_number * np.uint64(0x100000001B3) + attempt * BASE) % np.uint64(bins)).astype(np.int64)
 
 
 def minhash(hashes: np.ndarray, bins: int = BINS) -> bytes:
