@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from bisect import insort
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from wardlight.llm.corpus import corpus_table, stored
 SEQUENCE_LENGTH = 1024
 _RANK_BITS = 44  # ranks within a length stay below 2**44
 _RANKED_AT_ONCE = 1_000_000
-_REMEMBERED = 400_000  # chunks whose ids a worker remembers
+_REMEMBERED = 600_000  # chunks whose ids a worker remembers
 
 # No token of a byte-level BPE vocabulary reaches from a visible character into following white space,
 # so a text can be cut there and each distinct chunk needs encoding only once.
@@ -62,10 +63,16 @@ class CachedEncoder:
         return b"".join([known[c] for c in chunks])
 
 
+@cache
+def _encoder(path: str) -> CachedEncoder:
+    """One encoder for each worker process, so that its tasks share what it remembers."""
+    return CachedEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Tokenize and cut: (doc_id, start, length, ids_crc32, doc_tokens), one row per piece."""
     def run(batches):
-        encoder = CachedEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             doc_ids, rows = batch.column(0).to_pylist(), []
             for doc_id, text in zip(doc_ids, batch.column(1).to_pylist(), strict=True):
