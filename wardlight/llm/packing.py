@@ -27,7 +27,7 @@ from wardlight.llm.corpus import corpus_table, stored
 SEQUENCE_LENGTH = 1024
 _RANK_BITS = 44  # ranks within a length stay below 2**44
 _RANKED_AT_ONCE = 1_000_000
-_REMEMBERED = 600_000  # chunks whose ids a worker remembers
+_REMEMBERED = 300_000  # chunks whose ids a worker remembers
 
 # No token of a byte-level BPE vocabulary reaches from a visible character into following white space,
 # so a text can be cut there and each distinct chunk needs encoding only once.

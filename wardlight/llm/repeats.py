@@ -26,8 +26,8 @@ from wardlight.llm.rolling import StretchHashes
 
 LENGTH = 50
 TRIGGER = 20
-_BLOCK_BYTES = 8 << 20
-_PART_BYTES = 32 << 20  # text whose phrases one part of the dictionary holds
+_BLOCK_BYTES = 4 << 20
+_PART_BYTES = 16 << 20  # text whose phrases one part of the dictionary holds
 _LAST = np.iinfo(np.int64).max  # stands for a missing doc_id
 _ENTRY = "key array<long>, sub array<int>, doc array<long>"
 
@@ -103,11 +103,13 @@ def _sent(block: int, entries: list[tuple[np.ndarray, np.ndarray, int]], parts:
     new = np.concatenate([[True], (key[1:] != key[:-1]) | (sub[1:] != sub[:-1])])[:len(key)]
     at = np.flatnonzero(new)
     more = doc[np.append(at[1:], len(doc)) - 1] != doc[at] if len(at) else new
-    key, sub, doc = key[at], sub[at], doc[at]
-    part = (key.view(np.uint64) % np.uint64(parts)).astype(np.int64)
-    for p in np.unique(part):
-        own = part == p
-        yield int(p), block, key[own], sub[own], doc[own], more[own]
+    part = (key[at].view(np.uint64) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((doc[at], part))  # equal documents side by side take little room
+    part, at, more = part[order], at[order], more[order]
+    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])[:len(part) + 1])
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        own = at[a:b]
+        yield int(part[a]), block, key[own], sub[own], doc[own], more[a:b]
 
 
 _SENT = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("key", pa.list_(pa.int64())), ("sub", pa.list_(pa.int32())),
@@ -193,8 +195,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGE
     def parse(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                found = [(Phrases(text, length, trigger), _LAST if doc is None else doc) for doc, text in _documents(row)]
-                entries = [(p.key, p.sub, doc) for p, doc in found]
+                entries = []
+                for doc, text in _documents(row):
+                    phrases = Phrases(text, length, trigger)
+                    entries.append((phrases.key, phrases.sub, _LAST if doc is None else doc))
                 yield _batch(list(_sent(row["block"], entries, parts)), _SENT)
 
     phrase_answers = stored(_met_elsewhere(blocks.mapInArrow(parse, sent_schema)))
