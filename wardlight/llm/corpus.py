@@ -9,6 +9,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.plans.workspace import shared_root
 
@@ -35,3 +36,18 @@ def stored(df: DataFrame) -> DataFrame:
 def folded_words(text: bytes | None) -> list[bytes]:
     """Words of UTF-8 ``text``, A-Z in lower case, split at ASCII white space; none for null."""
     return text.lower().split() if text else []
+
+
+def most_frequent(counted: DataFrame, at_most: int) -> DataFrame:
+    """Rows of ``counted`` with the largest ``n``, at most so many, rows of about equal ``n`` all or none.
+
+    The cut comes from a small histogram, so no task or driver has to hold and merge the leading rows of others.
+    """
+    level = F.floor(8 * F.log2("n"))
+    total, lowest = 0, None
+    for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > at_most:
+            break
+        lowest = row["level"]
+    return counted.filter(level >= lowest) if lowest is not None else counted.limit(0)

@@ -103,7 +103,8 @@ def _with_successors(docs: DataFrame) -> DataFrame:
     parts = min(_MOST_PARTS, 1 + ids.count() // _DOCS_PER_PART)
     cuts = sorted(set(ids.approxQuantile("place", [i / parts for i in range(1, parts)], 0.1 / parts))) if parts > 1 else []
     ranges = Bucketizer(splits=[-np.inf, *(cuts or [0.0]), np.inf], inputCol="place", outputCol="part", handleInvalid="keep")
-    dealt = ranges.transform(docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("place"))).drop("place")
+    dealt = ranges.transform(docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("place"))).select(
+        "doc_id", "text", F.coalesce("part", F.lit(float(len(cuts) + 9))).alias("part"))  # rows without id stand last
 
     firsts = sorted((r["part"], r["first"]) for r in dealt.groupBy("part").agg(F.min("doc_id").alias("first")).collect())
     before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]  # the first one follows the last

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardlight.llm.corpus import corpus_table, folded_words, stored
+from wardlight.llm.corpus import corpus_table, folded_words, most_frequent, stored
 
 FREQUENT = 200_000
 _COUNTED_AT_ONCE = 500_000  # different words that a task counts before it passes them on
@@ -149,7 +149,7 @@ def text_scores(docs: DataFrame, learn: Column, vocabulary: str, frequent: int =
     counts = stored(word_counts(docs))
     scored, total, _ = word_scores(counts, learned_lattice(counts, vocabulary))
     scored = stored(scored)
-    head = scored.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    head = most_frequent(scored, frequent).toPandas()
     # The last row stands for words that are not looked up here.
     table = np.vstack([np.stack([head["c"] > 0, head["base"], head["score"]], axis=1).astype(float), np.zeros((1, 3))])
     known = docs.sparkSession.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(head["word"])}, table))
