@@ -66,11 +66,12 @@ def tokens(text: str | Column, stop_words: list[str] | None = None) -> Column:
 LEMMA_RULES: list[tuple[str, str]] = [
     (r"ies$", "y"),
     (r"ied$", "y"),
-    (r"([^aeiou])\1ing$", "$1"),
-    (r"([^aeiou])\1ed$", "$1"),
-    (r"([a-z]{3,})ing$", "$1"),
-    (r"([a-z]{3,})ed$", "$1"),
-    (r"([a-z]{3,}[^s])s$", "$1"),
+    (r"(ss|sh|ch|x|zz)es$", "$1"),
+    (r"(gnos|lys|thes|stas|ps)es$", "$1is"),
+    (r"([a-z]{3,}[^siu])s$", "$1"),
+    (r"([^aeioulsz])\1(ing|ed)$", "$1"),
+    (r"([a-z]*[aeiouy][a-z]+)ing$", "$1"),
+    (r"([a-z]*[aeiouy][a-z]*[^e])ed$", "$1"),
 ]
 STEM_RULES: list[tuple[str, str]] = [
     (r"ational$", "ate"),
@@ -87,9 +88,19 @@ STEM_RULES: list[tuple[str, str]] = [
 ]
 
 
+#: Irregular forms in clinical prose, and the verb each belongs to.
+IRREGULAR = {
+    "swollen": "swell", "bled": "bleed", "felt": "feel", "fallen": "fall", "fell": "fall", "given": "give", "gave": "give",
+    "taken": "take", "took": "take", "shown": "show", "seen": "see", "known": "know", "grown": "grow", "broken": "break",
+    "broke": "break", "woken": "wake", "woke": "wake", "eaten": "eat", "drawn": "draw", "worn": "wear", "held": "hold",
+    "kept": "keep", "left": "leave", "lost": "lose", "found": "find", "begun": "begin", "began": "begin", "risen": "rise",
+}
+
+
 def normalise_term(token: Column) -> Column:
-    """Lemma-then-stem normal form of one lower-case token, as a regex chain."""
-    out = token
+    """Lemma-then-stem normal form of one lower-case token: irregular verbs, then a regex chain."""
+    irregular = F.create_map(*(F.lit(x) for pair in IRREGULAR.items() for x in pair))
+    out = F.coalesce(irregular[token], token)
     for pattern, repl in LEMMA_RULES + STEM_RULES:
         out = F.regexp_replace(out, pattern, repl)
     return out

@@ -9,7 +9,7 @@ so the populations never change when the job is rerun or repartitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import calendar_years
@@ -19,6 +19,7 @@ STAY_KEYS = ["subject_id", "hadm_id", "icustay_id"]
 EXCLUSION_COLUMNS = ["excl_death_prior", "excl_no_icu", "excl_4hr_stay", "excl_age",
                      "excl_transplant", "excl_burns"]
 SPLIT_SEED = 18
+SPLIT_BUCKETS = 65536
 COHORT_PERMILLE = 600
 MIN_AGE_YEARS = 20
 SHORT_STAY_DAYS = 4.0 / 24
@@ -72,36 +73,48 @@ def population(split: DataFrame, name: str) -> DataFrame:
     return split.filter(F.col("population") == name).select(*STAY_KEYS)
 
 
+def _bucket(seed: int, *keys: str) -> Column:
+    return F.pmod(mixed_hash(seed, *keys), F.lit(SPLIT_BUCKETS)).cast("int")
+
+
+def _bucket_cuts(counts: dict[int, int], shares: list[float]) -> list[int]:
+    """First bucket beyond each share of the rows, from exact counts by bucket."""
+    total, seen, cuts = sum(counts.values()), 0, [0] * len(shares)
+    for bucket in sorted(counts):
+        for i, share in enumerate(shares):
+            if seen + counts[bucket] / 2 <= share * total:
+                cuts[i] = bucket + 1
+        seen += counts[bucket]
+    return cuts
+
+
 def stratified_split(labelled: DataFrame, label_col: str = "death_4_days", test_share: float = 0.25,
                      seed: int = SPLIT_SEED, key: str = "icustay_id") -> DataFrame:
     """Split stays into 'train' and 'test', the test part holding ``test_share`` of each label.
 
-    Each stay gets a well-mixed hash of (seed, label, key).  Per label, the
-    ``test_share`` quantile of the hash is found with a mergeable approximate
-    percentile (rank error below 0.01%), and stays hashing at or below it form the
-    test part.  Only one small row per label reaches the join, so nothing is
-    gathered in a single task.
+    A stay's bucket depends on the seed, its label and its key.  Stays are counted by bucket and the cut lies at a
+    bucket's edge, so it is exact and the same on every run, whatever the partitioning.
     """
-    h = labelled.select(key, label_col, mixed_hash(seed, label_col, key).alias("_h"))
-    cut = h.groupBy(label_col).agg(F.percentile_approx("_h", test_share, 100000).alias("_cut"))
-    return (h.join(F.broadcast(cut), label_col)
-            .select(key, label_col,
-                    F.when(F.col("_h") <= F.col("_cut"), F.lit("test")).otherwise(F.lit("train")).alias("part")))
+    h = labelled.select(key, label_col, _bucket(seed, label_col, key).alias("_b"))
+    counts: dict = {}
+    for label, bucket, n in h.groupBy(label_col, "_b").count().collect():  # at most SPLIT_BUCKETS rows a label
+        counts.setdefault(label, {})[bucket] = n
+    test = F.lit(False)
+    for label, of_label in counts.items():
+        test = test | (F.col(label_col).eqNullSafe(F.lit(label)) & (F.col("_b") < _bucket_cuts(of_label, [test_share])[0]))
+    return h.select(key, label_col, F.when(test, "test").otherwise("train").alias("part"))
 
 
 def cv_folds(labelled: DataFrame, folds: int = 6, seed: int = SPLIT_SEED, key: str = "icustay_id") -> DataFrame:
     """Assign each stay a fold in 0..folds-1, each holding one fold's share of the stays.
 
-    Fold boundaries are approximate quantiles of a seeded hash of the key, so folds
-    are equal in size and depend only on the key, the seed and the population.
+    Folds are ranges of hash buckets cut by exact counts, as in :func:`stratified_split`.
     """
-    h = labelled.select(key, mixed_hash(seed, key).alias("_h"))
-    fractions = [i / folds for i in range(1, folds)]
-    # One aggregate returns the folds - 1 boundaries; only those numbers reach the driver.
-    cuts = h.agg(F.percentile_approx("_h", fractions, 100000).alias("_cuts")).first()["_cuts"] or []
+    h = labelled.select(key, _bucket(seed, key).alias("_b"))
+    counts = {r["_b"]: r["count"] for r in h.groupBy("_b").count().collect()}  # at most SPLIT_BUCKETS rows
     fold = F.lit(0)
-    for c in cuts:
-        fold = fold + F.when(F.col("_h") > F.lit(int(c)), 1).otherwise(0)
+    for cut in _bucket_cuts(counts, [i / folds for i in range(1, folds)]):
+        fold = fold + F.when(F.col("_b") >= cut, 1).otherwise(0)
     return h.select(key, fold.cast("int").alias("fold"))
 
 

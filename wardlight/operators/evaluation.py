@@ -7,7 +7,8 @@ on one row per distinct score, whose running totals come from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.cumulative import running_totals
@@ -15,6 +16,7 @@ from wardlight.functions.cumulative import running_totals
 THRESHOLD = 0.5
 SWEEP_THRESHOLDS = [0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5]
 HISTOGRAM_BINS = 10
+ROC_GRID = 100
 
 
 def stand_in_scores(features: DataFrame, icustays: DataFrame) -> DataFrame:
@@ -110,6 +112,55 @@ def auc_value(scored: DataFrame) -> float | None:
     return auc_rank(scored).first()["auc"]
 
 
+def summary(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row: auc, accuracy, precision, recall, tp, fp, tn, fn and n; a rate without cases is null."""
+    tp, fp, tn, fn = _cells(scored, threshold)
+    counts = scored.agg(*(F.coalesce(c, F.lit(0)).alias(n) for c, n in ((tp, "tp"), (fp, "fp"), (tn, "tn"), (fn, "fn"))),
+                        F.count(F.lit(1)).alias("n"))
+    return counts.select(
+        F.lit(auc_value(scored)).cast("double").alias("auc"),
+        _safe_div(F.col("tp") + F.col("tn"), F.col("n")).cast("double").alias("accuracy"),
+        _safe_div(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
+        _safe_div(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"),
+        "tp", "fp", "tn", "fn", F.col("n").cast("long").alias("n"))
+
+
+def roc_on_grid(scored: DataFrame, points: int = ROC_GRID) -> list[float] | None:
+    """True-positive rate at ``points`` even false-positive rates from 0 to 1, on the lines between ROC points.
+
+    The first is 0.  None if a label is missing.
+    """
+    point = F.struct("fpr", "tpr")
+    grid = [i / (points - 1) for i in range(points)]
+    around = roc_points(scored).agg(*(f(F.when(side, point)).alias(f"{name}{i}") for i, g in enumerate(grid) for name, f, side in (
+        ("at", F.max, F.col("fpr") <= g), ("next", F.min, F.col("fpr") > g)))).first()
+    if any(around[f"at{points - 1}"][k] != 1.0 for k in ("fpr", "tpr")):
+        return None
+    rates = [0.0]
+    for i, g in enumerate(grid[1:], 1):
+        at, after = around[f"at{i}"], around[f"next{i}"]
+        rise = 0.0 if after is None else (after["tpr"] - at["tpr"]) * (g - at["fpr"]) / (after["fpr"] - at["fpr"])
+        rates.append(at["tpr"] + rise)
+    return rates
+
+
+def mean_roc(folds: list[DataFrame], points: int = ROC_GRID) -> DataFrame:
+    """Mean, spread and area of the folds' ROC curves; folds without both labels have none and are left out."""
+    curves = [(curve, auc_value(f)) for f in folds if (curve := roc_on_grid(f, points)) is not None]
+    rates = np.array([curve for curve, _ in curves]).reshape(len(curves), points)
+    rows = []
+    if curves:
+        mean, spread = rates.mean(axis=0), rates.std(axis=0)
+        area, area_spread = float(np.trapezoid(mean, dx=1 / (points - 1))), float(np.std([auc for _, auc in curves]))
+    for i in range(points):
+        values = (None,) * 6 if not curves else (
+            float(mean[i]), float(spread[i]), float(max(mean[i] - spread[i], 0)), float(min(mean[i] + spread[i], 1)), area, area_spread)
+        rows.append((i, i / (points - 1), *values, len(curves)))
+    return SparkSession.getActiveSession().createDataFrame(
+        rows, "point int, fpr double, mean_tpr double, std_tpr double, tpr_lower double, tpr_upper double, "
+              "mean_auc double, std_auc double, folds int")
+
+
 def threshold_sweep(scored: DataFrame, thresholds: list[float] = SWEEP_THRESHOLDS) -> DataFrame:
     """Confusion cells at each threshold, all thresholds in one aggregate pass."""
     aggs = []

@@ -10,8 +10,9 @@ window as a residual join condition, aggregate every label in one conditional
 aggregate (one shuffle, partial aggregation on the map side), and then left-join
 the small per-admission result back to the population, so a stay without any
 event keeps its all-null row.  Which side to broadcast is left to adaptive query
-execution, which measures the population at run time; a hot admission in the
-event side is split by the adaptive skew-join rule.
+execution, which measures the population at run time.  Events are dealt to a fixed
+number of shares within each admission, which are joined and aggregated apart and
+merged at the end, so a single very long stay does not land in one task.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from wardlight.functions.sql import DAY_US, round2_sql, us, values_sql
 
 SNAPSHOT_DAYS = 4
 WINDOW_HOURS = 12
+SHARES = 16  # parts that an admission's events are dealt to
 
 
 def _literal_map(pairs: dict) -> Column:
@@ -53,6 +55,27 @@ def lab_events_clean(labevents: DataFrame, codes: dict[int, tuple[str, float]] =
     ).dropDuplicates(["row_id"])
 
 
+def lab_code_counts(labevents: DataFrame, codes: dict[int, tuple[str, float]] = LAB_CODES) -> DataFrame:
+    """Rows per code as delivered, removed for each reason, and kept by :func:`lab_events_clean`.
+
+    Copies of a row count as repeated; an unlisted code comes before an invalid value.  Listed codes without rows show
+    zeros.
+    """
+    item, value = F.col("itemid"), F.col("valuenum")
+    # The copies of a row meet here; afterwards there is one row for each row_id.
+    once = labevents.groupBy("row_id", "itemid").agg(F.count(F.lit(1)).alias("copies"), F.max("valuenum").alias("valuenum"))
+    listed, valid = item.isin(list(codes)), F.coalesce(value > 0, F.lit(False))
+    caps = _literal_map({k: float(v[1]) for k, v in codes.items()})
+    counts = once.groupBy("itemid").agg(
+        F.sum("copies").alias("rows_before"), F.sum(F.col("copies") - 1).alias("repeated"),
+        F.count_if(~listed).alias("unlisted"), F.count_if(listed & ~valid).alias("invalid"),
+        F.count_if(listed & valid).alias("rows_after"), F.count_if(listed & valid & (value > caps[item])).alias("implausible"))
+    known = labevents.sparkSession.createDataFrame([(k, v[0]) for k, v in codes.items()], "itemid int, label string")
+    numbers = ["rows_before", "repeated", "unlisted", "invalid", "rows_after", "implausible"]
+    return known.join(counts, "itemid", "full").select(
+        "itemid", "label", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers))
+
+
 def _quarantine(events: DataFrame, codes: list[int], keys: list[str]) -> DataFrame:
     item = F.col("itemid")
     reason = (F.when(~item.isin(codes), "unlisted_code")
@@ -124,27 +147,34 @@ def _wide(matched: DataFrame, keys: list[str], labels: list[str], how: str) -> D
     def of(lab: str, v: Column) -> Column:
         return F.when(F.col("label") == lab, v)
 
+    # First for each share of an admission's events, then for the admission: sums in whole units and maxima merge exactly.
     if how == "max":
-        return matched.groupBy(*keys).agg(
-            *[F.round(F.max(of(lab, F.col("value"))), 2).cast("double").alias(lab) for lab in labels])
+        parts = matched.groupBy(*keys, "share").agg(*[F.max(of(lab, F.col("value"))).alias(lab) for lab in labels])
+        return parts.groupBy(*keys).agg(*[F.round(F.max(lab), 2).cast("double").alias(lab) for lab in labels])
     micro = micro_units(F.col("value"))
-    sums = matched.groupBy(*keys).agg(
+    parts = matched.groupBy(*keys, "share").agg(
         *[F.sum(of(lab, micro)).alias(f"_s_{lab}") for lab in labels],
         *[F.count(of(lab, micro)).alias(f"_n_{lab}") for lab in labels])
+    sums = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for lab in labels for c in (f"_s_{lab}", f"_n_{lab}")])
     return sums.select(*keys, *[rounded_mean(f"_s_{lab}", f"_n_{lab}").alias(lab) for lab in labels])
 
 
+def _shared_out(events: DataFrame) -> DataFrame:
+    """Deal events to shares, so that one very long stay spreads over several tasks in joins and aggregates."""
+    return events.withColumn("share", F.pmod(F.xxhash64(*events.columns), F.lit(SHARES)).cast("int"))
+
+
 def _window_match(events: DataFrame, stays: DataFrame, lo: Column, hi: Column,
                   keys: list[str]) -> DataFrame:
-    e = events.alias("e")
-    s = stays.alias("s")
-    cond = [F.col(f"e.{k}") == F.col(f"s.{k}") for k in keys]
+    e = _shared_out(events).alias("e")
+    s = stays.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))).alias("s")
+    cond = [F.col(f"e.{k}") == F.col(f"s.{k}") for k in [*keys, "share"]]
     cond += [F.col("e.charttime") >= lo, F.col("e.charttime") <= hi]
     out = e.join(s, cond, "inner")
     return out.select(*[F.col(f"s.{k}").alias(k) for k in keys], *[F.col(f"s.{c}").alias(c)
                       for c in stays.columns if c not in keys],
                       F.col("e.charttime").alias("charttime"), F.col("e.label").alias("label"),
-                      F.col("e.value").alias("value"))
+                      F.col("e.value").alias("value"), F.col("e.share").alias("share"))
 
 
 def snapshot_wide(clean: DataFrame, snapshot: DataFrame, labels: list[str], how: str,
@@ -178,8 +208,9 @@ def vital_snapshot_wide(clean_vitals: DataFrame, snapshot: DataFrame) -> DataFra
 def lab_admission_wide(clean_labs: DataFrame, stays: DataFrame) -> DataFrame:
     """Mean of each lab over the whole admission, each row once per admission, one row per admission."""
     admissions = stays.select("subject_id", "hadm_id").distinct()
-    events = clean_labs.select("subject_id", "hadm_id", "label", "value").join(
-        admissions, ["subject_id", "hadm_id"], "left_semi")
+    shares = admissions.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    events = _shared_out(clean_labs.select("subject_id", "hadm_id", "charttime", "label", "value")).join(
+        shares, ["subject_id", "hadm_id", "share"], "left_semi")
     wide = _wide(events, ["subject_id", "hadm_id"], LAB_LABELS, "mean")
     return admissions.join(wide, ["subject_id", "hadm_id"], "left").select("subject_id", "hadm_id", *LAB_LABELS)
 

@@ -19,7 +19,6 @@ from wardlight.operators.events import LAB_EVENTS_CLEAN_SQL, VITAL_EVENTS_CLEAN_
 
 SCALED_COLUMNS = LAB_LABELS + VITAL_LABELS
 CHRONIC_COLUMNS = ["cirrhosis", "hiv", "immuno_def", "hep_fail", "blood_cncr", "metastatic_cncr"]
-MAX_CATEGORIES_PER_FIELD = 10000
 
 
 def range_distance(v: Column, lo: float, hi: float) -> Column:
@@ -72,15 +71,11 @@ def chronic_count(features: DataFrame) -> DataFrame:
 def learn_categories(training: DataFrame, fields: list[str] = ENCODED_FIELDS) -> list[tuple[int, str, str]]:
     """Distinct non-null values of each field among training rows: [(field index, field, category)].
 
-    The list is gathered to the driver like any fitted encoder's labels; it is
-    bounded by ``MAX_CATEGORIES_PER_FIELD`` per field and refused beyond that.
+    The list is gathered to the driver like any fitted encoder's labels.
     """
     long_form = training.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(f).alias("field"), F.col(f).cast("string").alias("category"))
         for i, f in enumerate(fields)])).alias("x")).select("x.*").filter(F.col("category").isNotNull())
-    counts = long_form.distinct().groupBy("i").count().collect()
-    if any(r["count"] > MAX_CATEGORIES_PER_FIELD for r in counts):
-        raise ValueError(f"a categorical field has more than {MAX_CATEGORIES_PER_FIELD} values")
     rows = long_form.distinct().collect()
     return sorted((int(r["i"]), r["field"], r["category"]) for r in rows)
 

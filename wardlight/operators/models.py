@@ -9,21 +9,19 @@ stored fold column: each fold's AUC is computed by the distributed rank AUC of
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.evaluation import auc_value
+from wardlight.operators.logistic import LogisticFit, LogisticModel, fit_logistic
 
 FOREST_TREES = 250
 FOREST_DEPTH = 9
 FOREST_SEED = 18
-LR_MAX_ITER = 1500
-# Convergence tolerance of the logistic solver: the usual liblinear / scikit-learn default.
-LR_TOL = 1e-4
 LR_C = 1.0
 SWEEP_C = [0.6, 1.0, 1.5, 2.0, 10.0, 500.0, 5000.0]
 GRID_TREES = [100, 250, 500]
@@ -42,25 +40,19 @@ def forest(num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: i
                                   impurity="gini", featureSubsetStrategy="sqrt", seed=seed)
 
 
-def logistic(c: float, n_rows: int, max_iter: int = LR_MAX_ITER):
-    """L2 logistic regression with inverse penalty strength ``c`` (per-row penalty 1 / (c n))."""
-    return LogisticRegression(featuresCol="vec", labelCol="label", maxIter=max_iter, tol=LR_TOL,
-                              regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=0.0, standardization=False)
-
-
 def train_forest(table: DataFrame, num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
                  seed: int = FOREST_SEED):
     return forest(num_trees, max_depth, seed).fit(with_vector(table))
 
 
-def train_logistic(table: DataFrame, c: float = LR_C, max_iter: int = LR_MAX_ITER):
-    t = with_vector(table)
-    return logistic(c, t.count(), max_iter).fit(t)
+def train_logistic(table: DataFrame, c: float = LR_C) -> LogisticModel:
+    """L2 logistic regression with inverse penalty strength ``c``."""
+    return fit_logistic(table, [LogisticFit(c)])[0]
 
 
 def score(model, table: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``keys`` with ``probability`` of label 1 and ``prediction`` at 0.5."""
-    out = model.transform(with_vector(table))
+    out = model.transform(table if isinstance(model, LogisticModel) else with_vector(table))
     p = vector_to_array("probability")[1]
     return out.select(*keys, p.cast("double").alias("probability"),
                       F.when(p >= 0.5, 1).otherwise(0).alias("prediction"))
@@ -95,9 +87,26 @@ def cv_aucs(table: DataFrame, folds: DataFrame, settings: dict) -> dict:
     return out
 
 
-def fold_aucs(table: DataFrame, folds: DataFrame, make_estimator) -> list[float | None]:
-    """AUC of each fold when fitting ``make_estimator(train_rows)`` on the other folds."""
-    return cv_aucs(table, folds, {0: make_estimator})[0]
+def logistic_fold_scores(table: DataFrame, folds: DataFrame, settings: dict[object, LogisticFit]) -> dict:
+    """(label, score) of each fold under the model of the other folds: {(setting, fold): scores}."""
+    joined = table.join(folds, "icustay_id").cache()
+    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+    jobs = [(key, fold) for key in settings for fold in fold_ids]
+    models = fit_logistic(joined, [replace(settings[key], left_out=fold) for key, fold in jobs])
+    return {(key, fold): model.transform(joined.filter(F.col("fold") == fold)).select(
+        "label", vector_to_array("probability")[1].alias("score")) for (key, fold), model in zip(jobs, models, strict=True)}
+
+
+def logistic_cv_aucs(table: DataFrame, folds: DataFrame, settings: dict[object, LogisticFit]) -> dict:
+    """Fold AUCs per setting; all fits share each pass over the table."""
+    scores = logistic_fold_scores(table, folds, settings)
+    # Each AUC is a few short jobs that mostly wait for each other.
+    with ThreadPoolExecutor(max_workers=table.sparkSession.sparkContext.defaultParallelism) as pool:
+        aucs = list(pool.map(auc_value, scores.values()))
+    out: dict = {key: [] for key in settings}
+    for (key, _), auc in zip(scores, aucs, strict=True):
+        out[key].append(auc)
+    return out
 
 
 def _mean_std(values: list[float | None]) -> tuple[float | None, float | None]:
@@ -110,8 +119,7 @@ def _mean_std(values: list[float | None]) -> tuple[float | None, float | None]:
 
 def lr_regularisation_sweep(table: DataFrame, folds: DataFrame, cs: list[float] = SWEEP_C) -> DataFrame:
     """Mean and population standard deviation of fold AUCs per inverse penalty ``c``."""
-    cached = table.cache()
-    aucs = cv_aucs(cached, folds, {c: (lambda tr, c=c: logistic(c, tr.count())) for c in cs})
+    aucs = logistic_cv_aucs(table, folds, {c: LogisticFit(c) for c in cs})
     rows = [(float(c), *_mean_std(aucs[c])) for c in cs]
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, "c double, mean_auc double, std_auc double")
@@ -156,12 +164,8 @@ def select_features(table: DataFrame, names: list[str], all_names: list[str]) ->
 def feature_version_comparison(table: DataFrame, folds: DataFrame, versions: dict[str, list[str]],
                                all_names: list[str], c: float = LR_C) -> DataFrame:
     """Mean fold AUC of the logistic model for each cumulative feature-set version."""
-    cols = {version: f"vec_{i}" for i, version in enumerate(versions)}
-    wide = table.select("icustay_id", "label", *[
-        array_to_vector(F.array(*[F.col("features")[all_names.index(n)] for n in names])).alias(cols[version])
-        for version, names in versions.items()]).withColumn("features", F.array().cast("array<double>")).cache()
-    aucs = cv_aucs(wide, folds, {version: (lambda tr, v=version: logistic(c, tr.count()).setFeaturesCol(cols[v]))
-                                 for version in versions})
+    aucs = logistic_cv_aucs(table, folds, {version: LogisticFit(c, columns=tuple(map(all_names.index, names)))
+                                           for version, names in versions.items()})
     rows = [(version, len(names), _mean_std(aucs[version])[0]) for version, names in versions.items()]
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, "version string, n_features int, mean_auc double")

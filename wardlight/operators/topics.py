@@ -7,33 +7,32 @@ counts terms against the trained vocabulary instead of building a new one.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOPICS = 10
-PASSES = 2
-BATCHES_PER_PASS = 4
+PASSES = 20
 TOPIC_SEED = 18
 TOP_TERMS = 10
 
 
-def fit_topic_model(token_docs: DataFrame, k: int = TOPICS, passes: int = PASSES, seed: int = TOPIC_SEED,
-                    batches_per_pass: int = BATCHES_PER_PASS) -> PipelineModel:
-    """Fit vocabulary + online LDA on documents' ``tokens``; ``passes`` sweeps over the corpus.
+def fit_topic_model(token_docs: DataFrame, k: int = TOPICS, passes: int = PASSES, seed: int = TOPIC_SEED) -> PipelineModel:
+    """Fit vocabulary and topics on documents' ``tokens``; every pass reads every document.
 
-    Every distinct token is kept: the vocabulary size is set to the number of
-    distinct tokens, counted by a distributed aggregate.
+    The vocabulary holds every distinct token, by falling count, then alphabet, and documents are dealt out and
+    sorted by their admission, so the same corpus gives the same topics however it was partitioned.
     """
     docs = token_docs.filter(F.size("tokens") > 0)
-    distinct_terms = docs.select(F.explode("tokens").alias("t")).distinct().count()
-    cv = CountVectorizer(inputCol="tokens", outputCol="bow", vocabSize=max(1, distinct_terms), minDF=1.0, minTF=1.0)
-    lda = LDA(k=k, optimizer="online", featuresCol="bow", topicDistributionCol="topic_mix", seed=seed,
-              maxIter=passes * batches_per_pass, subsamplingRate=1.0 / batches_per_pass)
-    return Pipeline(stages=[cv, lda]).fit(docs)
+    counts = docs.select(F.explode("tokens").alias("t")).groupBy("t").count().orderBy(F.desc("count"), "t")
+    counter = CountVectorizerModel.from_vocabulary([r["t"] for r in counts.collect()] or [""], inputCol="tokens", outputCol="bow")
+    ordered = docs.repartition("hadm_id").sortWithinPartitions("hadm_id", "subject_id", F.to_json("tokens"))
+    lda = LDA(k=k, optimizer="em", featuresCol="bow", topicDistributionCol="topic_mix", seed=seed, maxIter=passes)
+    topics = lda.fit(counter.transform(ordered)).toLocal().setFeaturesCol("bow").setTopicDistributionCol("topic_mix")
+    return PipelineModel([counter, topics])
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:

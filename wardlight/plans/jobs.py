@@ -14,7 +14,7 @@ import os
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ from wardlight.operators import models as mdl
 from wardlight.operators import notes as nts
 from wardlight.operators import topics as tpc
 from wardlight.operators import ward as wrd
+from wardlight.operators.logistic import LogisticFit, LogisticModel
 from wardlight.plans.workspace import workspace
 from wardlight.sources.tables import ClinicalTables, path_exists, write_csv, write_table
 from wardlight.streaming import vitals_daily as vstream
@@ -100,7 +101,8 @@ class Pipeline:
 
     def snapshot(self, stays: DataFrame) -> DataFrame:
         sd = evt.snapshot_dates(self.t.icustays, self.t.patients)
-        return sd.join(stays.select("icustay_id"), "icustay_id", "left_semi")
+        # A stay whose person is unknown has no snapshot time, but keeps its row.
+        return stays.select(*STAY_KEYS).join(sd.select("icustay_id", "labdate"), "icustay_id", "left")
 
     def lab_snapshot(self, stays: DataFrame) -> DataFrame:
         return evt.lab_snapshot_wide(self.clean_labs, self.snapshot(stays))
@@ -176,17 +178,23 @@ class MortalityModel:
         if self.exists(spark) and not overwrite:
             raise FileExistsError(f"a model is already stored at {self.path}")
         _LOADED.pop((spark.sparkContext.applicationId, self.path), None)
-        writer = classifier.write()
-        (writer.overwrite() if overwrite else writer).save(os.path.join(self.path, "classifier"))
+        target = os.path.join(self.path, "classifier")
+        if isinstance(classifier, LogisticModel):
+            classifier.save(spark, target, overwrite)
+        else:
+            writer = classifier.write()
+            (writer.overwrite() if overwrite else writer).save(target)
         store_encodings(spark, cats, os.path.join(self.path, "encodings"))
         tpc.save_model(topic_model, os.path.join(self.path, "topics"), overwrite=True)
 
     def load(self, spark: SparkSession, kind: str = "forest"):
         """The stored (classifier, encodings, topic model); kept in memory for the rest of the session."""
+        if kind not in ("forest", "logistic"):
+            raise ValueError(f"unknown kind of model: {kind}")
         key = (spark.sparkContext.applicationId, self.path)
         if key not in _LOADED:
-            cls = RandomForestClassificationModel if kind == "forest" else LogisticRegressionModel
-            classifier = cls.load(os.path.join(self.path, "classifier"))
+            stored = os.path.join(self.path, "classifier")
+            classifier = RandomForestClassificationModel.load(stored) if kind == "forest" else LogisticModel.load(spark, stored)
             cats = [(int(r["i"]), r["field"], r["category"])
                     for r in spark.read.parquet(os.path.join(self.path, "encodings")).collect()]
             topic_model = PipelineModel.load(os.path.join(self.path, "topics"))
@@ -194,6 +202,13 @@ class MortalityModel:
         return _LOADED[key]
 
 
+def _stored_logistic(p: Pipeline):
+    store = MortalityModel(p.path("models", "mortality_logistic"))
+    if not store.exists(p.spark):
+        train_lr_model(p.spark, p.folder)
+    return store.load(p.spark, "logistic")
+
+
 def _forest_store(p: Pipeline) -> MortalityModel:
     return MortalityModel(p.path("models", "mortality_forest"))
 
@@ -229,6 +244,15 @@ def cohort_split(spark: SparkSession, folder: str) -> DataFrame:
     return split
 
 
+def population_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort and hold-out stays as one table that names each stay's population."""
+    p = Pipeline(spark, folder)
+    cohort_split(spark, folder)
+    parts = [spark.read.parquet(p.path("tables", name)).select(*STAY_KEYS, F.lit(name).alias("population"))
+             for name in ("cohort", "hold_out")]
+    return parts[0].union(parts[1]).distinct()
+
+
 def readmission_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions with readmit_thirty, stored as a new admissions table version."""
     p = Pipeline(spark, folder)
@@ -267,6 +291,11 @@ def lab_events_clean(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(p.clean_labs, p.path("tables", "lab_events_clean"))
 
 
+def lab_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What cleaning removes from each laboratory code, and why."""
+    return evt.lab_code_counts(ClinicalTables(spark, folder).labevents)
+
+
 def vital_events_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean vital table (stored) and its quarantine table of rejected rows."""
     p = Pipeline(spark, folder)
@@ -460,9 +489,16 @@ def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return nts.vocabulary(nts.bag_of_words(Pipeline(spark, folder).corpus_tokens))
 
 
-def topic_model_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and store the ten-topic model (replacing the stored one), report leading terms."""
+def refit_topic_model(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`topic_model_fit`, replacing a stored model."""
+    return topic_model_fit(spark, folder, overwrite=True)
+
+
+def topic_model_fit(spark: SparkSession, folder: str, overwrite: bool = False) -> DataFrame:
+    """Fit and store the ten-topic model, report leading terms."""
     p = Pipeline(spark, folder)
+    if path_exists(spark, p.path("models", "topics")) and not overwrite:
+        raise FileExistsError(f"a topic model is already stored at {p.path('models', 'topics')}")
     return tpc.topic_terms(p.topic_model(refit=True))
 
 
@@ -503,12 +539,20 @@ def daily_panel_filled(spark: SparkSession, folder: str) -> DataFrame:
 # models
 # ---------------------------------------------------------------------------------
 
-def train_mortality_model(spark: SparkSession, folder: str, overwrite: bool = True) -> DataFrame:
+def retrain_mortality_model(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`train_mortality_model`, replacing a stored model."""
+    return train_mortality_model(spark, folder, overwrite=True)
+
+
+def train_mortality_model(spark: SparkSession, folder: str, overwrite: bool = False) -> DataFrame:
     """Fit the forest on the cohort, store it with encodings and topics, score the hold-out."""
     p = Pipeline(spark, folder)
+    if _forest_store(p).exists(spark) and not overwrite:
+        raise FileExistsError(f"a model is already stored at {_forest_store(p).path}")
     cats, tm = p.encodings(), p.topic_model()
     train = p.model_table(p.cohort, cats, tm).cache()
     model = mdl.train_forest(train)
+    train.unpersist()
     _forest_store(p).save(spark, model, cats, tm, overwrite=overwrite)
     hold = p.model_table(p.hold_out, cats, tm)
     scored = mdl.score(model, hold, ["subject_id", "hadm_id", "icustay_id", "label"])
@@ -521,6 +565,7 @@ def train_lr_model(spark: SparkSession, folder: str) -> DataFrame:
     cats, tm = p.encodings(), p.topic_model()
     train = p.model_table(p.cohort, cats, tm).cache()
     model = mdl.train_logistic(train)
+    train.unpersist()
     MortalityModel(p.path("models", "mortality_logistic")).save(spark, model, cats, tm, overwrite=True)
     hold = p.model_table(p.hold_out, cats, tm)
     scored = mdl.score(model, hold, ["subject_id", "hadm_id", "icustay_id", "label"])
@@ -563,19 +608,27 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
     model, cats, tm = _stored_forest(p)
     table = p.model_table(p.hold_out, cats, tm)
-    scored = mdl.score(model, table, ["icustay_id", "label"]).select(
-        "label", F.col("probability").alias("score")).cache()
+    scored = mdl.score(model, table, ["icustay_id", "label"]).select("label", F.col("probability").alias("score")).cache()
     write_table(ev.roc_points(scored), p.path("tables", "hold_out_roc"))
-    tp, fp, tn, fn = ev._cells(scored, ev.THRESHOLD)
-    counts = scored.agg(tp.alias("tp"), fp.alias("fp"), tn.alias("tn"), fn.alias("fn"),
-                        F.count(F.lit(1)).alias("n"))
-    auc = ev.auc_value(scored)  # one number
-    return counts.select(
-        F.lit(auc).cast("double").alias("auc"),
-        ev._safe_div(F.col("tp") + F.col("tn"), F.col("n")).cast("double").alias("accuracy"),
-        ev._safe_div(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
-        ev._safe_div(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"),
-        "tp", "fp", "tn", "fn", F.col("n").cast("long").alias("n"))
+    return ev.summary(scored)
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out performance of the stored forest and the stored logistic model, one row each."""
+    p, rows = Pipeline(spark, folder), []
+    for name, (model, cats, tm) in (("rf", _stored_forest(p)), ("lr", _stored_logistic(p))):
+        table = p.model_table(p.hold_out, cats, tm)
+        scored = mdl.score(model, table, ["icustay_id", "label"]).select("label", F.col("probability").alias("score"))
+        rows.append(ev.summary(scored).select(F.lit(name).alias("model"), "n", "tp", "fp", "tn", "fn",
+                                              "accuracy", "precision", "recall", "auc"))
+    return rows[0].union(rows[1])
+
+
+def mean_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean ROC curve of the logistic model over the cross-validation folds."""
+    table, folds = _cohort_cv(Pipeline(spark, folder))
+    scores = mdl.logistic_fold_scores(table, folds, {"lr": LogisticFit(mdl.LR_C)})
+    return ev.mean_roc(list(scores.values()))
 
 
 def feature_importance_top10(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,5 +38,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, folder: str) -> str:
     """Folder for everything derived from the extract at ``folder``."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(system.makeQualified(path).toString().encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), "wardlight", f"{os.path.basename(os.path.normpath(folder))}-{tag}")
