@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ TRIGGER = 20
 _BLOCK_BYTES = 4 << 20
 _PART_BYTES = 16 << 20  # text whose phrases one part of the dictionary holds
 _LAST = np.iinfo(np.int64).max  # stands for a missing doc_id
-_ENTRY = "key array<long>, sub array<int>, doc array<long>"
+_ENTRIES = "block long, key array<long>, sub array<int>, doc binary, more binary"
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -90,6 +91,20 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(33)).astype(np.int32)
 
 
+def _packed(doc: np.ndarray, more: np.ndarray) -> tuple[bytes, bytes]:
+    """Documents in rising order and flags of some entries, in little room."""
+    return (zstandard.compress(np.diff(doc, prepend=np.int64(0)).tobytes(), 1), np.packbits(more).tobytes())
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """key, sub, doc and more of all entries in the rows of ``table``, and the number of entries in each row."""
+    key, sub = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("key", "sub"))
+    sizes = np.array(pc.list_value_length(table["key"]).to_pylist(), dtype=np.int64)
+    doc = [np.cumsum(np.frombuffer(zstandard.decompress(d), dtype=np.int64)) for d in table["doc"].to_pylist()]
+    more = [np.unpackbits(np.frombuffer(m, dtype=np.uint8), count=n) for m, n in zip(table["more"].to_pylist(), sizes, strict=True)]
+    return key, sub, np.concatenate([np.zeros(0, np.int64), *doc]), np.concatenate([np.zeros(0, np.uint8), *more]) > 0, sizes
+
+
 def _joined(key: np.ndarray, sub: np.ndarray) -> np.ndarray:
     return key ^ (sub.astype(np.int64) * np.int64(0x5851F42D4C957F2D))
 
@@ -109,11 +124,11 @@ def _sent(block: int, entries: list[tuple[np.ndarray, np.ndarray, int]], parts:
     cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])[:len(part) + 1])
     for a, b in zip(cuts, cuts[1:], strict=False):
         own = at[a:b]
-        yield int(part[a]), block, key[own], sub[own], doc[own], more[a:b]
+        yield int(part[a]), block, key[own], sub[own], *_packed(doc[own], more[a:b])
 
 
 _SENT = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("key", pa.list_(pa.int64())), ("sub", pa.list_(pa.int32())),
-                   ("doc", pa.list_(pa.int64())), ("more", pa.list_(pa.bool_()))])
+                   ("doc", pa.binary()), ("more", pa.binary())])
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -129,8 +144,7 @@ def _met_elsewhere(sent: DataFrame) -> DataFrame:
     answer = pa.schema([f for f in _SENT if f.name != "part"])
 
     def merge(table: pa.Table) -> pa.Table:
-        sizes = [len(x) for x in table["key"]]
-        key, sub, doc, more = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("key", "sub", "doc", "more"))
+        key, sub, doc, more, sizes = _unpacked(table)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         order = np.lexsort((doc, sub, key))
         key, sub, doc, more, owner = key[order], sub[order], doc[order], more[order], owner[order]
@@ -141,20 +155,20 @@ def _met_elsewhere(sent: DataFrame) -> DataFrame:
         several = (np.bincount(of_key, weights=new) > 1)[of_key]
         repeated = ((np.bincount(entry) > 1) | (np.bincount(entry, weights=more) > 0))[entry]
         told = repeated | several
-        order = np.flatnonzero(told)[np.argsort(owner[told], kind="stable")]
+        order = np.flatnonzero(told)[np.lexsort((first[told], owner[told]))]
         cuts = np.searchsorted(owner[order], np.arange(len(sizes) + 1))
-        rows = [(block, key[o], sub[o], first[o], several[o]) for block, o in zip(
+        rows = [(block, key[o], sub[o], *_packed(first[o], several[o])) for block, o in zip(
             table["block"].to_pylist(), (order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True) if len(o)]
         return pa.Table.from_batches([_batch(rows, answer)])
 
-    return sent.groupBy("part").applyInArrow(merge, f"block long, {_ENTRY}, more array<boolean>")
+    return sent.groupBy("part").applyInArrow(merge, _ENTRIES)
 
 
 class _Answers:
     """What a block was told, for looking up."""
 
     def __init__(self, table: pa.Table):
-        key, sub, doc, more = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("key", "sub", "doc", "more"))
+        key, sub, doc, more, _ = _unpacked(table)
         code = _joined(key, sub)
         order = np.argsort(code)
         self.code, self.doc, self.more = code[order], doc[order], more[order]
@@ -190,7 +204,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGE
     spark = docs.sparkSession
     blocks = stored(text_blocks(docs))
     parts = 1 + (blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // _PART_BYTES
-    sent_schema = f"part long, block long, {_ENTRY}, more array<boolean>"
+    sent_schema = f"part long, {_ENTRIES}"
 
     def parse(batches):
         for batch in batches:
