@@ -118,3 +118,24 @@ def test_ward_draw_and_rebase(spark):
     rebased = wrd.ward_rebased(a)
     last = rebased.filter(F.col("day_n") == F.col("max_days")).select("new_dos").distinct().collect()
     assert [r[0] for r in last] == [dt.date(2018, 10, 31)]
+
+
+def test_panel_coverage(spark):
+    panel = spark.createDataFrame([(100, 1, None, None), (100, 2, 5.0, ""), (100, 3, None, None), (100, 4, None, None),
+                                   (300, 1, None, None), (300, 2, None, "x")],
+                                  "icustay_id long, day_n int, sodium double, echo_ecg string")
+    got = rows(day.panel_coverage(panel.withColumn("inr", F.lit(None).cast("double")), ["sodium", "echo_ecg", "inr"]))
+    assert got == [("echo_ecg", 6, 2, 2, 2, 0, 2), ("inr", 6, 0, 0, 6, 2, None), ("sodium", 6, 1, 2, 3, 1, 2)]
+    assert rows(day.panel_coverage(panel.limit(0), ["sodium"])) == [("sodium", 0, 0, 0, 0, 0, None)]
+
+
+def test_early_warnings(spark):
+    first = dt.date(2101, 1, 1)
+    risk = spark.createDataFrame(
+        [(1, 10, 100, 1, first, 0.2), (1, 10, 100, 1, first + dt.timedelta(1), 0.5), (1, 10, 100, 1, first + dt.timedelta(2), 0.9),
+         (2, 20, 200, 0, first, 0.7), (3, 30, 300, 1, first, 0.1)],
+        "subject_id long, hadm_id long, icustay_id long, label int, dos date, mortality_risk double")
+    patients = spark.createDataFrame([(1, ts("2101-01-05 00:00")), (2, None), (3, ts("2101-01-02 00:00"))],
+                                     "subject_id long, dod timestamp_ntz")
+    got = rows(day.early_warnings(risk, patients), "icustay_id", "days", "high_days", "max_risk", "first_high_dos", "lead_days")
+    assert got == [(100, 3, 2, 0.9, dt.date(2101, 1, 2), 3), (200, 1, 1, 0.7, first, None), (300, 1, 0, 0.1, None, None)]

@@ -113,3 +113,17 @@ def test_stream_restart_late_and_repeated_rows(spark):
     want = evt.vital_daily_wide(evt.vital_events_clean(allrows), stays).filter(F.col("chartdate").isNotNull())
     assert rows(got) == rows(want)
     assert dict(rows(got, "chartdate", "heartrate"))[ts("2101-01-01 00:00").date()] == 120.0
+
+
+def test_repeated_batch_restores_days_lost_in_a_crash(spark):
+    work = tempfile.mkdtemp(prefix="vitals-crash-")
+    table, merged, emptied = (os.path.join(work, d) for d in ("table", "merged", "emptied"))
+    schema = "subject_id long, hadm_id long, icustay_id long, chartdate date, label string, value double"
+    date = ts("2101-01-01 00:00").date()
+    first = spark.createDataFrame([(1, 10, 100, date, "heartrate", 80.0)], schema)
+    second = spark.createDataFrame([(1, 10, 200, date, "heartrate", 90.0)], schema)
+    vstream.merge_batch(first, 0, table, merged)
+    vstream.merge_batch(second, 1, table, merged)
+    vstream.merge_batch(second, 1, emptied, merged)  # as if the days had been removed, but not yet replaced
+    for path in (table, emptied):
+        assert rows(vstream.read_vitals_daily(spark, path), "icustay_id", "heartrate") == [(100, 80.0), (200, 90.0)]

@@ -38,8 +38,9 @@ def _literal_map(pairs: dict) -> Column:
     return F.create_map(*args)
 
 
-def _valid(df: DataFrame) -> Column:
-    return F.col("valuenum").isNotNull() & (F.col("valuenum") > 0)
+def _used(events: DataFrame, codes: dict) -> DataFrame:
+    """Rows with a listed code and a positive value."""
+    return events.filter(F.col("itemid").isin(list(codes)) & (F.col("valuenum") > 0))
 
 
 def lab_events_clean(labevents: DataFrame, codes: dict[int, tuple[str, float]] = LAB_CODES) -> DataFrame:
@@ -47,12 +48,13 @@ def lab_events_clean(labevents: DataFrame, codes: dict[int, tuple[str, float]] =
     labels = _literal_map({k: v[0] for k, v in codes.items()})
     caps = _literal_map({k: float(v[1]) for k, v in codes.items()})
     item = F.col("itemid")
-    kept = labevents.filter(item.isin(list(codes)) & _valid(labevents))
-    return kept.select(
+    # Copies go while all columns are still numbers, so Spark can remove them by hashing instead of sorting.
+    kept = _used(labevents, codes).select("row_id", "subject_id", "hadm_id", "itemid", "charttime", "valuenum")
+    return kept.dropDuplicates(["row_id"]).select(
         "row_id", "subject_id", "hadm_id", "itemid", "charttime",
         labels[item].alias("label"),
         F.when(F.col("valuenum") > caps[item], F.lit(None).cast("double")).otherwise(F.col("valuenum")).alias("value"),
-    ).dropDuplicates(["row_id"])
+    )
 
 
 def lab_code_counts(labevents: DataFrame, codes: dict[int, tuple[str, float]] = LAB_CODES) -> DataFrame:
@@ -100,8 +102,7 @@ def vital_values(chartevents: DataFrame, codes: dict[int, tuple[str, str]] = VIT
     value = (F.when(kind == "fahrenheit", F.when(v >= FAHRENHEIT_CAP, F.lit(None)).otherwise((v - 32) / 1.8))
              .when(kind == "celsius", F.when(v >= CELSIUS_CAP, F.lit(None)).otherwise(v))
              .otherwise(F.when(v > PLAIN_VITAL_CAP, F.lit(None)).otherwise(v)))
-    kept = chartevents.filter(item.isin(list(codes)) & _valid(chartevents))
-    return kept.select(
+    return _used(chartevents, codes).select(
         "row_id", "subject_id", "hadm_id", "icustay_id", "itemid", "charttime",
         labels[item].alias("label"), value.cast("double").alias("value"),
     )
@@ -109,7 +110,8 @@ def vital_values(chartevents: DataFrame, codes: dict[int, tuple[str, str]] = VIT
 
 def vital_events_clean(chartevents: DataFrame, codes: dict[int, tuple[str, str]] = VITAL_CODES) -> DataFrame:
     """Clean vital rows: listed codes, valid values, capped, Fahrenheit converted to Celsius, one per row_id."""
-    return vital_values(chartevents, codes).dropDuplicates(["row_id"])
+    columns = ["row_id", "subject_id", "hadm_id", "icustay_id", "itemid", "charttime", "valuenum"]
+    return vital_values(_used(chartevents, codes).select(columns).dropDuplicates(["row_id"]), codes)
 
 
 def vital_events_quarantine(chartevents: DataFrame, codes: dict[int, tuple[str, str]] = VITAL_CODES) -> DataFrame:
@@ -200,9 +202,12 @@ def lab_snapshot_wide(clean_labs: DataFrame, snapshot: DataFrame) -> DataFrame:
     return snapshot_wide(clean_labs, snapshot, LAB_LABELS, "mean")
 
 
-def vital_snapshot_wide(clean_vitals: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Maximum of each of the four vitals within 12 hours of the snapshot, one row per admission."""
-    return snapshot_wide(clean_vitals, snapshot, VITAL_LABELS, "max")
+def vital_snapshot_wide(vitals: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Maximum of each of the four vitals within 12 hours of the snapshot, one row per admission.
+
+    ``vitals`` may hold copies of rows, as they do not change a maximum.
+    """
+    return snapshot_wide(vitals, snapshot, VITAL_LABELS, "max")
 
 
 def lab_admission_wide(clean_labs: DataFrame, stays: DataFrame) -> DataFrame:
@@ -237,9 +242,9 @@ def lab_daily_wide(clean_labs: DataFrame, stays: DataFrame) -> DataFrame:
     return daily_wide(clean_labs, stays, LAB_LABELS, "mean", ["subject_id", "hadm_id"])
 
 
-def vital_daily_wide(clean_vitals: DataFrame, stays: DataFrame) -> DataFrame:
-    """Daily maximum of each vital per stay for charts of that stay taken during it."""
-    return daily_wide(clean_vitals, stays, VITAL_LABELS, "max", ["subject_id", "hadm_id", "icustay_id"])
+def vital_daily_wide(vitals: DataFrame, stays: DataFrame) -> DataFrame:
+    """Daily maximum of each vital per stay for charts of that stay taken during it; copies of rows do no harm."""
+    return daily_wide(vitals, stays, VITAL_LABELS, "max", ["subject_id", "hadm_id", "icustay_id"])
 
 
 def lab_value_profile(clean_labs: DataFrame, clean_vitals: DataFrame,

@@ -99,6 +99,11 @@ class Pipeline:
     def clean_vitals(self) -> DataFrame:
         return evt.vital_events_clean(self.t.chartevents)
 
+    @cached_property
+    def vital_rows(self) -> DataFrame:
+        """Vital values with their copies, for maxima."""
+        return evt.vital_values(self.t.chartevents)
+
     def snapshot(self, stays: DataFrame) -> DataFrame:
         sd = evt.snapshot_dates(self.t.icustays, self.t.patients)
         # A stay whose person is unknown has no snapshot time, but keeps its row.
@@ -108,7 +113,7 @@ class Pipeline:
         return evt.lab_snapshot_wide(self.clean_labs, self.snapshot(stays))
 
     def vital_snapshot(self, stays: DataFrame) -> DataFrame:
-        return evt.vital_snapshot_wide(self.clean_vitals, self.snapshot(stays))
+        return evt.vital_snapshot_wide(self.vital_rows, self.snapshot(stays))
 
     def scaled(self, stays: DataFrame) -> DataFrame:
         return feat.range_scaled(self.lab_snapshot(stays), self.vital_snapshot(stays))
@@ -325,7 +330,7 @@ def lab_daily_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def vital_daily_wide(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
-    return evt.vital_daily_wide(p.clean_vitals, p.stay_times(p.cohort))
+    return evt.vital_daily_wide(p.vital_rows, p.stay_times(p.cohort))
 
 
 def lab_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -516,23 +521,21 @@ def stay_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return day.stay_calendar(p.stay_times(p.cohort))
 
 
-def _daily_panel(p: Pipeline) -> DataFrame:
-    stays = p.stay_times(p.cohort)
+def _daily_panel(p: Pipeline, population: DataFrame) -> DataFrame:
+    stays = p.stay_times(population)
     return day.daily_panel(day.stay_calendar(stays), evt.lab_daily_wide(p.clean_labs, stays),
-                           evt.vital_daily_wide(p.clean_vitals, stays), nts.notes_daily(p.notes, stays),
+                           evt.vital_daily_wide(p.vital_rows, stays), nts.notes_daily(p.notes, stays),
                            p.eligible_features)
 
 
 def daily_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return _daily_panel(Pipeline(spark, folder))
-
-
-def _daily_filled(p: Pipeline) -> DataFrame:
-    return day.daily_panel_filled(_daily_panel(p), p.eligible_features)
+    p = Pipeline(spark, folder)
+    return _daily_panel(p, p.cohort)
 
 
 def daily_panel_filled(spark: SparkSession, folder: str) -> DataFrame:
-    return _daily_filled(Pipeline(spark, folder))
+    p = Pipeline(spark, folder)
+    return day.daily_panel_filled(_daily_panel(p, p.cohort), p.eligible_features)
 
 
 # ---------------------------------------------------------------------------------
@@ -682,39 +685,82 @@ def feature_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.feature_version_comparison(table, folds, versions, all_names)
 
 
-def _daily_scores(p: Pipeline) -> DataFrame:
+RISK_COLUMNS = [*STAY_KEYS, "day_n", "dos", "mortality_risk"]
+
+
+def _scored_days(p: Pipeline, stays: DataFrame, date: str | None = None) -> DataFrame:
+    """Model features and risk of every day of ``stays``, or of one date, by the stored forest.
+
+    Topics are found once for each day's notes and carried forward like measurements.
+    """
     model, cats, tm = _stored_forest(p)
-    # The panel feeds topics, scaled values and the joined rows: store it once (this also cuts the
-    # lineage, so a lost executor recomputes from the stored table, not from the raw events).
-    filled = write_table(_daily_filled(p), p.path("tables", "daily_panel_filled"))
-    keys = ["subject_id", "hadm_id", "icustay_id", "day_n", "dos"]
-    topics = p.topics(tm, filled, ["icustay_id", "day_n"])
-    scaled = filled.select("icustay_id", "day_n", *[
-        feat.range_distance(F.col(c), *feat.NORMAL_RANGES[c]).alias(c) for c in feat.SCALED_COLUMNS])
-    chronic = p.eligible_features.select("icustay_id", *feat.CHRONIC_COLUMNS)
-    rows = (filled.drop(*feat.SCALED_COLUMNS).join(scaled, ["icustay_id", "day_n"])
-            .join(topics, ["icustay_id", "day_n"], "left").join(chronic, "icustay_id", "left"))
-    table = feat.assemble(rows, feat.model_feature_columns(cats), keys)
-    return mdl.score(model, table, keys).select(*keys, F.col("probability").alias("mortality_risk"))
-
-
-def daily_risk_scores(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
-    """Score every stay-day; the CSV export is partitioned by day and rewrites only the days scored."""
-    p = Pipeline(spark, folder)
-    scores = _daily_scores(p)
-    if day is not None:
-        scores = scores.filter(F.col("dos") == F.to_date(F.lit(day)))
-    out = p.path("exports", "daily_risk_csv")
-    if day is None:
-        scores = write_table(scores, p.path("tables", "daily_risk_scores"))
-    write_csv(scores, out, partition_by=["dos"], replace_partitions=True)
-    return scores
+    times, features = p.stay_times(stays), p.features(stays)
+    if date is not None:
+        times = times.filter(F.to_date(F.lit(date)).between(F.to_date("intime"), F.to_date("outtime")))
+    topics = p.topics(tm, nts.notes_daily(p.notes, times), [*STAY_KEYS, "chartdate"])
+    panel = day.daily_panel(day.stay_calendar(times), evt.lab_daily_wide(p.clean_labs, times),
+                            evt.vital_daily_wide(p.vital_rows, times), topics, features, ("top1", "top2"))
+    filled = day.forward_fill(panel, [*feat.SCALED_COLUMNS, "top1", "top2"])
+    if date is not None:
+        filled = filled.filter(F.col("dos") == F.to_date(F.lit(date)))
+    rows = filled.join(features, STAY_KEYS).withColumns(
+        {c: feat.range_distance(F.col(c), *feat.NORMAL_RANGES[c]) for c in feat.SCALED_COLUMNS})
+    keys = [*STAY_KEYS, "day_n", "dos", "label"]
+    table = feat.assemble(rows.withColumn("label", F.col("death_4_days").cast("int")), feat.model_feature_columns(cats), keys)
+    return mdl.score(model, table, [*keys, "feature_names", "features"]).withColumnRenamed("probability", "mortality_risk")
+
+
+def _stored_risks(p: Pipeline) -> DataFrame | None:
+    """The stored daily scores, if they come from the model that is stored now."""
+    path = p.path("tables", "daily_risk_scores")
+    if not path_exists(p.spark, path):
+        return None
+    risks = p.spark.read.parquet(path)
+    return None if risks.filter(F.col("model") == _stored_forest(p)[0].uid).isEmpty() else risks
+
+
+def daily_risk_scores(spark: SparkSession, folder: str, date: str | None = None) -> DataFrame:
+    """Score every stay-day, or those of one ``date``, in the stored table and its CSV export.
+
+    A run for one date replaces that date's rows alone; if the other dates have no scores of the present model, all
+    are scored.
+    """
+    p = Pipeline(spark, folder)
+    single = date is not None and _stored_risks(p) is not None
+    scores = _scored_days(p, p.cohort, date if single else None).select(
+        *RISK_COLUMNS, F.lit(_stored_forest(p)[0].uid).alias("model"), F.col("dos").alias("day"))
+    risks = write_table(scores, p.path("tables", "daily_risk_scores"), ["day"], replace_partitions=single)
+    changed = risks.filter(F.col("dos") == F.to_date(F.lit(date))) if single else risks
+    write_csv(changed.select(*RISK_COLUMNS, "day"), p.path("exports", "daily_risk_csv"), ["day"], replace_partitions=single)
+    return (risks if date is None else risks.filter(F.col("dos") == F.to_date(F.lit(date)))).select(RISK_COLUMNS)
+
+
+def scored_feature_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stay-day's model features with its risk and the stay's outcome; also as CSV, one column per feature."""
+    p = Pipeline(spark, folder)
+    columns = [*STAY_KEYS, "day_n", "dos", "feature_names", "features", "mortality_risk", "label"]
+    table = write_table(_scored_days(p, p.cohort).select(columns), p.path("tables", "scored_features"))
+    names = [name for name, _ in feat.model_feature_columns(_stored_forest(p)[1])]
+    write_csv(table.select(*STAY_KEYS, "day_n", "dos", *[F.col("features")[i].alias(n) for i, n in enumerate(names)],
+                           "mortality_risk", "label"), p.path("exports", "scored_features_csv"))
+    return table
+
+
+def early_warning(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and how long before death the daily risk of each hold-out stay first warned."""
+    p = Pipeline(spark, folder)
+    return day.early_warnings(_scored_days(p, p.hold_out), p.t.patients)
+
+
+def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the daily panel of all eligible stays is measured, carried forward or missing."""
+    p = Pipeline(spark, folder)
+    return day.panel_coverage(_daily_panel(p, p.eligible))
 
 
 def _ward(p: Pipeline) -> DataFrame:
-    stored = p.path("tables", "daily_risk_scores")
-    risk = p.spark.read.parquet(stored) if path_exists(p.spark, stored) else _daily_scores(p)
-    return wrd.ward_sample(risk.select("subject_id", "hadm_id", "icustay_id", "day_n", "dos", "mortality_risk"))
+    risks = _stored_risks(p)
+    return wrd.ward_sample(daily_risk_scores(p.spark, p.folder) if risks is None else risks.select(RISK_COLUMNS))
 
 
 def ward_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,11 +77,18 @@ class ClinicalTables:
         return self.table("d_items")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet at ``path``, replacing what is there, and return the stored table."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                replace_partitions: bool = False) -> DataFrame:
+    """Write ``df`` as parquet at ``path``, replacing what is there, and return the stored table.
+
+    With ``replace_partitions`` only the partitions present in ``df`` are replaced.
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "dynamic" if replace_partitions else "static")
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 

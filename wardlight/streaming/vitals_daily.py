@@ -3,9 +3,10 @@
 Chart rows are read as a file stream, matched to their stay (a stream-static
 join to ``icustays``), reduced per micro-batch to daily maxima, and merged into
 the output table.  The output table itself holds the state: each batch reads the
-stored rows of the days it touches, takes the greater value per column, cuts the
-lineage with ``checkpoint()`` and replaces just those day partitions (dynamic
-partition overwrite).
+stored rows of the days it touches, takes the greater value per column, stores the
+merged days beside the query's checkpoint and only then replaces just those day
+partitions (dynamic partition overwrite).  If the job dies while it replaces them, the
+repeated batch finds the merged days and puts them in place, so no earlier row is lost.
 
 Because a maximum is idempotent, a repeated row, a row arriving days late, or a
 micro-batch replayed after a crash all leave the result unchanged or move the
@@ -40,8 +41,25 @@ def match_stays(values: DataFrame, icustays: DataFrame) -> DataFrame:
     return j.withColumn("chartdate", F.to_date("charttime"))
 
 
-def merge_batch(batch: DataFrame, output_path: str) -> None:
-    """Merge one micro-batch of matched rows into the day-partitioned output table."""
+def _is_merged(spark: SparkSession, merged_path: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{merged_path}/_SUCCESS") and not (
+        spark.read.parquet(merged_path).filter(F.col("batch") == batch_id).isEmpty())
+
+
+def merge_batch(batch: DataFrame, batch_id: int, output_path: str, merged_path: str) -> None:
+    """Merge one micro-batch of matched rows into the day-partitioned output table.
+
+    ``merged_path`` keeps the merged days of the latest batch, for a repeat of that batch after a crash.
+    """
+    spark = batch.sparkSession
+    if not _is_merged(spark, merged_path, batch_id):
+        _merged_days(batch, output_path).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(merged_path)
+    (spark.read.parquet(merged_path).drop("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("chartdate").parquet(output_path))
+
+
+def _merged_days(batch: DataFrame, output_path: str) -> DataFrame:
+    """All rows of the days that ``batch`` touches, old and new."""
     spark = batch.sparkSession
     fresh = _daily_max(batch)
     if path_exists(spark, output_path):
@@ -49,9 +67,7 @@ def merge_batch(batch: DataFrame, output_path: str) -> None:
         stored = spark.read.parquet(output_path).join(days, "chartdate", "left_semi")
         both = stored.select(*KEYS, *VITAL_LABELS).unionByName(fresh)
         fresh = both.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in VITAL_LABELS])
-    merged = fresh.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("chartdate").parquet(output_path))
+    return fresh
 
 
 def start_vitals_daily_stream(spark: SparkSession, source: str, icustays: DataFrame, output_path: str,
@@ -66,7 +82,8 @@ def start_vitals_daily_stream(spark: SparkSession, source: str, icustays: DataFr
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = match_stays(vital_values(reader.parquet(source)), icustays)
-    writer = (rows.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(df, output_path))
+    writer = (rows.writeStream.foreachBatch(lambda df, batch_id: merge_batch(
+                  df, batch_id, output_path, f"{checkpoint_path}/merged"))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
