@@ -194,6 +194,16 @@ def test_quality_rejects_garbled_text(spark, docs, empty):
     assert quality.judged(empty, labels).count() == 0
 
 
+def test_rare_languages_keep_their_own_fences(spark):
+    rng = random.Random(7)
+    common = [(i, sentence(rng, 40), "en", None, None) for i in range(400)]
+    rare = [(1000 + i, "".join(chr(rng.randrange(0x400, 0x4FF)) for _ in range(200)), "xx", None, None) for i in range(24)]
+    labels = spark.createDataFrame([(r[0], 1, 0) for r in common + rare], "doc_id long, quality int, toxic int")
+    judged = quality.judged(spark.createDataFrame(common + rare, SCHEMA), labels, 100).collect()
+    unseen = [r for r in judged if r["lang"] == "xx" and r["perplexity"] > 10]
+    assert len(unseen) > 12 and all(r["keep"] for r in unseen)
+
+
 def test_ngram_probabilities_sum_to_one(spark):
     counts = [(int.from_bytes(bytes(g)), 1 + g[0] % 3) for g in [(a, b, c) for a in (97, 98, 99) for b in (97, 98) for c in (97, 99)]]
     every = [(int.from_bytes(bytes([97, 98, c])), 0) for c in range(256) if c not in (97, 99)]
