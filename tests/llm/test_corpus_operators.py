@@ -274,3 +274,10 @@ def test_repeats_equal_a_search_of_all_strings(docs, empty):
         want.add((doc_id if doc_id < 10**9 else None, len(text), sum(gone), sum(1 for x in bytes(gone).split(b"\0") if x), kept))
     assert found == want
     assert repeats.without_repeats(empty).count() == 0
+
+
+def test_different_endings_of_a_shared_passage_stay(spark):
+    # Made-up texts of one phrase each, with the same trigger; the first 31 bits of their hashes are equal.
+    shared = "bnqawdkeqruwmaiqwyweqbmsuqwaedrtyzewbmjm"
+    rows = [(i, shared + end, None, None, None) for i, end in enumerate(["flypjxietstldwbttuqt", "dhrktemsnrafmpczbrkb"])]
+    assert [r["n_removed"] for r in repeats.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()] == [0, 0]

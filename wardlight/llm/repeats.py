@@ -30,7 +30,7 @@ TRIGGER = 20
 _BLOCK_BYTES = 4 << 20
 _PART_BYTES = 16 << 20  # text whose phrases one part of the dictionary holds
 _LAST = np.iinfo(np.int64).max  # stands for a missing doc_id
-_ENTRIES = "block long, key array<long>, sub array<int>, doc binary, more binary"
+_ENTRIES = "block long, key array<long>, sub binary, doc binary, more binary"
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -84,25 +84,24 @@ class Phrases:
         self.first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         self.last = np.concatenate([self.first[1:], [windows]]) - 1
         self.key = least[self.first].view(np.int64)
-        self.sub = _short(self.hashes.of(self.first, self.last + length))
+        self.sub = self.hashes.of(self.first, self.last + length).view(np.int64)
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(33)).astype(np.int32)
-
-
-def _packed(doc: np.ndarray, more: np.ndarray) -> tuple[bytes, bytes]:
-    """Documents in rising order and flags of some entries, in little room."""
-    return (zstandard.compress(np.diff(doc, prepend=np.int64(0)).tobytes(), 1), np.packbits(more).tobytes())
+def _packed(sub: np.ndarray, doc: np.ndarray, more: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Subs, documents in rising order and flags of some entries, in little room."""
+    return (sub.tobytes(), zstandard.compress(np.diff(doc, prepend=np.int64(0)).tobytes(), 1), np.packbits(more).tobytes())
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
     """key, sub, doc and more of all entries in the rows of ``table``, and the number of entries in each row."""
-    key, sub = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("key", "sub"))
+    key = table["key"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     sizes = np.array(pc.list_value_length(table["key"]).to_pylist(), dtype=np.int64)
+    # Phrases have subs of eight bytes, windows of four.
+    sub = [np.frombuffer(s, dtype=f"i{len(s) // n}").astype(np.int64) for s, n in zip(table["sub"].to_pylist(), sizes.tolist(), strict=True)]
     doc = [np.cumsum(np.frombuffer(zstandard.decompress(d), dtype=np.int64)) for d in table["doc"].to_pylist()]
     more = [np.unpackbits(np.frombuffer(m, dtype=np.uint8), count=n) for m, n in zip(table["more"].to_pylist(), sizes, strict=True)]
-    return key, sub, np.concatenate([np.zeros(0, np.int64), *doc]), np.concatenate([np.zeros(0, np.uint8), *more]) > 0, sizes
+    sub, doc = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (sub, doc))
+    return key, sub, doc, np.concatenate([np.zeros(0, np.uint8), *more]) > 0, sizes
 
 
 def _joined(key: np.ndarray, sub: np.ndarray) -> np.ndarray:
@@ -124,10 +123,10 @@ def _sent(block: int, entries: list[tuple[np.ndarray, np.ndarray, int]], parts:
     cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])[:len(part) + 1])
     for a, b in zip(cuts, cuts[1:], strict=False):
         own = at[a:b]
-        yield int(part[a]), block, key[own], sub[own], *_packed(doc[own], more[a:b])
+        yield int(part[a]), block, key[own], *_packed(sub[own], doc[own], more[a:b])
 
 
-_SENT = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("key", pa.list_(pa.int64())), ("sub", pa.list_(pa.int32())),
+_SENT = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("key", pa.list_(pa.int64())), ("sub", pa.binary()),
                    ("doc", pa.binary()), ("more", pa.binary())])
 
 
@@ -155,9 +154,10 @@ def _met_elsewhere(sent: DataFrame) -> DataFrame:
         several = (np.bincount(of_key, weights=new) > 1)[of_key]
         repeated = ((np.bincount(entry) > 1) | (np.bincount(entry, weights=more) > 0))[entry]
         told = repeated | several
+        width = f"i{len(table['sub'][0].as_py()) // sizes[0]}"
         order = np.flatnonzero(told)[np.lexsort((first[told], owner[told]))]
         cuts = np.searchsorted(owner[order], np.arange(len(sizes) + 1))
-        rows = [(block, key[o], sub[o], *_packed(first[o], several[o])) for block, o in zip(
+        rows = [(block, key[o], *_packed(sub[o].astype(width), first[o], several[o])) for block, o in zip(
             table["block"].to_pylist(), (order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True) if len(o)]
         return pa.Table.from_batches([_batch(rows, answer)])
 
