@@ -150,6 +150,16 @@ def test_passages_are_found_despite_edits(spark, docs, empty):
     assert decontamination.benchmark_passages(empty, items).count() == 0
 
 
+def test_shortened_passages_at_the_end_are_found():
+    words = [f"w{i}" for i in range(37)]
+    index = decontamination.ItemIndex([(1, " ".join(words))])
+    for gone in range(37):
+        short = words[:gone] + words[gone + 1:]
+        for before in ([], ["other"] * 50):
+            (item, first, end, edits), = index.search(" ".join(before + short))
+            assert (item, edits) == (1, 1) and len(before) - 1 <= first < end <= len(before) + 36
+
+
 def test_closest_passage_is_exact():
     rng = np.random.default_rng(4)
     for _ in range(30):

@@ -116,7 +116,6 @@ class ItemIndex:
         words = _WORD.findall((text or "").lower())
         codes = np.fromiter(map(self.codes.get, words, [0] * len(words)), dtype=np.int64, count=len(words))
         inside = np.flatnonzero((codes[:-2] > 0) & (codes[1:-1] > 0) & (codes[2:] > 0))
-        kept = np.zeros(len(codes) + 1, dtype=np.int64)
         runs = self._runs(codes)[inside]
         at = np.searchsorted(self.runs, runs) % len(self.runs)
         known = self.runs[at] == runs
@@ -124,25 +123,28 @@ class ItemIndex:
         found: dict[int, list[tuple[int, int, int]]] = {}
         for bit, (size, walks) in enumerate(self.tables.items()):
             # An item may be longer than its window by the size step, and all its edits may fall into the window.
-            least = max(size - 2 - 3 * int(self.tolerance * _next_length(size)), 0)
+            slack = int(self.tolerance * _next_length(size))
+            least = max(size - 2 - 3 * slack, 0)
             own = places[sizes >> bit & 1 == 1]
-            if len(codes) < size or len(own) < least:
+            # A passage that lacks words may be shorter than the window and end the text.
+            padded = np.concatenate([codes, np.zeros(slack, dtype=np.int64)])
+            if not len(codes) or len(padded) < size or len(own) < least:
                 continue
-            last = len(codes) - size  # the last window's start
-            kept = np.searchsorted(own, np.arange(len(codes) + 1)) if least else np.zeros(len(codes) + 1, dtype=int)
+            last = len(padded) - size  # the last window's start
+            kept = np.searchsorted(own, np.arange(len(padded) + 1)) if least else np.zeros(len(padded) + 1, dtype=int)
             starts = np.flatnonzero(kept[max(size - 2, 0):][:last + 1] - kept[:last + 1] >= least)
             for part in np.array_split(starts, len(starts) // 20_000 + 1) if len(starts) else ():
-                self._confirm(codes, part, size, walks, found)
+                self._confirm(codes, padded, part, size, walks, found)
         return [(self.items[i][0], *span) for i, spans in sorted(found.items()) for span in _apart(spans)]
 
-    def _confirm(self, codes: np.ndarray, starts: np.ndarray, size: int, walks: list[tuple], found: dict) -> None:
+    def _confirm(self, codes: np.ndarray, padded: np.ndarray, starts: np.ndarray, size: int, walks: list[tuple], found: dict) -> None:
         for moves, keys in walks:
             # An unchanged passage needs no further search.
             for first, end in {(a, b) for spans in found.values() for a, b, edits in spans if not edits}:
                 starts = starts[(starts + size <= first) | (starts >= end)]
             if not len(starts):
                 return
-            noted = self._walk(np.lib.stride_tricks.sliding_window_view(codes, size)[starts], moves)
+            noted = self._walk(np.lib.stride_tricks.sliding_window_view(padded, size)[starts], moves)
             candidates: Counter[tuple[int, int]] = Counter()
             for steps, values, under in keys:
                 joined = self._join(noted[:, steps])
