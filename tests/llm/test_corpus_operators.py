@@ -160,6 +160,12 @@ def test_shortened_passages_at_the_end_are_found():
             assert (item, edits) == (1, 1) and len(before) - 1 <= first < end <= len(before) + 36
 
 
+def test_items_within_items_are_found():
+    words = [f"w{i}" for i in range(60)]
+    index = decontamination.ItemIndex([(1, " ".join(words)), (2, " ".join(words[40:])), (3, " ".join(["new", *words[1:]]))])
+    assert index.search(" ".join(words)) == [(1, 0, 60, 0), (2, 40, 60, 0), (3, 0, 60, 1)]
+
+
 def test_closest_passage_is_exact():
     rng = np.random.default_rng(4)
     for _ in range(30):

@@ -139,11 +139,6 @@ class ItemIndex:
 
     def _confirm(self, codes: np.ndarray, padded: np.ndarray, starts: np.ndarray, size: int, walks: list[tuple], found: dict) -> None:
         for moves, keys in walks:
-            # An unchanged passage needs no further search.
-            for first, end in {(a, b) for spans in found.values() for a, b, edits in spans if not edits}:
-                starts = starts[(starts + size <= first) | (starts >= end)]
-            if not len(starts):
-                return
             noted = self._walk(np.lib.stride_tricks.sliding_window_view(padded, size)[starts], moves)
             candidates: Counter[tuple[int, int]] = Counter()
             for steps, values, under in keys:
