@@ -263,6 +263,22 @@ def test_license_wordings():
     assert scanner.scan("A driving license is needed here.") == scanner.scan(None) == scanner.scan("") == []
 
 
+def test_licenses_of_nearly_the_same_wording():
+    scanner = licenses.LicenseScanner(licenses.WORDINGS)
+    header = ("This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+              "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    notice = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    cases = [(header.format(*x), license_id) for *x, license_id in [
+        ("program", "General", "2", "GPL-2.0"), ("program", "General", "3", "GPL-3.0"), ("library", "General", "2", "GPL-2.0"),
+        ("library", "Library General", "2", "LGPL-2.0"), ("library", "Lesser General", "2.1", "LGPL-2.1"),
+        ("program", "Lesser General", "3", "LGPL-3.0"), ("program", "Affero General", "3", "AGPL-3.0")]]
+    cases += [(notice.format(x), f"CC-BY{y}-4.0") for x, y in [
+        ("", ""), ("-NonCommercial", "-NC"), ("-ShareAlike", "-SA"), ("-NonCommercial-ShareAlike", "-NC-SA"), ("-NoDerivatives", "-ND"),
+        ("-NonCommercial-NoDerivatives", "-NC-ND"), ("-NonCommercial-NoDerivs", "-NC-ND")]]
+    cases += [("All rights\nreserved", "proprietary"), ("All rights  reserved.", "proprietary")]
+    assert [[n[0] for n in scanner.scan(f"Some prose. {text} More prose.")] for text, _ in cases] == [[x] for _, x in cases]
+
+
 def test_languages_of_held_out_texts(spark, data_dir, empty):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     model = language.learn_languages(table.filter("doc_id % 2 = 0"))

@@ -19,6 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.llm.corpus import corpus_table
 from wardlight.llm.decontamination import closest_passage
 
+_GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+_CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+
 #: Wordings by SPDX identifier: usual notices, and the full text where it is short.
 WORDINGS = [
     ("MIT", "Released under the MIT License"),
@@ -28,22 +34,28 @@ WORDINGS = [
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software, and to permit persons to whom the Software is furnished to do so"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    *((license_id, f"This work is licensed under the GNU {name} Public License, version {version}") for license_id, name, version in _GNU),
+    *((license_id, f"Licensed under the GNU {name} Public License v{version}{end}") for license_id, name, version in _GNU
+      for end in (("",) if "." in version else ("", ".0"))),
+    *((license_id, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+                   f"Public License as published by the Free Software Foundation, either version {version} of the License")
+      for license_id, name, version in _GNU),
+    *(("GPL-2.0", f"This program is free software; you can redistribute it and/or modify it under the terms of {terms} as "
+                  "published by the Free Software Foundation")
+      for terms in ("version 2 of the GNU General Public License", "the GNU General Public License version 2")),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}") for short, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License")
+      for short, name in _CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))),
     ("proprietary", "All rights reserved"),
 ]
 TOLERANCE = 0.1  # differing words as a share of the wording's
 LEAST_SAVED = 0.1
-_HINT = re.compile(r"licen[cs]|rights reserved|permission is|redistribution|free software", re.IGNORECASE)
+_HINT = re.compile(r"licen[cs]|rights\s+reserved|permission\s+is|redistribution|free\s+software", re.IGNORECASE)
+# Words that tell one license from another of nearly the same wording, one group for each meaning.
+_NAMING = re.compile(r"\b(?:(gnu library)|(lesser)|(affero)|(nc|non ?commercial)|(sa|share ?alike)|(nd|no ?deriv\w*)|(mozilla)|(apache)|(eclipse))\b")
 _WORD = re.compile(r"\w+")
 
 
@@ -100,12 +112,16 @@ class LicenseScanner:
             if edits > TOLERANCE * len(words) or start == end:
                 continue
             differences = wording_differences(words, window[start:end])
-            # A changed number is another version, so another license.
-            if not any(re.search(r"\d", d) for d in differences):
+            # A changed number is another version, so another license; so is a word that names one.
+            if not any(re.search(r"\d", d) for d in differences) and _named(words) == _named(window[start:end]):
                 return license_id, places[first + start][0], places[first + end - 1][1], min(saved, 1.0), differences
         return None
 
 
+def _named(words: list[str]) -> set[int | None]:
+    return {m.lastindex for m in _NAMING.finditer(" ".join(words))}
+
+
 def wording_differences(wording: list[str], found: list[str]) -> list[str]:
     """Words missing (``-word``) and added (``+word``) in ``found``, in order."""
     changes = SequenceMatcher(None, wording, found, autojunk=False).get_opcodes()
