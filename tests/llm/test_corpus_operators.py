@@ -199,6 +199,16 @@ def test_personal_data_formats_and_contexts(spark, docs, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    # Made-up phone numbers: usual ones after "call me at", six unusual ones there and after "desk line is", one only there.
+    texts = [f"please call me at +1 555 0{i:02}{i:02} today" for i in range(60)]
+    texts += [f"please {words} 555-01{i}-22 today" for i in range(10, 16) for words in ("call me at", "the desk line is")]
+    texts += ["please the desk line is 555-0199-22 today"]
+    made = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    clean = by_id(personal_data.redacted(made))
+    assert clean[len(texts) - 1]["text"] == "please the desk line is <phone> today"
+
+
 def test_quality_rejects_garbled_text(spark, docs, empty):
     rng = random.Random(6)
     good = [(i, sentence(rng, 80), "en", None, None) for i in range(120)]

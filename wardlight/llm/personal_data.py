@@ -5,6 +5,7 @@ serve as seeds: the words before them, together with the rough shape of what fol
 context is scored by the identifiers it introduces, each identifier by its contexts, in turns.  A context that
 many different seeds of one kind support, and little else, marks further strings in the same position as
 identifiers of that kind, though their own format is unusual (a phone number without country code, say).
+What is found so serves as seeds in turn, until no further context comes to light.
 """
 
 from __future__ import annotations
@@ -151,11 +152,32 @@ def trusted_contexts(mentions: DataFrame, rounds: int = 3, least_seeds: int = 5,
     return scored.filter((F.col("score") >= confidence) & (F.col("seeds") * 2 > F.col("values"))).select("context", "kind")
 
 
+def identifier_places(mentions: DataFrame) -> DataFrame:
+    """(context, kind, shape): what identifiers look like in each trusted context.
+
+    Values found in trusted contexts become seeds wherever they stand, and contexts are scored anew, until nothing is added.
+    """
+    links = stored(mentions.filter("context <> ''").select("context", "shape", "value", "kind").distinct())
+    known, places, count = links, None, 0
+    while True:
+        contexts = trusted_contexts(known)
+        if places is not None:
+            contexts = contexts.union(places.select("context", "kind")).distinct()
+        fitting = known.filter("kind >= 0").join(contexts, ["context", "kind"]).select("context", "kind", "shape")
+        places = stored((fitting if places is None else fitting.union(places)).distinct())
+        before, count = count, places.count()
+        if count == before:
+            return places
+        found = (links.filter("kind < 0").drop("kind").join(places, ["context", "shape"])
+                 .groupBy("value").agg(F.min("kind").alias("found")))
+        known = stored(links.join(found, "value", "left").withColumn(
+            "kind", F.when(F.col("kind") < 0, F.coalesce("found", "kind")).otherwise(F.col("kind"))).drop("found"))
+
+
 def discovered_spans(scanned: DataFrame) -> DataFrame:
     """(doc_id, found): spans of identifiers that only their context gives away."""
     mentions = stored(scanned.select("doc_id", F.inline("mentions")))
-    contexts = trusted_contexts(mentions)
-    shapes = mentions.filter("kind >= 0").join(contexts, ["context", "kind"]).select("context", "kind", "shape").distinct()
+    shapes = identifier_places(mentions)
     found = mentions.filter("kind < 0").drop("kind").join(shapes, ["context", "shape"])
     # One kind for a string: the first that fits.
     found = found.groupBy("doc_id", "start", "end").agg(F.min("kind").alias("kind"))
