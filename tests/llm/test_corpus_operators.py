@@ -199,6 +199,15 @@ def test_personal_data_formats_and_contexts(spark, docs, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_phone_numbers_of_several_groups_are_found(spark):
+    # Made-up phone numbers.
+    texts = [f"please call me at +1 555 0{i:02}{i:02} today" for i in range(60)]
+    texts += [f"please call me at {number} today" for number in ("(017) 555-7713", "020 7946 0958", "555-0173-22")]
+    made = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r["text"] for r in personal_data.redacted(made).collect()} == {"please call me at <phone> today"}
+    assert [len(r["spans"]) for r in personal_data.personal_data(made).collect()] == [1] * len(texts)
+
+
 def test_found_identifiers_lead_to_further_contexts(spark):
     # Made-up phone numbers: usual ones after "call me at", six unusual ones there and after "desk line is", one only there.
     texts = [f"please call me at +1 555 0{i:02}{i:02} today" for i in range(60)]

@@ -16,7 +16,7 @@ import string
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.corpus import corpus_table, stored
@@ -31,6 +31,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _HINT = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+# Groups of digits, joined by single spaces, brackets, dots or hyphens.
+_GROUPS = re.compile(r"(?<![\w.,:/@+-])\(?[0-9]++(?:\)?[ .-]?\(?[0-9]++)+(?![\w@/])")
 
 _CONTEXT_WORDS = 2
 _CONTEXT_REACH = 60  # characters before a string in which its context words are looked for
@@ -84,18 +86,33 @@ def _context(text: str, start: int) -> str:
     return " ".join(w.strip(_EDGE) for w in words[-_CONTEXT_WORDS:])
 
 
-def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
-    """Seeds and other strings with digits, each with its context."""
-    taken = sorted((start, end) for _, start, end in base)
-    found = [{"kind": kind, "start": start, "end": end} for kind, start, end in base]
-    at = 0
-    for m in _TOKEN.finditer(text) if _HINT.search(text) else ():
-        start = m.start() + len(m[0]) - len(m[0].lstrip(_EDGE))
-        end = m.end() - (len(m[0]) - len(m[0].rstrip(_EDGE)))
+def _apart(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of ``spans`` that overlap none of ``taken``; both in order."""
+    free, at = [], 0
+    for start, end in spans:
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         if start < end and not (at < len(taken) and taken[at][0] < end):
-            found.append({"kind": -1, "start": start, "end": end})
+            free.append((start, end))
+    return free
+
+
+def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
+    """Seeds and other strings with digits, each with its context.
+
+    Kind -1 marks strings that are no seeds, -2 words within a longer run of digit groups: they may be identifiers
+    of their own, but don't count against their context.
+    """
+    found = [{"kind": kind, "start": start, "end": end} for kind, start, end in base]
+    if _HINT.search(text):
+        taken = sorted((start, end) for _, start, end in base)
+        words = [(m.start() + len(m[0]) - len(m[0].lstrip(_EDGE)), m.end() - (len(m[0]) - len(m[0].rstrip(_EDGE))))
+                 for m in _TOKEN.finditer(text)]
+        words = _apart(words, taken)
+        runs = _apart([m.span() for m in _GROUPS.finditer(text) if " " in m[0]], taken)
+        single = set(_apart(words, runs))
+        found += [{"kind": -1, "start": start, "end": end} for start, end in runs]
+        found += [{"kind": -1 if (start, end) in single else -2, "start": start, "end": end} for start, end in words]
     for x in found:
         value = text[x["start"]:x["end"]]
         x["context"] = _context(text, x["start"])
@@ -130,12 +147,12 @@ def scan(docs: DataFrame) -> DataFrame:
 def trusted_contexts(mentions: DataFrame, rounds: int = 3, least_seeds: int = 5, confidence: float = 0.9) -> DataFrame:
     """(context, wide, kind): contexts that introduce identifiers of one kind almost only.
 
-    ``mentions`` has context, shape, value and kind (-1 unless a seed).  The graph of contexts and values is scored
+    ``mentions`` has context, shape, value and kind (negative unless a seed; -2 has no say).  The graph of contexts and values is scored
     for each kind: a context gets the mean score of its values, a value without usual format the mean score of its
     contexts.  Each different value counts once for a context, so copies of a document add no weight.  A context
     needs ``least_seeds`` different seeds and a score of ``confidence``.
     """
-    links = mentions.filter("context <> ''").select("context", "value", "kind").distinct()
+    links = mentions.filter("context <> '' AND kind >= -1").select("context", "value", "kind").distinct()
     contexts = links.groupBy("context").agg(F.count("*").alias("values"))
     seeds = links.filter("kind >= 0").groupBy("context", "kind").agg(F.count("*").alias("seeds"))
     # Only contexts with enough seeds can be trusted, so only their part of the graph is scored.
@@ -180,7 +197,10 @@ def discovered_spans(scanned: DataFrame) -> DataFrame:
     shapes = identifier_places(mentions)
     found = mentions.filter("kind < 0").drop("kind").join(shapes, ["context", "shape"])
     # One kind for a string: the first that fits.
-    found = found.groupBy("doc_id", "start", "end").agg(F.min("kind").alias("kind"))
+    found = found.filter("doc_id IS NOT NULL").groupBy("doc_id", "start", "end").agg(F.min("kind").alias("kind"))
+    # A word within a longer find is no find of its own.
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("covered", F.max("end").over(earlier)).filter("covered IS NULL OR end > covered")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
 
 
