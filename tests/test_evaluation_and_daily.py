@@ -26,9 +26,9 @@ def test_auc_and_roc_equal_brute_force(spark):
     pos = [s for _, y, s in data if y == 1]
     neg = [s for _, y, s in data if y == 0]
     brute = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg) / (len(pos) * len(neg))
-    r = ev.auc_rank(df).first()
+    r = ev.auc_rank(ev.score_counts(df)).first()
     assert abs(r["auc"] - brute) < 1e-12 and r["positives"] == len(pos) and r["negatives"] == len(neg)
-    roc = {t: (f, p) for t, f, p in rows(ev.roc_points(df))}
+    roc = {t: (f, p) for t, f, p in rows(ev.roc_points(ev.score_counts(df)))}
     assert roc[None] == (0.0, 0.0)
     for t in {s for _, _, s in data}:
         assert abs(roc[t][0] - sum(q >= t for q in neg) / len(neg)) < 1e-12
@@ -41,9 +41,9 @@ def test_auc_and_roc_equal_brute_force(spark):
 
 def test_auc_null_when_one_class_missing(spark):
     df = spark.createDataFrame([(1, 1, 0.3), (2, 1, 0.6)], "icustay_id long, label int, score double")
-    r = ev.auc_rank(df).first()
+    r = ev.auc_rank(ev.score_counts(df)).first()
     assert r["auc"] is None and r["negatives"] == 0
-    roc = rows(ev.roc_points(df))
+    roc = rows(ev.roc_points(ev.score_counts(df)))
     assert all(f is None for t, f, _ in roc if t is not None)
 
 

@@ -7,12 +7,14 @@ import random
 import tempfile
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from conftest import rows, ts
 from wardlight.operators import events as evt
 from wardlight.operators import models as mdl
 from wardlight.operators import topics as tpc
+from wardlight.operators.forest_grid import ForestNodes, grid_fold_aucs, setting_scores
 from wardlight.sources.schemas import CHARTEVENTS
 from wardlight.streaming import vitals_daily as vstream
 
@@ -80,9 +82,44 @@ def test_cross_validated_sweep(spark):
     sweep = mdl.lr_regularisation_sweep(table, folds, cs=[0.6, 10.0]).collect()
     assert [r["c"] for r in sweep] == [0.6, 10.0]
     assert all(0 <= r["mean_auc"] <= 1 and r["std_auc"] >= 0 for r in sweep)
-    grid = mdl.grid_search(table, folds, trees=[5], depths=[2, 3])
-    g = grid.table.collect()
-    assert sum(r["best"] for r in g) == 1 and len(g) == 2
+    # Without deaths in one fold there is no mean over all folds.
+    survivors = table.withColumn("label", F.when(F.col("icustay_id") % 6 == 2, 0).otherwise(F.col("label")))
+    row = mdl.lr_regularisation_sweep(survivors, folds, cs=[1.0]).first()
+    assert (row["mean_auc"], row["std_auc"]) == (None, None)
+    versions = mdl.feature_version_comparison(survivors, folds, {"all": ["f0", "f1"]}, [f"f{i}" for i in range(5)]).first()
+    assert versions["n_features"] == 2 and versions["mean_auc"] is None
+
+
+def test_small_forests_are_read_out_of_a_large_one(spark):
+    table = mdl.with_vector(_table(spark)).cache()
+
+    def forest(trees, depth):  # with all features at every split, nothing in a tree depends on its depth limit
+        return mdl.forest(trees, depth).setFeatureSubsetStrategy("all")
+
+    large = forest(8, 7).fit(table)
+    nodes = ForestNodes.of(large, os.path.join(tempfile.mkdtemp(prefix="forest-"), "large"), spark)
+    found = {}
+    for r in setting_scores(table, nodes, [1, 8], [2, 4, 7]).collect():
+        found.setdefault((r["num_trees"], r["max_depth"]), []).append(r["score"])
+    for depth in (2, 4, 7):
+        fitted = [r["probability"] for r in mdl.score(forest(8, depth).fit(table), table, []).collect()]
+        assert sorted(found[8, depth]) == pytest.approx(sorted(fitted), abs=1e-9)
+    first = large.trees[0]
+    single = [float(v[1] / v.sum()) for v in (first.predictRaw(r["vec"]).toArray() for r in table.select("vec").collect())]
+    assert sorted(found[1, 7]) == pytest.approx(sorted(single), abs=1e-9)
+
+
+def test_grid_search_fits_once_a_fold(spark, monkeypatch):
+    table = _table(spark, 240)
+    folds = table.select("icustay_id", (F.col("icustay_id") % 3).cast("int").alias("fold"))
+    fits = []
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, data, _fit=RandomForestClassifier.fit: fits.append(1) or _fit(self, data))
+    aucs = grid_fold_aucs(table, folds, [2, 5], [2, 3], mdl.forest(5, 3), tempfile.mkdtemp(prefix="grid-"))
+    assert len(fits) == 3 and all(len(v) == 3 and min(v) > 0.5 for v in aucs.values())
+    result = mdl.grid_result({(2, 3): [0.7, 0.9], (5, 2): [0.8, 0.8], (2, 2): [0.9, None]})
+    assert (result.best_trees, result.best_depth) == (2, 3)
+    assert {(r["num_trees"], r["max_depth"]): (r["mean_auc"], r["best"]) for r in result.table.collect()} == {
+        (2, 3): (0.8, True), (5, 2): (0.8, False), (2, 2): (None, False)}
 
 
 def _chart(row_id, charttime, itemid, v, icustay=100, storetime=None):
@@ -101,7 +138,8 @@ def test_stream_restart_late_and_repeated_rows(spark):
              _chart(3, "2101-01-02 09:00", 223761, 100.4)]
     second = [_chart(2, "2101-01-01 10:00", 220045, 95.0),                              # repeated delivery
               _chart(4, "2101-01-01 11:00", 220045, 120.0, storetime="2101-01-03 09:00"),  # arrives late
-              _chart(5, "2101-01-05 09:00", 220045, 130.0)]                             # after the stay
+              _chart(5, "2101-01-05 09:00", 220045, 130.0),                             # after the stay
+             _chart(6, "2101-01-03 09:00", 220045, float("nan"))]                      # no reading that day
     spark.createDataFrame(first, CHARTEVENTS).coalesce(1).write.parquet(os.path.join(src, "part=1"))
     vstream.start_vitals_daily_stream(spark, os.path.join(src, "*"), icu, out, chk).awaitTermination()
     assert vstream.read_vitals_daily(spark, out).count() == 2

@@ -8,7 +8,7 @@ on one row per distinct score, whose running totals come from
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.cumulative import running_totals
@@ -68,37 +68,39 @@ def classification_metrics(scored: DataFrame, threshold: float = THRESHOLD) -> D
         _safe_div(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"))
 
 
-def _by_score(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("score").agg(
-        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("long").alias("pos"),
-        F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).cast("long").alias("neg"))
+def score_counts(scored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Positives and negatives of each distinct score: (score, pos, neg).
+
+    ROC, AUC and :func:`summary` take this table, so storing it once spares computing the scores again for each.
+    """
+    return scored.groupBy(*keys, "score").agg(F.count_if(F.col("label") == 1).alias("pos"),
+                                              F.count_if(F.col("label") == 0).alias("neg"))
 
 
-def roc_points(scored: DataFrame) -> DataFrame:
-    """(threshold, fpr, tpr) per distinct score plus a first (null, 0, 0) row.
+def roc_points(by: DataFrame) -> DataFrame:
+    """(threshold, fpr, tpr) per row of :func:`score_counts` plus a first (null, 0, 0) row.
 
     fpr and tpr at score s are the shares of negatives and positives scoring at
     least s; a label absent from the input makes its rate null.
     """
-    by = _by_score(scored)
     totals = by.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()  # two numbers
     big_p, big_n = F.lit(totals["P"] or 0), F.lit(totals["N"] or 0)
     cum = running_totals(by, "score", ["pos", "neg"])
     pts = cum.select(F.col("score").cast("double").alias("threshold"),
                      _safe_div(big_n - (F.col("neg_cum") - F.col("neg")), big_n).cast("double").alias("fpr"),
                      _safe_div(big_p - (F.col("pos_cum") - F.col("pos")), big_p).cast("double").alias("tpr"))
-    spark = scored.sparkSession
+    spark = by.sparkSession
     first = spark.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return first.unionByName(pts)
 
 
-def auc_rank(scored: DataFrame) -> DataFrame:
+def auc_rank(by: DataFrame) -> DataFrame:
     """AUC = P(score of a positive > score of a negative), ties counting one half; with counts.
 
-    Over distinct scores: sum of pos(s) * (negatives below s + neg(s) / 2), divided
+    Over the rows of :func:`score_counts`: sum of pos(s) * (negatives below s + neg(s) / 2), divided
     by positives * negatives; null when either count is 0.
     """
-    cum = running_totals(_by_score(scored), "score", ["neg"])
+    cum = running_totals(by, "score", ["neg"])
     row = cum.agg(F.sum("pos").cast("long").alias("positives"), F.sum("neg").cast("long").alias("negatives"),
                   F.sum(F.col("pos") * ((F.col("neg_cum") - F.col("neg")) + F.col("neg") * 0.5)).alias("u"))
     den = (F.col("positives") * F.col("negatives")).cast("double")
@@ -109,20 +111,29 @@ def auc_rank(scored: DataFrame) -> DataFrame:
 
 def auc_value(scored: DataFrame) -> float | None:
     """The AUC of (label, score) rows as a Python float (one small result row)."""
-    return auc_rank(scored).first()["auc"]
+    return auc_rank(score_counts(scored)).first()["auc"]
 
 
-def summary(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row: auc, accuracy, precision, recall, tp, fp, tn, fn and n; a rate without cases is null."""
-    tp, fp, tn, fn = _cells(scored, threshold)
-    counts = scored.agg(*(F.coalesce(c, F.lit(0)).alias(n) for c, n in ((tp, "tp"), (fp, "fp"), (tn, "tn"), (fn, "fn"))),
-                        F.count(F.lit(1)).alias("n"))
+def aucs_by(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """AUC of each group of (label, score) rows: (*keys, auc), null for a group without positives or negatives."""
+    below = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = score_counts(scored, tuple(keys)).withColumn("below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    pairs = F.sum(F.col("pos") * (F.col("below") + F.col("neg") * 0.5))
+    return ranked.groupBy(*keys).agg(_safe_div(pairs, (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
+
+
+def summary(by: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row from :func:`score_counts`: auc, accuracy, precision, recall, tp, fp, tn, fn and n; a rate without cases is null."""
+    high = F.col("score") >= threshold
+    cells = {"tp": ("pos", high), "fp": ("neg", high), "tn": ("neg", ~high), "fn": ("pos", ~high)}
+    counts = by.agg(*(F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).alias(name) for name, (c, side) in cells.items()),
+                    F.coalesce(F.sum(F.col("pos") + F.col("neg")), F.lit(0)).alias("n"))
     return counts.select(
-        F.lit(auc_value(scored)).cast("double").alias("auc"),
+        F.lit(auc_rank(by).first()["auc"]).cast("double").alias("auc"),
         _safe_div(F.col("tp") + F.col("tn"), F.col("n")).cast("double").alias("accuracy"),
         _safe_div(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
         _safe_div(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"),
-        "tp", "fp", "tn", "fn", F.col("n").cast("long").alias("n"))
+        "tp", "fp", "tn", "fn", "n")
 
 
 def roc_on_grid(scored: DataFrame, points: int = ROC_GRID) -> list[float] | None:
@@ -132,7 +143,8 @@ def roc_on_grid(scored: DataFrame, points: int = ROC_GRID) -> list[float] | None
     """
     point = F.struct("fpr", "tpr")
     grid = [i / (points - 1) for i in range(points)]
-    around = roc_points(scored).agg(*(f(F.when(side, point)).alias(f"{name}{i}") for i, g in enumerate(grid) for name, f, side in (
+    curve = roc_points(score_counts(scored))
+    around = curve.agg(*(f(F.when(side, point)).alias(f"{name}{i}") for i, g in enumerate(grid) for name, f, side in (
         ("at", F.max, F.col("fpr") <= g), ("next", F.min, F.col("fpr") > g)))).first()
     if any(around[f"at{points - 1}"][k] != 1.0 for k in ("fpr", "tpr")):
         return None

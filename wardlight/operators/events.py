@@ -39,8 +39,9 @@ def _literal_map(pairs: dict) -> Column:
 
 
 def _used(events: DataFrame, codes: dict) -> DataFrame:
-    """Rows with a listed code and a positive value."""
-    return events.filter(F.col("itemid").isin(list(codes)) & (F.col("valuenum") > 0))
+    """Rows with a listed code and a positive value.  The first two conditions reach the parquet scan."""
+    value = F.col("valuenum")
+    return events.filter(F.col("itemid").isin(list(codes)) & (value > 0) & ~F.isnan(value))
 
 
 def lab_events_clean(labevents: DataFrame, codes: dict[int, tuple[str, float]] = LAB_CODES) -> DataFrame:
@@ -66,7 +67,7 @@ def lab_code_counts(labevents: DataFrame, codes: dict[int, tuple[str, float]] =
     item, value = F.col("itemid"), F.col("valuenum")
     # The copies of a row meet here; afterwards there is one row for each row_id.
     once = labevents.groupBy("row_id", "itemid").agg(F.count(F.lit(1)).alias("copies"), F.max("valuenum").alias("valuenum"))
-    listed, valid = item.isin(list(codes)), F.coalesce(value > 0, F.lit(False))
+    listed, valid = item.isin(list(codes)), F.coalesce((value > 0) & ~F.isnan(value), F.lit(False))
     caps = _literal_map({k: float(v[1]) for k, v in codes.items()})
     counts = once.groupBy("itemid").agg(
         F.sum("copies").alias("rows_before"), F.sum(F.col("copies") - 1).alias("repeated"),
@@ -79,17 +80,16 @@ def lab_code_counts(labevents: DataFrame, codes: dict[int, tuple[str, float]] =
 
 
 def _quarantine(events: DataFrame, codes: list[int], keys: list[str]) -> DataFrame:
-    item = F.col("itemid")
+    item, value = F.col("itemid"), F.col("valuenum")
     reason = (F.when(~item.isin(codes), "unlisted_code")
-              .when(F.col("valuenum").isNull(), "null_value")
-              .when(F.col("valuenum") <= 0, "non_positive_value"))
+              .when(value.isNull() | F.isnan(value), "null_value")
+              .when(value <= 0, "non_positive_value"))
     return (events.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select(*keys, "itemid", "charttime", "value", "valuenum", "reason")
-            .dropDuplicates(["row_id"]))
+            .select(*keys, "itemid", "charttime", "value", "valuenum", "reason"))
 
 
 def lab_events_quarantine(labevents: DataFrame, codes: dict[int, tuple[str, float]] = LAB_CODES) -> DataFrame:
-    """Lab rows left out of the clean table, one per row_id, with the reason."""
+    """Lab rows left out of the clean table as delivered, copies included, with the reason."""
     return _quarantine(labevents, list(codes), ["row_id", "subject_id", "hadm_id"])
 
 
@@ -115,7 +115,7 @@ def vital_events_clean(chartevents: DataFrame, codes: dict[int, tuple[str, str]]
 
 
 def vital_events_quarantine(chartevents: DataFrame, codes: dict[int, tuple[str, str]] = VITAL_CODES) -> DataFrame:
-    """Chart rows left out of the clean table, one per row_id, with the reason."""
+    """Chart rows left out of the clean table as delivered, copies included, with the reason."""
     return _quarantine(chartevents, list(codes), ["row_id", "subject_id", "hadm_id", "icustay_id"])
 
 

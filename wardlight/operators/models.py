@@ -25,8 +25,6 @@ FOREST_SEED = 18
 LR_C = 1.0
 SWEEP_C = [0.6, 1.0, 1.5, 2.0, 10.0, 500.0, 5000.0]
 GRID_TREES = [100, 250, 500]
-# Concurrent cross-validation fits per core (fits wait on job latency far more than on CPU).
-FITS_PER_CORE = 4
 GRID_DEPTHS = [5, 9, 13]
 
 
@@ -58,38 +56,9 @@ def score(model, table: DataFrame, keys: list[str]) -> DataFrame:
                       F.when(p >= 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def cv_aucs(table: DataFrame, folds: DataFrame, settings: dict) -> dict:
-    """Fold AUCs per setting, where ``settings[key](train_rows)`` makes the estimator for one fold.
-
-    Each (setting, fold) fit is an independent chain of small Spark jobs (one per solver
-    iteration or tree level), whose time is mostly scheduling latency rather than work.  The
-    fits are therefore submitted concurrently from a thread pool (as
-    ``CrossValidator(parallelism=...)`` does), a few per core, and the scheduler interleaves
-    their tasks instead of running them one after another.
-    """
-    t = with_vector(table).join(folds, "icustay_id")
-    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-
-    def one(job):
-        key, f = job
-        train = t.filter(F.col("fold") != f)
-        test = t.filter(F.col("fold") == f)
-        model = settings[key](train).fit(train)
-        scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("score"))
-        return key, auc_value(scored)
-
-    jobs = [(key, f) for key in settings for f in fold_ids]
-    workers = max(1, min(len(jobs), FITS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism))
-    out: dict = {key: [] for key in settings}
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for key, auc in pool.map(one, jobs):
-            out[key].append(auc)
-    return out
-
-
 def logistic_fold_scores(table: DataFrame, folds: DataFrame, settings: dict[object, LogisticFit]) -> dict:
     """(label, score) of each fold under the model of the other folds: {(setting, fold): scores}."""
-    joined = table.join(folds, "icustay_id").cache()
+    joined = table.join(folds, "icustay_id")
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
     jobs = [(key, fold) for key in settings for fold in fold_ids]
     models = fit_logistic(joined, [replace(settings[key], left_out=fold) for key, fold in jobs])
@@ -110,11 +79,11 @@ def logistic_cv_aucs(table: DataFrame, folds: DataFrame, settings: dict[object,
 
 
 def _mean_std(values: list[float | None]) -> tuple[float | None, float | None]:
-    vals = [v for v in values if v is not None]
-    if not vals:
+    """Mean and population standard deviation; none if a fold has no AUC, as a mean over fewer folds says something else."""
+    if not values or None in values:
         return None, None
-    m = sum(vals) / len(vals)
-    return m, (sum((v - m) ** 2 for v in vals) / len(vals)) ** 0.5
+    m = sum(values) / len(values)
+    return m, (sum((v - m) ** 2 for v in values) / len(values)) ** 0.5
 
 
 def lr_regularisation_sweep(table: DataFrame, folds: DataFrame, cs: list[float] = SWEEP_C) -> DataFrame:
@@ -132,17 +101,12 @@ class GridResult:
     best_depth: int
 
 
-def grid_search(table: DataFrame, folds: DataFrame, trees: list[int] = GRID_TREES,
-                depths: list[int] = GRID_DEPTHS, seed: int = FOREST_SEED) -> GridResult:
-    """Mean fold AUC per (trees, depth); the best has the highest AUC, ties to fewer trees then depth."""
-    cached = table.cache()
-    grid = [(n, d) for n in trees for d in depths]
-    aucs = cv_aucs(cached, folds, {(n, d): (lambda tr, n=n, d=d: forest(n, d, seed)) for n, d in grid})
-    rows = [(n, d, _mean_std(aucs[(n, d)])[0]) for n, d in grid]
-    best = sorted(rows, key=lambda r: (-(r[2] if r[2] is not None else -1.0), r[0], r[1]))[0]
-    spark = SparkSession.getActiveSession()
-    out = spark.createDataFrame([(n, d, a, (n, d) == (best[0], best[1])) for n, d, a in rows],
-                                "num_trees int, max_depth int, mean_auc double, best boolean")
+def grid_result(fold_aucs: dict[tuple[int, int], list[float | None]]) -> GridResult:
+    """Mean fold AUC per (trees, depth); the best has the highest AUC, ties to fewer trees, then less depth."""
+    rows = [(n, d, _mean_std(aucs)[0]) for (n, d), aucs in fold_aucs.items()]
+    best = min(rows, key=lambda r: (-(r[2] if r[2] is not None else -1.0), r[0], r[1]))
+    out = SparkSession.getActiveSession().createDataFrame(
+        [(*row, row is best) for row in rows], "num_trees int, max_depth int, mean_auc double, best boolean")
     return GridResult(out, best[0], best[1])
 
 

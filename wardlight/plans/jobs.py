@@ -29,9 +29,10 @@ from wardlight.operators import models as mdl
 from wardlight.operators import notes as nts
 from wardlight.operators import topics as tpc
 from wardlight.operators import ward as wrd
+from wardlight.operators.forest_grid import grid_fold_aucs
 from wardlight.operators.logistic import LogisticFit, LogisticModel
 from wardlight.plans.workspace import workspace
-from wardlight.sources.tables import ClinicalTables, path_exists, write_csv, write_table
+from wardlight.sources.tables import ClinicalTables, path_exists, replace_rows, write_csv, write_table
 from wardlight.streaming import vitals_daily as vstream
 
 STAY_KEYS = ["subject_id", "hadm_id", "icustay_id"]
@@ -156,9 +157,13 @@ class Pipeline:
         store_encodings(self.spark, cats, path)
         return cats
 
-    def model_table(self, stays: DataFrame, cats, topic_model: PipelineModel) -> DataFrame:
-        topics = self.topics(topic_model, self.notes_snapshot(stays), ["subject_id", "hadm_id"])
-        return feat.model_table(self.features(stays), self.scaled(stays), topics, cats)
+    def model_rows(self, cats, topic_model: PipelineModel) -> dict[str, DataFrame]:
+        """Stored model rows of ``cohort`` and ``hold_out``, made in one pass over the events of all eligible stays."""
+        topics = self.topics(topic_model, self.notes_snapshot(self.eligible), ["subject_id", "hadm_id"])
+        rows = feat.model_table(self.eligible_features, self.scaled(self.eligible), topics, cats)
+        named = rows.join(self.split.select("icustay_id", "population"), "icustay_id")
+        table = write_table(named.select(*rows.columns, "population"), self.path("tables", "model_rows"), ["population"])
+        return {name: table.filter(F.col("population") == name).drop("population") for name in ("cohort", "hold_out")}
 
 
 def store_encodings(spark: SparkSession, cats: list[tuple[int, str, str]], path: str) -> None:
@@ -378,11 +383,9 @@ def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Model rows for the cohort (returned) and the hold-out, both stored."""
+    """Model rows of the cohort; those of the hold-out are stored beside them."""
     p = Pipeline(spark, folder)
-    cats, tm = p.encodings(), p.topic_model()
-    write_table(p.model_table(p.hold_out, cats, tm), p.path("tables", "model_table_hold_out"))
-    return write_table(p.model_table(p.cohort, cats, tm), p.path("tables", "model_table_cohort"))
+    return p.model_rows(p.encodings(), p.topic_model())["cohort"]
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,12 +438,17 @@ def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ev.classification_metrics(_stand_in(spark, folder))
 
 
+def _stored_counts(p: Pipeline, scored: DataFrame, name: str) -> DataFrame:
+    """Stays of either outcome per distinct score, stored, so that the scores are computed once."""
+    return write_table(ev.score_counts(scored), p.path("tables", f"score_counts_{name}"))
+
+
 def roc_points(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.roc_points(_stand_in(spark, folder))
+    return ev.roc_points(_stored_counts(Pipeline(spark, folder), _stand_in(spark, folder), "roc"))
 
 
 def auc_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.auc_rank(_stand_in(spark, folder))
+    return ev.auc_rank(_stored_counts(Pipeline(spark, folder), _stand_in(spark, folder), "auc"))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -553,33 +561,26 @@ def train_mortality_model(spark: SparkSession, folder: str, overwrite: bool = Fa
     if _forest_store(p).exists(spark) and not overwrite:
         raise FileExistsError(f"a model is already stored at {_forest_store(p).path}")
     cats, tm = p.encodings(), p.topic_model()
-    train = p.model_table(p.cohort, cats, tm).cache()
-    model = mdl.train_forest(train)
-    train.unpersist()
+    tables = p.model_rows(cats, tm)
+    model = mdl.train_forest(tables["cohort"])
     _forest_store(p).save(spark, model, cats, tm, overwrite=overwrite)
-    hold = p.model_table(p.hold_out, cats, tm)
-    scored = mdl.score(model, hold, ["subject_id", "hadm_id", "icustay_id", "label"])
-    return scored.select("subject_id", "hadm_id", "icustay_id", "label", "probability")
+    return mdl.score(model, tables["hold_out"], [*STAY_KEYS, "label"]).drop("prediction")
 
 
 def train_lr_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the L2 logistic model on the cohort, store it, score the hold-out."""
     p = Pipeline(spark, folder)
     cats, tm = p.encodings(), p.topic_model()
-    train = p.model_table(p.cohort, cats, tm).cache()
-    model = mdl.train_logistic(train)
-    train.unpersist()
+    tables = p.model_rows(cats, tm)
+    model = mdl.train_logistic(tables["cohort"])
     MortalityModel(p.path("models", "mortality_logistic")).save(spark, model, cats, tm, overwrite=True)
-    hold = p.model_table(p.hold_out, cats, tm)
-    scored = mdl.score(model, hold, ["subject_id", "hadm_id", "icustay_id", "label"])
-    return scored.select("subject_id", "hadm_id", "icustay_id", "label", "probability")
+    return mdl.score(model, tables["hold_out"], [*STAY_KEYS, "label"]).drop("prediction")
 
 
-def _cohort_cv(p: Pipeline):
-    cats, tm = p.encodings(), p.topic_model()
-    table = p.model_table(p.cohort, cats, tm).cache()
-    folds = coh.cv_folds(p.cohort_features).cache()
-    return table, folds
+def _cohort_cv(p: Pipeline) -> tuple[DataFrame, DataFrame]:
+    """Stored model rows of the cohort and their folds."""
+    table = p.model_rows(p.encodings(), p.topic_model())["cohort"]
+    return table, write_table(coh.cv_folds(p.cohort_features), p.path("tables", "cv_folds"))
 
 
 def lr_regularisation_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -587,11 +588,13 @@ def lr_regularisation_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.lr_regularisation_sweep(table, folds)
 
 
-def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def grid_search(spark: SparkSession, folder: str, trees: list[int] = mdl.GRID_TREES,
+                depths: list[int] = mdl.GRID_DEPTHS) -> DataFrame:
     """Cross-validated forest grid; the best setting is refitted on the cohort and stored."""
     p = Pipeline(spark, folder)
     table, folds = _cohort_cv(p)
-    result = mdl.grid_search(table, folds)
+    largest = mdl.forest(max(trees), max(depths))
+    result = mdl.grid_result(grid_fold_aucs(table, folds, trees, depths, largest, p.path("models", "grid_folds")))
     best = mdl.train_forest(table, result.best_trees, result.best_depth)
     MortalityModel(p.path("models", "grid_best_forest")).save(spark, best, p.encodings(), p.topic_model(),
                                                                overwrite=True)
@@ -602,28 +605,30 @@ def score_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Score the hold-out stays with the stored forest; scores are stored."""
     p = Pipeline(spark, folder)
     model, cats, tm = _stored_forest(p)
-    scored = mdl.score(model, p.model_table(p.hold_out, cats, tm), STAY_KEYS)
-    return write_table(scored, p.path("tables", "hold_out_scores"))
+    return write_table(mdl.score(model, p.model_rows(cats, tm)["hold_out"], STAY_KEYS), p.path("tables", "hold_out_scores"))
+
+
+def _hold_out_counts(p: Pipeline, stored_model: tuple, name: str) -> DataFrame:
+    """Hold-out stays of either outcome per distinct score of a stored model."""
+    model, cats, tm = stored_model
+    scored = mdl.score(model, p.model_rows(cats, tm)["hold_out"], ["label"])
+    return _stored_counts(p, scored.withColumnRenamed("probability", "score"), name)
 
 
 def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """AUC and threshold metrics of the stored forest on the hold-out; ROC points stored."""
     p = Pipeline(spark, folder)
-    model, cats, tm = _stored_forest(p)
-    table = p.model_table(p.hold_out, cats, tm)
-    scored = mdl.score(model, table, ["icustay_id", "label"]).select("label", F.col("probability").alias("score")).cache()
-    write_table(ev.roc_points(scored), p.path("tables", "hold_out_roc"))
-    return ev.summary(scored)
+    counts = _hold_out_counts(p, _stored_forest(p), "hold_out")
+    write_table(ev.roc_points(counts), p.path("tables", "hold_out_roc"))
+    return ev.summary(counts)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out performance of the stored forest and the stored logistic model, one row each."""
-    p, rows = Pipeline(spark, folder), []
-    for name, (model, cats, tm) in (("rf", _stored_forest(p)), ("lr", _stored_logistic(p))):
-        table = p.model_table(p.hold_out, cats, tm)
-        scored = mdl.score(model, table, ["icustay_id", "label"]).select("label", F.col("probability").alias("score"))
-        rows.append(ev.summary(scored).select(F.lit(name).alias("model"), "n", "tp", "fp", "tn", "fn",
-                                              "accuracy", "precision", "recall", "auc"))
+    p = Pipeline(spark, folder)
+    rows = [ev.summary(_hold_out_counts(p, stored_model, name)).select(
+                F.lit(name).alias("model"), "n", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "auc")
+            for name, stored_model in (("rf", _stored_forest(p)), ("lr", _stored_logistic(p)))]
     return rows[0].union(rows[1])
 
 
@@ -680,8 +685,9 @@ def feature_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     exprs = dict(feat.model_feature_columns(cats))
     exprs.update({c: F.col(c) for c in feat.CHRONIC_COLUMNS})
     exprs.update({f"adm_{c}": F.col(f"adm_{c}") for c in LAB_LABELS})
-    table = feat.assemble(j, [(n, exprs[n]) for n in all_names], ["icustay_id", "label"]).cache()
-    folds = coh.cv_folds(p.cohort_features).cache()
+    rows = feat.assemble(j, [(n, exprs[n]) for n in all_names], ["icustay_id", "label"])
+    table = write_table(rows, p.path("tables", "feature_version_rows"))
+    folds = write_table(coh.cv_folds(p.cohort_features), p.path("tables", "cv_folds"))
     return mdl.feature_version_comparison(table, folds, versions, all_names)
 
 
@@ -697,7 +703,8 @@ def _scored_days(p: Pipeline, stays: DataFrame, date: str | None = None) -> Data
     times, features = p.stay_times(stays), p.features(stays)
     if date is not None:
         times = times.filter(F.to_date(F.lit(date)).between(F.to_date("intime"), F.to_date("outtime")))
-    topics = p.topics(tm, nts.notes_daily(p.notes, times), [*STAY_KEYS, "chartdate"])
+    notes = nts.notes_daily(p.notes, times).filter(F.col("echo_ecg").isNotNull())  # else earlier topics stay
+    topics = p.topics(tm, notes, [*STAY_KEYS, "chartdate"])
     panel = day.daily_panel(day.stay_calendar(times), evt.lab_daily_wide(p.clean_labs, times),
                             evt.vital_daily_wide(p.vital_rows, times), topics, features, ("top1", "top2"))
     filled = day.forward_fill(panel, [*feat.SCALED_COLUMNS, "top1", "top2"])
@@ -722,16 +729,19 @@ def _stored_risks(p: Pipeline) -> DataFrame | None:
 def daily_risk_scores(spark: SparkSession, folder: str, date: str | None = None) -> DataFrame:
     """Score every stay-day, or those of one ``date``, in the stored table and its CSV export.
 
-    A run for one date replaces that date's rows alone; if the other dates have no scores of the present model, all
-    are scored.
+    Both are partitioned by month, so they hold few files.  A run for one date replaces that date's rows within its month;
+    if the other dates have no scores of the present model, all are scored.
     """
     p = Pipeline(spark, folder)
+    table, export = p.path("tables", "daily_risk_scores"), p.path("exports", "daily_risk_csv")
     single = date is not None and _stored_risks(p) is not None
     scores = _scored_days(p, p.cohort, date if single else None).select(
-        *RISK_COLUMNS, F.lit(_stored_forest(p)[0].uid).alias("model"), F.col("dos").alias("day"))
-    risks = write_table(scores, p.path("tables", "daily_risk_scores"), ["day"], replace_partitions=single)
-    changed = risks.filter(F.col("dos") == F.to_date(F.lit(date))) if single else risks
-    write_csv(changed.select(*RISK_COLUMNS, "day"), p.path("exports", "daily_risk_csv"), ["day"], replace_partitions=single)
+        *RISK_COLUMNS, F.lit(_stored_forest(p)[0].uid).alias("model"), F.date_format("dos", "yyyy-MM").alias("month"))
+    if single:
+        risks = replace_rows(scores, table, F.col("dos") == F.to_date(F.lit(date)), "month", [date[:7]])
+    else:
+        risks = write_table(scores, table, ["month"])
+    write_csv(risks.select(*RISK_COLUMNS, "month"), export, ["month"], replace_partitions=single)
     return (risks if date is None else risks.filter(F.col("dos") == F.to_date(F.lit(date)))).select(RISK_COLUMNS)
 
 

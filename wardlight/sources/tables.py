@@ -2,7 +2,8 @@
 
 Readers apply the declared schemas and turn floating-point NaN into SQL NULL, so
 that a missing measurement can never compare as larger than a limit (Spark
-orders NaN above every number).  Writers always overwrite: rerunning a job
+orders NaN above every number).  Event tables keep their NaN for the operators on
+them to drop, so that limits on their values reach the parquet scan.  Writers always overwrite: rerunning a job
 replaces its output instead of appending a second copy.
 """
 
@@ -12,7 +13,7 @@ import os
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +27,17 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in doubles})
 
 
+#: Read as they are: their values are filtered first, and only filters on stored columns reach the parquet scan.
+EVENT_TABLES = ("labevents", "chartevents")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` with its declared schema; NaN becomes NULL."""
+    """Read ``{folder}/{name}.parquet`` with its declared schema; NaN becomes NULL, except in event tables."""
     path = os.path.join(folder, f"{name}.parquet")
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return _nan_to_null(reader.parquet(path))
+    table = reader.parquet(path)
+    return table if name in EVENT_TABLES else _nan_to_null(table)
 
 
 @dataclass
@@ -77,15 +83,18 @@ class ClinicalTables:
         return self.table("d_items")
 
 
+def _dealt(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Bring the rows of each partition value together; adaptive execution splits large values and joins small ones."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 replace_partitions: bool = False) -> DataFrame:
     """Write ``df`` as parquet at ``path``, replacing what is there, and return the stored table.
 
     With ``replace_partitions`` only the partitions present in ``df`` are replaced.
     """
-    if partition_by:
-        df = df.repartition(*partition_by)
-    writer = df.write.mode("overwrite")
+    writer = _dealt(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option(
             "partitionOverwriteMode", "dynamic" if replace_partitions else "static")
@@ -98,13 +107,9 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` as CSV files with a header line.
 
     With ``replace_partitions`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so rerunning one day rewrites that day alone.
+    (dynamic partition overwrite), so rerunning a part of the data rewrites its partitions alone.
     """
-    if partition_by:
-        # Gather each partition value's rows into one task: one file per value instead of
-        # one per (task, value) pair.
-        df = df.repartition(*partition_by)
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = _dealt(df, partition_by).write.mode("overwrite").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace_partitions:
@@ -118,3 +123,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def replace_rows(fresh: DataFrame, path: str, replaced: Column, partition: str, values: list) -> DataFrame:
+    """Put ``fresh`` in the place of the ``replaced`` rows of the table at ``path``, which is partitioned by ``partition``.
+
+    ``values`` names the partitions that hold the replaced and the fresh rows.  Their other rows are read and written
+    again; all other partitions stay as they are.  A partition whose last row goes keeps it until the table is written
+    anew.  Returns the changed partitions.
+    """
+    inside = F.col(partition).isin(values)
+    stored = fresh.sparkSession.read.parquet(path)
+    others = stored.filter(inside & ~F.coalesce(replaced, F.lit(False)))
+    # Spark puts the new files in place only after all rows have been read.
+    return write_table(others.unionByName(fresh), path, [partition], replace_partitions=True).filter(inside)
