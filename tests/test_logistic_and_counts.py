@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from wardlight.functions.text import normalise_term
+from wardlight.functions.stemming import stem
 from wardlight.operators import evaluation as ev
 from wardlight.operators import events as evt
 from wardlight.operators.cohort import cv_folds
 from wardlight.operators.logistic import LogisticFit, fit_logistic
+from wardlight.operators.notes import token_normalised
 
 
 def test_logistic_fit_is_the_optimum(spark):
@@ -47,11 +47,26 @@ def test_mean_roc_leaves_out_folds_without_deaths(spark):
     assert ev.mean_roc([one_label]).first()["mean_auc"] is None
 
 
-@pytest.mark.parametrize("forms", ["fill filling", "bleed bleeds", "stress stressed", "swell swelling swollen", "diagnosis diagnoses",
-                                   "increase increased increasing", "dilated dilation dilating"])
-def test_word_forms_share_a_term(spark, forms):
-    words = spark.createDataFrame([(w,) for w in forms.split()], "w string")
-    assert words.select(normalise_term(F.col("w"))).distinct().count() == 1
+@pytest.mark.parametrize("forms", [
+    "fill filling", "bleed bleeds bled", "stress stressed stresses", "swell swelling swollen", "diagnosis diagnoses",
+    "increase increased increasing", "dilate dilated dilation dilating", "control controlled", "axis axes", "stenosis stenoses",
+    "agree agreed", "reduce reduction", "die dying", "treat treatment", "calcified calcification", "thrombus thrombi", "dose doses",
+    "study studies", "regurgitation regurgitant", "measure measurement", "stop stopped", "abnormal abnormality", "valve valves"])
+def test_word_forms_share_a_stem(forms):
+    assert len({stem(word) for word in forms.split()}) == 1
+
+
+@pytest.mark.parametrize("words", ["station state", "department depart", "hop hope", "conduct conduce", "lens length", "mass mast",
+                                   "apartment apart", "sinus sinister", "basement base", "diabetes diabolic"])
+def test_unrelated_words_stay_apart(words):
+    assert len({stem(word) for word in words.split()}) == 2
+
+
+def test_tokens_keep_their_order_when_stemmed(spark):
+    docs = spark.createDataFrame([(1, 2, ["valves", "dilated", "valves"]), (1, 3, []), (1, 4, None), (2, 5, ["température"])],
+                                 "subject_id long, hadm_id long, tokens array<string>").repartition(2)
+    found = {r["hadm_id"]: r["tokens"] for r in token_normalised(docs).collect()}
+    assert found == {2: ["valv", "dilat", "valv"], 3: [], 4: [], 5: [stem("température")]}
 
 
 def test_folds_do_not_depend_on_partitioning(spark):

@@ -57,56 +57,3 @@ def tokens(text: str | Column, stop_words: list[str] | None = None) -> Column:
         return (n >= MIN_TOKEN_CHARS) & (n <= MAX_TOKEN_CHARS) & (n >= MIN_KEPT_CHARS) & ~F.array_contains(stops, tok)
 
     return F.coalesce(F.filter(letter_runs(text), keep), F.array().cast("array<string>"))
-
-
-# Suffix rules of the term normaliser, applied in order; each is (pattern, replacement).
-# The first block reduces verb inflections to a lemma-like base, the second strips
-# derivational endings the way an English stemmer does, so that e.g. "dilated",
-# "dilating" and "dilation" meet in one term.
-LEMMA_RULES: list[tuple[str, str]] = [
-    (r"ies$", "y"),
-    (r"ied$", "y"),
-    (r"(ss|sh|ch|x|zz)es$", "$1"),
-    (r"(gnos|lys|thes|stas|ps)es$", "$1is"),
-    (r"([a-z]{3,}[^siu])s$", "$1"),
-    (r"([^aeioulsz])\1(ing|ed)$", "$1"),
-    (r"([a-z]*[aeiouy][a-z]+)ing$", "$1"),
-    (r"([a-z]*[aeiouy][a-z]*[^e])ed$", "$1"),
-]
-STEM_RULES: list[tuple[str, str]] = [
-    (r"ational$", "ate"),
-    (r"tional$", "tion"),
-    (r"ization$", "ize"),
-    (r"ation$", "ate"),
-    (r"fulness$", "ful"),
-    (r"ousness$", "ous"),
-    (r"iveness$", "ive"),
-    (r"([a-z]{3,})ness$", "$1"),
-    (r"([a-z]{3,})ment$", "$1"),
-    (r"([a-z]{3,})ly$", "$1"),
-    (r"([a-z]{3,})e$", "$1"),
-]
-
-
-#: Irregular forms in clinical prose, and the verb each belongs to.
-IRREGULAR = {
-    "swollen": "swell", "bled": "bleed", "felt": "feel", "fallen": "fall", "fell": "fall", "given": "give", "gave": "give",
-    "taken": "take", "took": "take", "shown": "show", "seen": "see", "known": "know", "grown": "grow", "broken": "break",
-    "broke": "break", "woken": "wake", "woke": "wake", "eaten": "eat", "drawn": "draw", "worn": "wear", "held": "hold",
-    "kept": "keep", "left": "leave", "lost": "lose", "found": "find", "begun": "begin", "began": "begin", "risen": "rise",
-}
-
-
-def normalise_term(token: Column) -> Column:
-    """Lemma-then-stem normal form of one lower-case token: irregular verbs, then a regex chain."""
-    irregular = F.create_map(*(F.lit(x) for pair in IRREGULAR.items() for x in pair))
-    out = F.coalesce(irregular[token], token)
-    for pattern, repl in LEMMA_RULES + STEM_RULES:
-        out = F.regexp_replace(out, pattern, repl)
-    return out
-
-
-def normalised_tokens(tokens_col: str | Column) -> Column:
-    """Apply :func:`normalise_term` to every element of a token array."""
-    t = F.col(tokens_col) if isinstance(tokens_col, str) else tokens_col
-    return F.transform(t, normalise_term)

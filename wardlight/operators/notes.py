@@ -9,13 +9,16 @@ is carried inside the aggregate as a sort key, never taken from row order.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.codes import ECHO_ECG_CATEGORIES
 from wardlight.functions.sql import string_list_sql
+from wardlight.functions.stemming import stem
 from wardlight.functions.text import (
-    MAX_TOKEN_CHARS, MIN_KEPT_CHARS, MIN_TOKEN_CHARS, STOP_WORDS, normalised_tokens, tokens,
+    MAX_TOKEN_CHARS, MIN_KEPT_CHARS, MIN_TOKEN_CHARS, STOP_WORDS, tokens,
 )
 
 WINDOW_HOURS = 12
@@ -94,8 +97,18 @@ def note_tokens(corpus: DataFrame, text_col: str = "document", stop_words: list[
 
 
 def token_normalised(token_docs: DataFrame) -> DataFrame:
-    """Tokens reduced to a lemma-then-stem normal form, so inflected forms share one term."""
-    return token_docs.select("subject_id", "hadm_id", normalised_tokens("tokens").alias("tokens"))
+    """Tokens reduced to their stems, so inflected forms share one term; each distinct word of a batch is stemmed once."""
+    def run(batches):
+        for batch in batches:
+            tokens = batch.column(2)
+            words = tokens.flatten().dictionary_encode()
+            stems = pa.array([stem(w) for w in words.dictionary.to_pylist()], pa.string()).take(words.indices)
+            ends = np.concatenate([[0], np.cumsum(tokens.value_lengths().to_numpy())]).astype(np.int32)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.ListArray.from_arrays(ends, stems)],
+                                  names=["subject_id", "hadm_id", "tokens"])
+
+    filled = token_docs.select("subject_id", "hadm_id", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+    return filled.mapInArrow(run, filled.schema)
 
 
 def bag_of_words(token_docs: DataFrame) -> DataFrame:
