@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,8 @@ TRIGGER = 20
 _BLOCK_BYTES = 4 << 20
 _PART_BYTES = 16 << 20  # text whose phrases one part of the dictionary holds
 _LAST = np.iinfo(np.int64).max  # stands for a missing doc_id
-_ENTRIES = "block long, key array<long>, sub binary, doc binary, more binary"
+_ENTRIES = "block long, entries long, key binary, sub binary, doc binary, more binary"
+_TRIGGER_BYTES = 6  # of a trigger's hash; phrases that share them by chance are compared in vain, but never wrongly
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -83,20 +83,24 @@ class Phrases:
             least, span = np.minimum(least[:-step], least[step:]), span + step
         self.first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         self.last = np.concatenate([self.first[1:], [windows]]) - 1
-        self.key = least[self.first].view(np.int64)
+        self.key = (least[self.first] >> np.uint64(64 - 8 * _TRIGGER_BYTES)).view(np.int64)
         self.sub = self.hashes.of(self.first, self.last + length).view(np.int64)
 
 
-def _packed(sub: np.ndarray, doc: np.ndarray, more: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Subs, documents in rising order and flags of some entries, in little room."""
-    return (sub.tobytes(), zstandard.compress(np.diff(doc, prepend=np.int64(0)).tobytes(), 1), np.packbits(more).tobytes())
+def _packed(key: np.ndarray, sub: np.ndarray, doc: np.ndarray, more: np.ndarray) -> tuple[int, bytes, bytes, bytes, bytes]:
+    """Number, keys, subs, documents in rising order and flags of some entries, in little room."""
+    # Phrases have keys of six bytes and subs of eight, windows keys of eight and subs of four.
+    width = _TRIGGER_BYTES if sub.itemsize == 8 else 8
+    return (len(key), key.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes(), sub.tobytes(), zstandard.compress(np.diff(doc, prepend=np.int64(0)).tobytes(), 1), np.packbits(more).tobytes())
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
     """key, sub, doc and more of all entries in the rows of ``table``, and the number of entries in each row."""
-    key = table["key"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    sizes = np.array(pc.list_value_length(table["key"]).to_pylist(), dtype=np.int64)
-    # Phrases have subs of eight bytes, windows of four.
+    sizes = table["entries"].to_numpy().astype(np.int64)
+    key = np.zeros((sizes.sum(), 8), dtype=np.uint8)
+    for keys, end, n in zip(table["key"].to_pylist(), np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
+        key[end - n:end, :len(keys) // n] = np.frombuffer(keys, dtype=np.uint8).reshape(n, -1)
+    key = key.view("<i8").ravel()
     sub = [np.frombuffer(s, dtype=f"i{len(s) // n}").astype(np.int64) for s, n in zip(table["sub"].to_pylist(), sizes.tolist(), strict=True)]
     doc = [np.cumsum(np.frombuffer(zstandard.decompress(d), dtype=np.int64)) for d in table["doc"].to_pylist()]
     more = [np.unpackbits(np.frombuffer(m, dtype=np.uint8), count=n) for m, n in zip(table["more"].to_pylist(), sizes, strict=True)]
@@ -123,10 +127,10 @@ def _sent(block: int, entries: list[tuple[np.ndarray, np.ndarray, int]], parts:
     cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])[:len(part) + 1])
     for a, b in zip(cuts, cuts[1:], strict=False):
         own = at[a:b]
-        yield int(part[a]), block, key[own], *_packed(sub[own], doc[own], more[a:b])
+        yield int(part[a]), block, *_packed(key[own], sub[own], doc[own], more[a:b])
 
 
-_SENT = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("key", pa.list_(pa.int64())), ("sub", pa.binary()),
+_SENT = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("entries", pa.int64()), ("key", pa.binary()), ("sub", pa.binary()),
                    ("doc", pa.binary()), ("more", pa.binary())])
 
 
@@ -157,7 +161,7 @@ def _met_elsewhere(sent: DataFrame) -> DataFrame:
         width = f"i{len(table['sub'][0].as_py()) // sizes[0]}"
         order = np.flatnonzero(told)[np.lexsort((first[told], owner[told]))]
         cuts = np.searchsorted(owner[order], np.arange(len(sizes) + 1))
-        rows = [(block, key[o], *_packed(sub[o].astype(width), first[o], several[o])) for block, o in zip(
+        rows = [(block, *_packed(key[o], sub[o].astype(width), first[o], several[o])) for block, o in zip(
             table["block"].to_pylist(), (order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True) if len(o)]
         return pa.Table.from_batches([_batch(rows, answer)])
 
