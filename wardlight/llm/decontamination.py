@@ -25,12 +25,21 @@ from pyspark.sql import functions as F
 from wardlight.llm.corpus import corpus_table
 
 TOLERANCE = 0.2  # edited words as a share of the item's
-WALKS, KEYS_PER_WALK, STEPS_PER_KEY = 6, 4, 4
+KEYS_PER_WALK = 4
 ITEMS_AT_ONCE = 50_000  # items held by a worker; more are searched in turns
 _SIZE_STEP = 1.2  # items up to this much longer share one window length
 _WORD = re.compile(r"\w+")
 
 
+def _walks_and_steps(size: int) -> tuple[int, int]:
+    """Walks over a window of so many words, and steps that a key takes from one.
+
+    Over a longer window more edits push a walk out of step, so it takes more keys, or shorter ones, to find as many
+    passages.  Shorter keys bring few false candidates there, since few windows hold enough runs of a long item.
+    """
+    return (7, 4) if size < 32 else (4 + size // 16, 3)
+
+
 def _next_length(size: int) -> int:
     return int(max(size + 1, size * _SIZE_STEP))
 
@@ -79,13 +88,14 @@ class ItemIndex:
         for size, members in self.by_size.items():
             rows = np.stack([self.items[i][1][:size] for i in members])
             tables[size] = []
-            for _ in range(WALKS):
+            walks, steps_per_key = _walks_and_steps(size)
+            for _ in range(walks):
                 # The walk takes two steps a word on average, so this many stay within the window.
                 moves = rng.integers(1, 1 << 62, size=2 * size, dtype=np.int64) | 1
                 noted = self._walk(rows, moves)
                 keys = []
                 for _ in range(KEYS_PER_WALK):
-                    steps = np.sort(rng.choice(2 * size, size=min(STEPS_PER_KEY, 2 * size), replace=False))
+                    steps = np.sort(rng.choice(2 * size, size=min(steps_per_key, 2 * size), replace=False))
                     under: dict[int, list[int]] = {}
                     for value, item in zip(self._join(noted[:, steps]).tolist(), members, strict=True):
                         under.setdefault(value, []).append(item)
@@ -121,6 +131,7 @@ class ItemIndex:
         known = self.runs[at] == runs
         places, sizes = inside[known], self.run_sizes[at[known]]
         found: dict[int, list[tuple[int, int, int]]] = {}
+        tried: dict[int, list[int]] = {}
         for bit, (size, walks) in enumerate(self.tables.items()):
             # An item may be longer than its window by the size step, and all its edits may fall into the window.
             slack = int(self.tolerance * _next_length(size))
@@ -134,10 +145,11 @@ class ItemIndex:
             kept = np.searchsorted(own, np.arange(len(padded) + 1)) if least else np.zeros(len(padded) + 1, dtype=int)
             starts = np.flatnonzero(kept[max(size - 2, 0):][:last + 1] - kept[:last + 1] >= least)
             for part in np.array_split(starts, len(starts) // 20_000 + 1) if len(starts) else ():
-                self._confirm(codes, padded, part, size, walks, found)
+                self._confirm(codes, padded, part, size, walks, found, tried)
         return [(self.items[i][0], *span) for i, spans in sorted(found.items()) for span in _apart(spans)]
 
-    def _confirm(self, codes: np.ndarray, padded: np.ndarray, starts: np.ndarray, size: int, walks: list[tuple], found: dict) -> None:
+    def _confirm(self, codes: np.ndarray, padded: np.ndarray, starts: np.ndarray, size: int, walks: list[tuple],
+                 found: dict, tried: dict) -> None:
         for moves, keys in walks:
             noted = self._walk(np.lib.stride_tricks.sliding_window_view(padded, size)[starts], moves)
             candidates: Counter[tuple[int, int]] = Counter()
@@ -147,7 +159,12 @@ class ItemIndex:
                 for hit in np.flatnonzero(values[at] == joined):
                     candidates.update((item, int(starts[hit])) for item in under[int(joined[hit])])
             for (item, start), _ in sorted(candidates.items(), key=lambda c: (-c[1], c[0])):  # best aligned first
-                self._verify(codes, item, start, found.setdefault(item, []))
+                # A search for the closest passage covers the starts around it too.
+                near = int(self.tolerance * len(self.items[item][1])) // 2
+                starts_tried = tried.setdefault(item, [])
+                if all(abs(start - other) > near for other in starts_tried):
+                    starts_tried.append(start)
+                    self._verify(codes, item, start, found.setdefault(item, []))
 
     def _verify(self, codes: np.ndarray, item: int, start: int, spans: list[tuple[int, int, int]]) -> None:
         pattern = self.items[item][1]
