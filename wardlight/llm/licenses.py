@@ -43,17 +43,34 @@ WORDINGS = [
     *(("GPL-2.0", f"This program is free software; you can redistribute it and/or modify it under the terms of {terms} as "
                   "published by the Free Software Foundation")
       for terms in ("version 2 of the GNU General Public License", "the GNU General Public License version 2")),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    *((f"EPL-{version}", f"This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                         f"License v{version}") for version in ("1.0", "2.0")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     *((f"CC-{short}-{version}", f"Licensed under CC {short} {version}") for short, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
     *((f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License")
       for short, name in _CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))),
     ("proprietary", "All rights reserved"),
 ]
+WORDINGS += [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in (
+    *dict.fromkeys(known for known, _ in WORDINGS if known != "proprietary"), "BSD-3-Clause", "BSD-4-Clause")]
+
+#: Clauses that make another license of one with the same opening words, looked for up to the disclaimer.
+CLAUSES = {"BSD-2-Clause": [("BSD-4-Clause", re.compile(r"advertising\s+materials", re.IGNORECASE)),
+                            ("BSD-3-Clause", re.compile(r"neither\s+the\s+names?\b|may\s+not\s+be\s+used\s+to\s+endorse", re.IGNORECASE))]}
+_DISCLAIMER = re.compile(r"this\s+software\s+is\s+provided", re.IGNORECASE)
+_CLAUSE_CHARS = 2_000
+_DENIED = re.compile(r"\b(?:not|never|no\s+longer|nor)\s+(?:\w+\s+){0,3}$", re.IGNORECASE)
 TOLERANCE = 0.1  # differing words as a share of the wording's
 LEAST_SAVED = 0.1
-_HINT = re.compile(r"licen[cs]|rights\s+reserved|permission\s+is|redistribution|free\s+software", re.IGNORECASE)
+_HINT = re.compile(r"licen[cs]|rights\s+reserved|permission\s+(?:is|to)|redistribution|free\s+software|public\s+domain|waived\s+all",
+                   re.IGNORECASE)
 # Words that tell one license from another of nearly the same wording, one group for each meaning.
 _NAMING = re.compile(r"\b(?:(gnu library)|(lesser)|(affero)|(nc|non ?commercial)|(sa|share ?alike)|(nd|no ?deriv\w*)|(mozilla)|(apache)|(eclipse))\b")
 _WORD = re.compile(r"\w+")
@@ -88,8 +105,9 @@ class LicenseScanner:
                 continue
             at = max(int(np.searchsorted(starts, hint.start(), side="right")) - 1, 0)
             if best := self._best(text, places, at, end, seen):
-                found.append(best)
-                end = best[2]
+                license_id, start, end, *rest = best
+                if not _DENIED.search(text[max(0, start - 60):start]):
+                    found.append((_by_clauses(license_id, text, end), start, end, *rest))
         return found
 
     def _best(self, text: str, places: list, at: int, done: int, seen: dict) -> tuple | None:
@@ -118,6 +136,14 @@ class LicenseScanner:
         return None
 
 
+def _by_clauses(license_id: str, text: str, end: int) -> str:
+    """The license that the clauses after its opening words tell."""
+    following = text[end:end + _CLAUSE_CHARS]
+    disclaimer = _DISCLAIMER.search(following)
+    clauses = following[:disclaimer.start()] if disclaimer else following
+    return next((other for other, clause in CLAUSES.get(license_id, ()) if clause.search(clauses)), license_id)
+
+
 def _named(words: list[str]) -> set[int | None]:
     return {m.lastindex for m in _NAMING.finditer(" ".join(words))}
 
@@ -133,7 +159,7 @@ def license_notices(docs: DataFrame, wordings: list[tuple[str, str]] | None = No
     """License notices in ``docs``, one row each: doc_id, license, start, end, saved, differences.
 
     ``saved`` is the share of the wording that the dictionary recognised, ``differences`` lists words missing and added.
-    Notices do not overlap.  Null and empty texts have none; repeated rows give repeated notices.
+    Notices do not overlap, and a text that says it is not under a license gives none for it.  Null and empty texts have none; repeated rows give repeated notices.
     """
     wordings = WORDINGS if wordings is None else wordings
     types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string())]
