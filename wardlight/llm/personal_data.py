@@ -250,4 +250,6 @@ def redacted(docs: DataFrame) -> DataFrame:
         return pd.Series([_redact(t, x) for t, x in zip(text, found, strict=True)], dtype=object)
 
     found = stored(discovered_spans(stored(scan(docs))))
-    return docs.join(found, "doc_id", "left").withColumn("text", hide("text", "found")).select(docs.columns)
+    own = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"))  # no other column can clash
+    return own.join(found, "doc_id", "left").select(*(
+        (hide("own.text", "found") if c == "text" else F.col("own").getField(c)).alias(c) for c in docs.columns))
