@@ -13,6 +13,7 @@ from math import exp, log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wardlight.llm import decontamination, fingerprints, language, licenses, likelihood, packing, personal_data, quality, repeats, simhash
 from wardlight.llm.components import connected_components
@@ -332,3 +333,61 @@ def test_different_endings_of_a_shared_passage_stay(spark):
     shared = "bnqawdkeqruwmaiqwyweqbmsuqwaedrtyzewbmjm"
     rows = [(i, shared + end, None, None, None) for i, end in enumerate(["flypjxietstldwbttuqt", "dhrktemsnrafmpczbrkb"])]
     assert [r["n_removed"] for r in repeats.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()] == [0, 0]
+
+
+def test_licenses_told_by_their_clauses_tags_and_denials():
+    scanner = licenses.LicenseScanner(licenses.WORDINGS)
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+               "following conditions are met: 1. Keep this notice. 2. Reproduce this notice.")
+    cases = {
+        f"{opening} THIS SOFTWARE IS PROVIDED as it is. Neither the name counts here.": "BSD-2-Clause",
+        f"{opening} 3. Neither the name of the holder nor of others may be used.": "BSD-3-Clause",
+        f"{opening} 3. All advertising materials must name us. 4. Neither the name may be used.": "BSD-4-Clause",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "The author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "This file is not licensed under the MIT License.": None, "Files here are no longer licensed under the MIT License.": None,
+        **{f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v{v}": f"EPL-{v}"
+           for v in ("1.0", "2.0")},
+    }
+    assert {text: next((notice[0] for notice in scanner.scan(text)), None) for text in cases} == cases
+
+
+@pytest.mark.parametrize("words", [25, 40, 80, 200])
+def test_passages_with_a_fifth_of_the_words_edited_are_found(words):
+    rng = random.Random(words)
+    texts = [sentence(rng, words) for _ in range(60)]
+    index, found = decontamination.ItemIndex(list(enumerate(texts))), 0
+    for item, text in enumerate(texts):
+        edited = text.split()
+        for at in rng.sample(range(words), words // 5):
+            edited[at] = rng.choice(["", "other", edited[at] + " more"])
+        document = f"{sentence(rng, 50)} {' '.join(edited)} {sentence(rng, 50)}"
+        found += item in {hit[0] for hit in index.search(document)}
+    assert found >= 0.9 * len(texts)
+
+
+def test_encoder_forgets_rare_chunks_only(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED", 60)
+    encoder = packing.CachedEncoder(packing.tokenizer_file())
+    rng = random.Random(6)
+    texts = [f"Always the same. {sentence(rng, 20)}\n\nit's m²3 été,naïve {rng.random()} 3rd" for _ in range(40)]
+    for text in texts:
+        assert encoder.ids(text) == encoder._encode([text])[0]
+    assert " same" in encoder._known and len(encoder._known) + len(encoder._older) <= 200
+
+
+def test_stages_accept_columns_named_like_their_own(spark, docs):
+    names = ["found", "learn", "row", "part", "own", "score", "block"]
+    extra = docs.select("*", *[F.lit("extra").alias(name) for name in names])
+    labels = spark.createDataFrame([(i, 1, 0, "x") for i in range(0, 40, 2)], "doc_id long, quality int, toxic int, found string")
+    items = spark.createDataFrame([(1, sentence(random.Random(9), 20), "x")], "item_id long, text string, found string")
+    stages = [lambda d: quality.of_good_quality(d, labels), simhash.without_near_duplicates,
+              lambda d: decontamination.without_benchmark_passages(d, items), personal_data.redacted]
+    for stage in stages:
+        kept = stage(extra)
+        assert kept.columns == extra.columns
+        assert kept.filter(" or ".join(f"{name} <> 'extra'" for name in names)).isEmpty()
+    assert packing.pack_documents(extra, packing.tokenizer_file()).count() > 0

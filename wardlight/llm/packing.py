@@ -27,40 +27,70 @@ from wardlight.llm.corpus import corpus_table, stored
 SEQUENCE_LENGTH = 1024
 _RANK_BITS = 44  # ranks within a length stay below 2**44
 _RANKED_AT_ONCE = 1_000_000
-_REMEMBERED = 300_000  # chunks whose ids a worker remembers
-
-# No token of a byte-level BPE vocabulary reaches from a visible character into following white space,
-# so a text can be cut there and each distinct chunk needs encoding only once.
-_CHUNK = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+_REMEMBERED = 300_000  # chunks of one generation whose ids a worker remembers
+_JOINED = 256  # words that are encoded as one text
+
+# No token of a byte-level BPE vocabulary reaches from a visible character into following white space or from a letter
+# into what is none, so a text can be cut there and each distinct chunk needs encoding only once.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_CHUNK = re.compile(rf"[ \t\n\r]*[{_LETTERS}]+(?![^\W\d_])|[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+_WORD = re.compile(f" [{_LETTERS}]+")
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
 
 class CachedEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering the ids of frequent chunks."""
+    """Token ids of texts as little-endian 32-bit bytes, remembering the ids of frequent chunks.
+
+    When a generation of remembered chunks is full, the one before it is forgotten, except for what has been used since.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        vocabulary = self._tokenizer.get_vocab()
+        self._starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # a space, in byte-level files
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that start with a space; side by side they are encoded apart all the same."""
+        found = []
+        groups = ["".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)]
+        for encoding in self._tokenizer.encode_batch_fast(groups, add_special_tokens=False):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends, ids = [*(4 * np.flatnonzero(self._starts_word[ids])).tolist(), 4 * len(ids)], ids.tobytes()
+            found += [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        return found
+
+    def _learn(self, chunks: set[str]) -> None:
+        new = []
+        for chunk in chunks:
+            if chunk in self._older:
+                self._known[chunk] = self._older[chunk]
+            else:
+                new.append(chunk)
+        words = [c for c in new if _WORD.fullmatch(c)]
+        self._known.update(zip(words, self._encode_words(words), strict=True))
+        others = [c for c in new if c not in self._known]
+        self._known.update(zip(others, self._encode(others), strict=True))
 
     def ids(self, text: str) -> bytes:
         if _OTHER_SPACE.search(text):
             return self._encode([text])[0]
         chunks = _CHUNK.findall(text)
-        known = self._known
-        new = [c for c in set(chunks) if c not in known]
-        if new:
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = list(set(chunks))
-            known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[c] for c in chunks])
+        different = set(chunks)
+        if new := different.difference(self._known):
+            if len(self._known) + len(new) > _REMEMBERED:
+                self._known, self._older, new = {}, self._known, different
+            self._learn(new)
+        return b"".join(map(self._known.__getitem__, chunks))
 
 
 @cache
