@@ -127,3 +127,39 @@ def test_value_limits_reach_the_scan(spark, extract):
         pushed = next(line for line in plan.splitlines() if "PushedFilters" in line).split("PushedFilters:")[1]
         assert "GreaterThan(valuenum,0.0)" in pushed and "In(itemid" in pushed
     spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_calibration_groups(spark, extract, trained):
+    found = jobs.risk_calibration(spark, extract).collect()
+    forest = sorted((r for r in found if r["model"] == "rf"), key=lambda r: r["risk_group"])
+    ordered = sorted((r["probability"], r["icustay_id"], r["label"]) for r in trained)
+    expected: dict[int, list] = {}
+    for i, stay in enumerate(ordered):
+        expected.setdefault(10 * i // len(ordered) + 1, []).append(stay)
+    assert [r["risk_group"] for r in forest] == sorted(expected)
+    for row in forest:
+        group = expected[row["risk_group"]]
+        assert (row["stays"], row["deaths"], row["max_probability"]) == (len(group), sum(s[2] for s in group), group[-1][0])
+        assert row["gap"] == pytest.approx(sum(s[0] - s[2] for s in group) / len(group))
+    assert sum(r["stays"] for r in found) == 2 * len(trained)
+
+
+def test_subgroups_add_up_to_the_hold_out(spark, extract, trained):
+    found = jobs.holdout_subgroups(spark, extract).collect()
+    for dimension in jobs.SUBGROUPS:
+        groups = [r for r in found if r["dimension"] == dimension]
+        assert (sum(r["n"] for r in groups), sum(r["deaths"] for r in groups)) == (len(trained), sum(r["label"] for r in trained))
+        assert all((r["auc"] is None) == (r["deaths"] in (0, r["n"])) for r in groups)
+
+
+def test_risk_drivers_change_one_feature(spark, extract, trained):
+    drivers = jobs.daily_risk_drivers(spark, extract)
+    assert drivers.filter("scaled = 0 or abs(risk_drop - (mortality_risk - risk_if_normal)) > 1e-12").isEmpty()
+    days = {}
+    for row in drivers.collect():
+        days.setdefault((row["icustay_id"], row["day_n"]), []).append(row)
+    for rows_ in days.values():
+        assert [r["rank"] for r in sorted(rows_, key=lambda r: (-r["risk_drop"], r["measurement"]))] == list(range(1, len(rows_) + 1))
+    row = max((r for group in days.values() for r in group), key=lambda r: abs(r["risk_drop"]))
+    low, high = feat.NORMAL_RANGES[row["measurement"]]
+    assert row["scaled"] == pytest.approx(((row["value"] - high) / (high - low)) ** 2 if row["value"] > high else -((low - row["value"]) / (high - low)) ** 2)

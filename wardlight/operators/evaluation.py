@@ -17,6 +17,7 @@ THRESHOLD = 0.5
 SWEEP_THRESHOLDS = [0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5]
 HISTOGRAM_BINS = 10
 ROC_GRID = 100
+RISK_GROUPS = 10
 
 
 def stand_in_scores(features: DataFrame, icustays: DataFrame) -> DataFrame:
@@ -116,10 +117,43 @@ def auc_value(scored: DataFrame) -> float | None:
 
 def aucs_by(scored: DataFrame, keys: list[str]) -> DataFrame:
     """AUC of each group of (label, score) rows: (*keys, auc), null for a group without positives or negatives."""
+    return subgroup_performance(scored, keys).select(*keys, "auc")
+
+
+def subgroup_performance(scored: DataFrame, keys: list[str], threshold: float = THRESHOLD) -> DataFrame:
+    """How well scores work in each group of (label, score) rows: n, deaths, mean_probability, precision, recall, auc.
+
+    A rate without cases and the AUC of a group without deaths or without survivors are null.
+    """
     below = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     ranked = score_counts(scored, tuple(keys)).withColumn("below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    pairs = F.sum(F.col("pos") * (F.col("below") + F.col("neg") * 0.5))
-    return ranked.groupBy(*keys).agg(_safe_div(pairs, (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
+    high, stays = F.col("score") >= threshold, F.col("pos") + F.col("neg")
+    totals = ranked.groupBy(*keys).agg(
+        F.sum(stays).alias("n"), F.sum("pos").alias("deaths"), F.sum(stays * F.col("score")).alias("expected"),
+        F.sum(F.when(high, F.col("pos")).otherwise(0)).alias("tp"), F.sum(F.when(high, stays).otherwise(0)).alias("warned"),
+        F.sum(F.col("pos") * (F.col("below") + F.col("neg") * 0.5)).alias("pairs"))
+    return totals.select(
+        *keys, "n", "deaths", _safe_div(F.col("expected"), F.col("n")).alias("mean_probability"),
+        _safe_div(F.col("tp"), F.col("warned")).alias("precision"), _safe_div(F.col("tp"), F.col("deaths")).alias("recall"),
+        _safe_div(F.col("pairs"), (F.col("deaths") * (F.col("n") - F.col("deaths"))).cast("double")).alias("auc"))
+
+
+def risk_calibration(scored: DataFrame, groups: int = RISK_GROUPS) -> DataFrame:
+    """Predicted risk against observed deaths in ``groups`` equal parts of (icustay_id, label, score) rows, by rising score.
+
+    A stay's place comes from the running total of stays per distinct score and its rank among those of its own score, so no
+    task orders all stays.
+    """
+    counts = running_totals(scored.groupBy("score").agg(F.count("*").alias("stays")), "score", ["stays"])
+    within = F.row_number().over(Window.partitionBy("score").orderBy("icustay_id"))
+    place = F.col("stays_cum") - F.col("stays") + within - 1
+    part = (F.floor(place * groups / F.lit(scored.count())) + 1).cast("int")
+    placed = scored.join(counts, "score").withColumn("risk_group", part)
+    rows = placed.groupBy("risk_group").agg(
+        F.count("*").alias("stays"), F.min("score").alias("min_probability"), F.max("score").alias("max_probability"),
+        F.avg("score").alias("mean_probability"), F.count_if(F.col("label") == 1).alias("deaths"))
+    rate = F.col("deaths") / F.col("stays")
+    return rows.withColumns({"death_rate": rate, "gap": F.col("mean_probability") - rate})
 
 
 def summary(by: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.evaluation import auc_value
@@ -110,6 +110,26 @@ def grid_result(fold_aucs: dict[tuple[int, int], list[float | None]]) -> GridRes
     return GridResult(out, best[0], best[1])
 
 
+def risk_drivers(model, days: DataFrame, measurements: list[str], names: list[str]) -> DataFrame:
+    """How far each stay-day's risk would fall if one abnormal measurement were normal.
+
+    ``days`` has icustay_id, day_n, ``features`` (named ``names``), ``measured`` (the values behind ``measurements``) and
+    mortality_risk.  A measurement is abnormal if its feature is not 0.  Each gets a row with the risk that the same model
+    gives when this feature alone is 0, and its rank within the day by the fall of risk.
+    """
+    places = F.array(*[F.struct(F.lit(m).alias("measurement"), F.lit(names.index(m)).alias("place"), F.col("measured")[i].alias("value"))
+                       for i, m in enumerate(measurements)])
+    keys = [c for c in days.columns if c not in ("features", "measured")]
+    abnormal = days.select(*keys, "features", F.inline(places)).withColumn("scaled", F.col("features")[F.col("place")]).filter("scaled <> 0")
+    normal = F.transform("features", lambda x, i: F.when(i == F.col("place"), 0.0).otherwise(x))
+    rows = score(model, abnormal.withColumn("features", normal), [*keys, "measurement", "value", "scaled"])
+    fall = F.col("mortality_risk") - F.col("probability")
+    order = Window.partitionBy("icustay_id", "day_n").orderBy(F.desc("risk_drop"), "measurement")
+    return rows.withColumn("risk_drop", fall).select(
+        *[c for c in keys if c != "mortality_risk"], "measurement", "value", "scaled", "mortality_risk",
+        F.col("probability").alias("risk_if_normal"), "risk_drop", F.row_number().over(order).alias("rank"))
+
+
 def feature_importance(model, feature_names: list[str], top: int = 10) -> DataFrame:
     """Top features by the forest's normalised impurity importance; ties by name."""
     imp = model.featureImportances.toArray()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.codes import ENCODED_FIELDS, LAB_LABELS, VITAL_LABELS
 from wardlight.operators import admissions as adm
+from wardlight.operators import audit as adt
 from wardlight.operators import cohort as coh
 from wardlight.operators import daily as day
 from wardlight.operators import evaluation as ev
@@ -301,6 +302,11 @@ def lab_events_clean(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(p.clean_labs, p.path("tables", "lab_events_clean"))
 
 
+def extract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Broken links, repeated rows, impossible times and shifted birth dates of the extract."""
+    return adt.extract_audit(ClinicalTables(spark, folder))
+
+
 def lab_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning removes from each laboratory code, and why."""
     return evt.lab_code_counts(ClinicalTables(spark, folder).labevents)
@@ -632,6 +638,32 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return rows[0].union(rows[1])
 
 
+def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted risk against observed deaths in tenths of the hold-out stays, for the forest and the logistic model."""
+    p, parts = Pipeline(spark, folder), []
+    for name, (model, cats, tm) in (("rf", _stored_forest(p)), ("lr", _stored_logistic(p))):
+        scored = mdl.score(model, p.model_rows(cats, tm)["hold_out"], ["icustay_id", "label"])
+        stored = write_table(scored.select("icustay_id", "label", F.col("probability").alias("score")), p.path("tables", f"calibrated_{name}"))
+        parts.append(ev.risk_calibration(stored).select(F.lit(name).alias("model"), "*"))
+    return parts[0].union(parts[1])
+
+
+SUBGROUPS = ["gender", "age_deci", "admission_type", "first_careunit", "insurance", "relig", "marital", "seen"]
+
+
+def holdout_subgroups(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out performance of the stored forest per subgroup, and by whether training saw the patient or admission."""
+    p = Pipeline(spark, folder)
+    model, cats, tm = _stored_forest(p)
+    scored = mdl.score(model, p.model_rows(cats, tm)["hold_out"], ["icustay_id", "label"])
+    admissions, persons = (p.cohort.select(c).distinct().withColumn(f"seen_{c}", F.lit(True)) for c in ("hadm_id", "subject_id"))
+    seen = F.when(F.col("seen_hadm_id"), "admission").when(F.col("seen_subject_id"), "person").otherwise("new")
+    stays = (p.features(p.hold_out).withColumn("age_deci", feat.age_decade(F.col("age_"))).join(admissions, "hadm_id", "left")
+             .join(persons, "subject_id", "left").withColumn("seen", seen).join(scored, "icustay_id"))
+    groups = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("subgroup")) for d in SUBGROUPS])
+    return ev.subgroup_performance(stays.select("label", F.col("probability").alias("score"), F.inline(groups)), ["dimension", "subgroup"])
+
+
 def mean_roc(spark: SparkSession, folder: str) -> DataFrame:
     """Mean ROC curve of the logistic model over the cross-validation folds."""
     table, folds = _cohort_cv(Pipeline(spark, folder))
@@ -710,9 +742,10 @@ def _scored_days(p: Pipeline, stays: DataFrame, date: str | None = None) -> Data
     filled = day.forward_fill(panel, [*feat.SCALED_COLUMNS, "top1", "top2"])
     if date is not None:
         filled = filled.filter(F.col("dos") == F.to_date(F.lit(date)))
-    rows = filled.join(features, STAY_KEYS).withColumns(
+    measured = filled.withColumn("measured", F.array(*feat.SCALED_COLUMNS))
+    rows = measured.join(features, STAY_KEYS).withColumns(
         {c: feat.range_distance(F.col(c), *feat.NORMAL_RANGES[c]) for c in feat.SCALED_COLUMNS})
-    keys = [*STAY_KEYS, "day_n", "dos", "label"]
+    keys = [*STAY_KEYS, "day_n", "dos", "label", "measured"]
     table = feat.assemble(rows.withColumn("label", F.col("death_4_days").cast("int")), feat.model_feature_columns(cats), keys)
     return mdl.score(model, table, [*keys, "feature_names", "features"]).withColumnRenamed("probability", "mortality_risk")
 
@@ -756,6 +789,15 @@ def scored_feature_export(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def daily_risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each stay-day's risk would fall if one abnormal laboratory value or vital sign were normal."""
+    p = Pipeline(spark, folder)
+    model, cats, _ = _stored_forest(p)
+    days = write_table(_scored_days(p, p.eligible).select(*STAY_KEYS, "day_n", "dos", "features", "measured", "mortality_risk"),
+                       p.path("tables", "scored_days"))
+    return mdl.risk_drivers(model, days, feat.SCALED_COLUMNS, [name for name, _ in feat.model_feature_columns(cats)])
+
+
 def early_warning(spark: SparkSession, folder: str) -> DataFrame:
     """Whether and how long before death the daily risk of each hold-out stay first warned."""
     p = Pipeline(spark, folder)
@@ -798,6 +840,7 @@ _ELIGIBLE_SNAPSHOT_SQL = (f"SELECT d.* FROM ({evt.SNAPSHOT_DATES_SQL}) d "
                           f"WHERE d.icustay_id IN (SELECT icustay_id FROM ({_ELIGIBLE_SQL}) e)")
 _STAND_IN_SQL = ev.stand_in_scores_sql(_ELIGIBLE_FEATURES_SQL)
 
+EXTRACT_AUDIT_SQL = adt.EXTRACT_AUDIT_SQL
 EXCLUSION_FLAGS_SQL = coh.EXCLUSION_FLAGS_SQL
 ELIGIBLE_STAYS_SQL = coh.ELIGIBLE_STAYS_SQL
 COHORT_SPLIT_SQL = coh.COHORT_SPLIT_SQL
