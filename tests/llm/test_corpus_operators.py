@@ -112,14 +112,6 @@ def test_packing_is_gapless_and_keeps_every_id(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_cached_encoder_equals_the_tokenizer():
-    path = packing.tokenizer_file()
-    encoder = packing.CachedEncoder(path)
-    for text in ["a  b   c\n\n d\t\te ", " \n x", "it's 12,5 é\xa0 ü \n y", "x\x1c !\x1c?", "<|endoftext|> a", ""]:
-        want = encoder._tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.ids(text), dtype="<u4").tolist() == want
-
-
 def test_edited_texts_and_likeness(docs, empty):
     rows = by_id(fingerprints.fingerprints(docs.filter("doc_id < 40").dropDuplicates(["doc_id"])))
     texts = [r["text"] for r in docs.filter("doc_id < 40").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()]
@@ -369,14 +361,17 @@ def test_passages_with_a_fifth_of_the_words_edited_are_found(words):
     assert found >= 0.9 * len(texts)
 
 
-def test_encoder_forgets_rare_chunks_only(monkeypatch):
-    monkeypatch.setattr(packing, "_REMEMBERED", 60)
-    encoder = packing.CachedEncoder(packing.tokenizer_file())
-    rng = random.Random(6)
-    texts = [f"Always the same. {sentence(rng, 20)}\n\nit's m²3 été,naïve {rng.random()} 3rd" for _ in range(40)]
+def test_ids_equal_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+    known = Tokenizer.from_file(packing.tokenizer_file())
+    known.encode_special_tokens = True
+    encoder, rng = packing.TextEncoder(packing.tokenizer_file()), random.Random(6)
+    letters = " \t\n\r\u00a0\u2003\u200b\x00'’.,-_<|>aeiouxyzstlmdrvAEßéñ漢字かنم٣²Ⅷ½0123🙂\u0301"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(3000)]
+    texts += ["a  b   c\n\n d\t\te ", " \n x", "it's 12,5 é\xa0 ü \n y", "x\x1c !\x1c?", "<|endoftext|> a"]
+    texts += ["it's we'll  I'VE<|endoftext|>  \n\n end  ", "x" * 20_000, " " * 5_000 + "a", "ab" * 10_000, "", sentence(rng, 500)]
     for text in texts:
-        assert encoder.ids(text) == encoder._encode([text])[0]
-    assert " same" in encoder._known and len(encoder._known) + len(encoder._older) <= 200
+        assert encoder.ids(text) == np.array(known.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 def test_stages_accept_columns_named_like_their_own(spark, docs):
