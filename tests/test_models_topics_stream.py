@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import tempfile
@@ -51,6 +52,27 @@ def test_topic_model_invariants_and_storage(spark):
     tpc.save_model(model, path, overwrite=True)
 
 
+def test_topic_coherence_equals_brute_force(spark):
+    docs = _docs(spark)
+    words = [set(r["tokens"]) for r in docs.collect()]
+    models = {(2, 0): ["valve", "mitral", "axis"], (2, 1): ["sinus", "rhythm"], (3, 0): ["valve", "sinus"], (3, 1): ["axis"], (3, 2): ["aortic", "valve"]}
+    terms = spark.createDataFrame([(*m, i + 1, t) for m, ts_ in models.items() for i, t in enumerate(ts_)],
+                                  "topics int, topic int, rank int, term string")
+
+    def coherence(ts_):
+        links = [math.log((sum({a, b} <= w for w in words) + 1) / sum(a in w for w in words)) for i, a in enumerate(ts_) for b in ts_[i + 1:]]
+        return sum(links) / len(links) if links else None
+
+    found = {(r["topics"], r["topic"]): r for r in tpc.topic_coherence(terms, docs).collect()}
+    assert {m: r["terms"] for m, r in found.items()} == models
+    for m, row in found.items():
+        known = [c for n, ts_ in models.items() if n[0] == m[0] and (c := coherence(ts_)) is not None]
+        assert row["coherence"] == (None if len(models[m]) < 2 else pytest.approx(coherence(models[m])))
+        assert row["mean_coherence"] == pytest.approx(sum(known) / len(known))
+    means = {m[0]: r["mean_coherence"] for m, r in found.items()}
+    assert {m[0] for m, r in found.items() if r["best"]} == {max(means, key=means.get)}
+
+
 def _table(spark, n=300):
     rnd = random.Random(4)
     data = []

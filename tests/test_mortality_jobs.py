@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import statistics
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from conftest import rows
 from wardlight.operators import admissions as adm
 from wardlight.operators import events as evt
 from wardlight.operators import features as feat
-from wardlight.operators.daily import forward_fill
+from wardlight.operators.daily import forward_fill, latest_status
 from wardlight.operators.models import score
 from wardlight.plans import jobs
 
@@ -163,3 +164,42 @@ def test_risk_drivers_change_one_feature(spark, extract, trained):
     row = max((r for group in days.values() for r in group), key=lambda r: abs(r["risk_drop"]))
     low, high = feat.NORMAL_RANGES[row["measurement"]]
     assert row["scaled"] == pytest.approx(((row["value"] - high) / (high - low)) ** 2 if row["value"] > high else -((low - row["value"]) / (high - low)) ** 2)
+
+
+def test_combined_models(spark, extract, trained):
+    found = jobs.model_ensemble(spark, extract).collect()
+    assert {r["icustay_id"]: r["rf"] for r in found} == pytest.approx({r["icustay_id"]: r["probability"] for r in trained})
+    linear = {r["icustay_id"]: r["probability"] for r in jobs.train_lr_model(spark, extract).collect()}
+    assert {r["icustay_id"]: r["lr"] for r in found} == pytest.approx(linear)
+    assert all(r["averaged"] == pytest.approx((r["rf"] + r["lr"]) / 2) and 0 <= r["stacked"] <= 1 for r in found)
+    p = jobs.Pipeline(spark, extract)
+    learned = spark.read.parquet(p.path("tables", "stacked_rows"))
+    assert {r[0] for r in learned.select("icustay_id").collect()} == {r[0] for r in p.cohort_features.select("icustay_id").collect()}
+    stacked, cats, _ = jobs.MortalityModel(p.path("models", "mortality_stacked")).load(spark)
+    assert stacked.numFeatures == len(feat.model_feature_columns(cats)) + 1
+    compared = {r["model"]: r for r in spark.read.parquet(p.path("tables", "ensemble_comparison")).collect()}
+    assert set(compared) == {"rf", "lr", "averaged", "stacked"}
+    assert compared["stacked"]["accuracy"] == pytest.approx(statistics.mean((r["stacked"] >= 0.5) == (r["label"] == 1) for r in found))
+
+
+def test_ward_status_does_not_depend_on_the_order_of_arrival(spark, extract, trained):
+    p, work = jobs.Pipeline(spark, extract), tempfile.mkdtemp(prefix="ward-")
+    sources = {name: os.path.join(work, name, "*") for name in jobs.USED_ROWS}
+    status = jobs.ward_status(spark, extract)
+    status.path = os.path.join(work, "status")
+
+    def deliver(part: int, rest: list[int]) -> None:
+        for name in sources:
+            rows_ = getattr(p.t, name).filter(F.pmod(F.xxhash64("row_id"), F.lit(3)).isin(rest))
+            rows_.coalesce(1).write.parquet(os.path.join(work, name, f"part={part}"))
+        status.start(sources).awaitTermination()
+
+    everyone = status.stays
+    status.stays = everyone.filter("icustay_id % 5 <> 0")  # the others are not in the extract yet
+    deliver(1, [2])
+    status.stays = everyone
+    deliver(2, [0, 2])  # some rows come twice
+    deliver(3, [1])
+    expected = latest_status(jobs._scored_days(p, p.eligible))
+    assert rows(status.table().select(expected.columns)) == rows(expected)
+    assert rows(jobs.live_ward_status(spark, extract)) == rows(expected)

@@ -57,13 +57,20 @@ def score(model, table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def logistic_fold_scores(table: DataFrame, folds: DataFrame, settings: dict[object, LogisticFit]) -> dict:
-    """(label, score) of each fold under the model of the other folds: {(setting, fold): scores}."""
+    """(icustay_id, label, score) of each fold under the model of the other folds: {(setting, fold): scores}."""
     joined = table.join(folds, "icustay_id")
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
     jobs = [(key, fold) for key in settings for fold in fold_ids]
     models = fit_logistic(joined, [replace(settings[key], left_out=fold) for key, fold in jobs])
     return {(key, fold): model.transform(joined.filter(F.col("fold") == fold)).select(
-        "label", vector_to_array("probability")[1].alias("score")) for (key, fold), model in zip(jobs, models, strict=True)}
+        "icustay_id", "label", vector_to_array("probability")[1].alias("score")) for (key, fold), model in zip(jobs, models, strict=True)}
+
+
+def with_feature(table: DataFrame, scores: DataFrame, score: str) -> DataFrame:
+    """A model table with each stay's ``score`` as one more feature, the last one."""
+    return table.join(scores.select("icustay_id", F.col(score).alias("_score")), "icustay_id").withColumns({
+        "features": F.concat("features", F.array("_score")),
+        "feature_names": F.concat("feature_names", F.array(F.lit(score)))}).drop("_score")
 
 
 def logistic_cv_aucs(table: DataFrame, folds: DataFrame, settings: dict[object, LogisticFit]) -> dict:

@@ -11,13 +11,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOPICS = 10
 PASSES = 20
 TOPIC_SEED = 18
 TOP_TERMS = 10
+TOPIC_COUNTS = [5, 10, 15, 20]
 
 
 def fit_topic_model(token_docs: DataFrame, k: int = TOPICS, passes: int = PASSES, seed: int = TOPIC_SEED) -> PipelineModel:
@@ -65,3 +66,36 @@ def dominant_topics(model: PipelineModel, token_docs: DataFrame, keys: list[str]
     return scored.select(*keys,
                          F.when(has_terms, ranked[0]["idx"]).otherwise(-1).cast("int").alias("top1"),
                          F.when(has_terms, ranked[1]["idx"]).otherwise(-1).cast("int").alias("top2"))
+
+
+def _exact_order_mean(values: str) -> Column:
+    """Aggregate: mean of the non-null values, added in rising order, so that it never depends on the order of rows."""
+    ordered = F.array_sort(F.collect_list(values))
+    return F.when(F.size(ordered) > 0, F.aggregate(ordered, F.lit(0.0), lambda total, v: total + v) / F.size(ordered))
+
+
+def topic_coherence(terms: DataFrame, token_docs: DataFrame) -> DataFrame:
+    """How well the leading terms of each topic belong together in the documents.
+
+    ``terms`` has (topics, topic, rank, term) for models of several sizes: a few terms for each topic, all of them found
+    in ``token_docs``.  A pair of terms, the more probable first, counts ln((documents with both + 1) / documents with
+    the first); a topic's coherence is the mean over its pairs, null with fewer than two terms.  ``best`` marks the
+    model with the highest mean coherence, ties to fewer topics.
+    """
+    topic, document = ["topics", "topic"], ["subject_id", "hadm_id"]
+    words = token_docs.select(*document, F.explode(F.array_distinct("tokens")).alias("term"))
+    found = words.join(F.broadcast(terms), "term").groupBy(*document, *topic).agg(F.collect_list("rank").alias("ranks"))
+    # A term is also paired with itself, which counts the documents that contain it.
+    pairs = found.select(*topic, F.explode("ranks").alias("a"), "ranks").select(
+        *topic, "a", F.explode(F.filter("ranks", lambda b: b >= F.col("a"))).alias("b"))
+    together = pairs.groupBy(*topic, "a", "b").agg(F.count(F.lit(1)).alias("both"))
+    alone = together.filter("a = b").select(*topic, "a", F.col("both").alias("first"))
+    wanted = terms.select(*topic, F.col("rank").alias("a")).join(terms.select(*topic, F.col("rank").alias("b")), topic).filter("a < b")
+    links = wanted.join(together, [*topic, "a", "b"], "left").join(alone, [*topic, "a"]).withColumn(
+        "link", F.log((F.coalesce("both", F.lit(0)) + 1) / F.col("first")))
+    listed = terms.groupBy(*topic).agg(F.array_sort(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
+    each = listed.join(links.groupBy(*topic).agg(_exact_order_mean("link").alias("coherence")), topic, "left")
+    sizes = each.groupBy("topics").agg(_exact_order_mean("coherence").alias("mean_coherence"))
+    order = Window.orderBy(F.desc_nulls_last("mean_coherence"), "topics")  # one row for each size
+    return each.join(sizes.withColumn("best", F.row_number().over(order) == 1), "topics").select(
+        *topic, "terms", "coherence", "mean_coherence", "best")

@@ -11,7 +11,7 @@ are fitted once, stored, and loaded by every later job, so scoring never refits.
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -35,6 +35,7 @@ from wardlight.operators.logistic import LogisticFit, LogisticModel
 from wardlight.plans.workspace import workspace
 from wardlight.sources.tables import ClinicalTables, path_exists, replace_rows, write_csv, write_table
 from wardlight.streaming import vitals_daily as vstream
+from wardlight.streaming.ward_status import USED_ROWS, WardStatus
 
 STAY_KEYS = ["subject_id", "hadm_id", "icustay_id"]
 
@@ -42,10 +43,10 @@ STAY_KEYS = ["subject_id", "hadm_id", "icustay_id"]
 class Pipeline:
     """The derived DataFrames of one extract folder, built lazily and shared within a job."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, tables: ClinicalTables | None = None):
         self.spark = spark
         self.folder = folder
-        self.t = ClinicalTables(spark, folder)
+        self.t = tables or ClinicalTables(spark, folder)
         self.ws = workspace(spark, folder)
 
     def path(self, *parts: str) -> str:
@@ -521,6 +522,15 @@ def topic_model_fit(spark: SparkSession, folder: str, overwrite: bool = False) -
     return tpc.topic_terms(p.topic_model(refit=True))
 
 
+def topic_count_choice(spark: SparkSession, folder: str, topic_counts: list[int] = tpc.TOPIC_COUNTS) -> DataFrame:
+    """Leading terms and coherence of topic models of several sizes, to choose the number of topics; none is stored."""
+    p = Pipeline(spark, folder)
+    docs = write_table(p.corpus_tokens, p.path("tables", "corpus_tokens"))
+    terms = [tpc.topic_terms(tpc.fit_topic_model(docs, k)).select(F.lit(k).alias("topics"), "topic", "rank", "term")
+             for k in topic_counts]
+    return tpc.topic_coherence(write_table(reduce(DataFrame.union, terms), p.path("tables", "topic_count_terms")), docs)
+
+
 def topic_top2(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
     return p.topics(p.topic_model(), p.notes_snapshot(p.eligible), ["subject_id", "hadm_id"])
@@ -638,6 +648,35 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return rows[0].union(rows[1])
 
 
+def model_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out probabilities of forest and logistic model, their mean, and those of a forest that also sees the logistic one.
+
+    While that second forest is fitted, each cohort stay's logistic probability comes from a model of the other folds.
+    The forest is stored like the others, and so is a table that compares the four probabilities.
+    """
+    p = Pipeline(spark, folder)
+    (forest, *of_forest), (logistic, cats, tm) = _stored_forest(p), _stored_logistic(p)
+    rows = p.model_rows(*of_forest)
+    rf = write_table(mdl.score(forest, rows["hold_out"], ["icustay_id"]), p.path("tables", "ensemble_forest"))
+    if (cats, tm.uid) != (of_forest[0], of_forest[1].uid):  # fitted on other encodings or topics
+        rows = p.model_rows(cats, tm)
+    folds = write_table(coh.cv_folds(p.cohort_features), p.path("tables", "cv_folds"))
+    unseen = reduce(DataFrame.union, mdl.logistic_fold_scores(rows["cohort"], folds, {"lr": LogisticFit(mdl.LR_C)}).values())
+    learned = write_table(mdl.with_feature(rows["cohort"], unseen.withColumnRenamed("score", "lr"), "lr"), p.path("tables", "stacked_rows"))
+    stacked = mdl.train_forest(learned)
+    MortalityModel(p.path("models", "mortality_stacked")).save(spark, stacked, cats, tm, overwrite=True)
+
+    lr = mdl.score(logistic, rows["hold_out"], ["icustay_id"]).withColumnRenamed("probability", "lr")
+    both = mdl.with_feature(rows["hold_out"], lr, "lr").withColumn("lr", F.element_at("features", -1))
+    scored = mdl.score(stacked, both, [*STAY_KEYS, "label", "lr"]).withColumnRenamed("probability", "stacked")
+    result = write_table(scored.join(rf.select("icustay_id", F.col("probability").alias("rf")), "icustay_id").select(
+        *STAY_KEYS, "label", "rf", "lr", ((F.col("rf") + F.col("lr")) / 2).alias("averaged"), "stacked"), p.path("tables", "ensemble_scores"))
+    rows_of = [ev.summary(ev.score_counts(result.select("label", F.col(name).alias("score")))).select(
+        F.lit(name).alias("model"), "auc", "accuracy", "precision", "recall") for name in ("rf", "lr", "averaged", "stacked")]
+    write_table(reduce(DataFrame.union, rows_of), p.path("tables", "ensemble_comparison"))
+    return result
+
+
 def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted risk against observed deaths in tenths of the hold-out stays, for the forest and the logistic model."""
     p, parts = Pipeline(spark, folder), []
@@ -726,8 +765,8 @@ def feature_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
 RISK_COLUMNS = [*STAY_KEYS, "day_n", "dos", "mortality_risk"]
 
 
-def _scored_days(p: Pipeline, stays: DataFrame, date: str | None = None) -> DataFrame:
-    """Model features and risk of every day of ``stays``, or of one date, by the stored forest.
+def _scored_days(p: Pipeline, stays: DataFrame, date: str | None = None, last: int | None = None) -> DataFrame:
+    """Model features and risk of every day of ``stays``, of one date or of the ``last`` days of each stay, by the stored forest.
 
     Topics are found once for each day's notes and carried forward like measurements.
     """
@@ -742,6 +781,8 @@ def _scored_days(p: Pipeline, stays: DataFrame, date: str | None = None) -> Data
     filled = day.forward_fill(panel, [*feat.SCALED_COLUMNS, "top1", "top2"])
     if date is not None:
         filled = filled.filter(F.col("dos") == F.to_date(F.lit(date)))
+    if last is not None:
+        filled = day.last_days(filled, last)
     measured = filled.withColumn("measured", F.array(*feat.SCALED_COLUMNS))
     rows = measured.join(features, STAY_KEYS).withColumns(
         {c: feat.range_distance(F.col(c), *feat.NORMAL_RANGES[c]) for c in feat.SCALED_COLUMNS})
@@ -804,6 +845,37 @@ def early_warning(spark: SparkSession, folder: str) -> DataFrame:
     return day.early_warnings(_scored_days(p, p.hold_out), p.t.patients)
 
 
+class _WardPipeline(Pipeline):
+    """A pipeline over arrived events that reads its stays' features instead of deriving them for every batch."""
+
+    def __init__(self, tables: ClinicalTables, stored_features: DataFrame):
+        super().__init__(tables.spark, tables.folder, tables)
+        self.stored_features = stored_features
+
+    def features(self, stays: DataFrame) -> DataFrame:
+        return self.stored_features.join(stays.select("icustay_id"), "icustay_id", "left_semi")
+
+
+def ward_status(spark: SparkSession, folder: str) -> WardStatus:
+    """The continuously kept status of all eligible stays under the stored forest; another forest gets a table of its own."""
+    p = Pipeline(spark, folder)
+    path = p.path("stream", "ward_status", _stored_forest(p)[0].uid)
+    months = p.t.admissions.select("hadm_id", F.date_format("admittime", "yyyy-MM").alias("month"))
+    features = write_table(p.eligible_features.join(months, "hadm_id"), f"{path}/features")
+
+    def status_of(tables: ClinicalTables, stays: DataFrame) -> DataFrame:
+        return day.latest_status(_scored_days(_WardPipeline(tables, features.drop("month")), stays, last=2))
+
+    return WardStatus(folder, months, features.select(*STAY_KEYS, "month"), status_of, path)
+
+
+def live_ward_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in all laboratory, chart and note rows that have arrived, then return every stay's latest condition and risk."""
+    status = ward_status(spark, folder)
+    status.start({name: os.path.join(folder, f"{name}.parq[u]et") for name in USED_ROWS}).awaitTermination()
+    return status.table().select(*STAY_KEYS, "dos", "day_n", *LAB_LABELS, *VITAL_LABELS, "mortality_risk", "risk_change")
+
+
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the daily panel of all eligible stays is measured, carried forward or missing."""
     p = Pipeline(spark, folder)
