@@ -113,7 +113,7 @@ def _with_successors(docs: DataFrame) -> DataFrame:
                      F.struct(F.col("before").alias("part"), F.lit(True).alias("borrowed")))
     return (dealt.join(follows, dealt["doc_id"].eqNullSafe(follows["doc_id"]), "left").select(
                 F.inline(F.filter(copies, lambda c: c["part"].isNotNull())), dealt["doc_id"], "text")
-            .repartition("part").sortWithinPartitions("part", "borrowed", F.asc_nulls_last("doc_id"), "text"))
+            .repartition(max(1, len(firsts)), "part").sortWithinPartitions("part", "borrowed", F.asc_nulls_last("doc_id"), "text"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bins: int = BINS) -> DataFrame:
