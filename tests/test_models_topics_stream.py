@@ -98,6 +98,16 @@ def test_forest_and_logistic_scores(spark):
     assert all(0.0 <= r["probability"] <= 1.0 for r in lp)
 
 
+def test_training_uses_all_cores_whatever_the_files(spark):
+    table = _table(spark, 2_500)
+    one, five = (mdl.dealt_out(t).select("icustay_id") for t in (table.coalesce(1), table.repartition(5)))
+    assert one.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 3)
+    assert one.rdd.glom().collect() == five.rdd.glom().collect() and one.distinct().count() == 2_500
+    # So the same stays give the same forest.
+    forests = [mdl.train_forest(t, num_trees=3, max_depth=3) for t in (table.coalesce(1), table.repartition(5))]
+    assert forests[0].toDebugString.split("\n")[1:] == forests[1].toDebugString.split("\n")[1:]
+
+
 def test_cross_validated_sweep(spark):
     table = _table(spark, 240)
     folds = table.select("icustay_id", (F.col("icustay_id") % 6).cast("int").alias("fold"))
