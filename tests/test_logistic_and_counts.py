@@ -8,6 +8,7 @@ import pytest
 from wardlight.functions.stemming import stem
 from wardlight.operators import evaluation as ev
 from wardlight.operators import events as evt
+from wardlight.operators import logistic
 from wardlight.operators.cohort import cv_folds
 from wardlight.operators.logistic import LogisticFit, fit_logistic
 from wardlight.operators.notes import token_normalised
@@ -28,6 +29,14 @@ def test_logistic_fit_is_the_optimum(spark):
         assert np.abs(slope).max() < 0.05 and abs(error.sum()) < 0.05
 
 
+def test_logistic_fit_spreads_a_table_of_one_file(spark, monkeypatch):
+    table = spark.range(12_000).coalesce(1).selectExpr("array(id % 7 / 7D, id % 5 / 5D) AS features", "int(id % 7 > 3) AS label")
+    parts, totals = [], logistic._totals
+    monkeypatch.setattr(logistic, "_totals", lambda t, fits: parts.append(t.rdd.getNumPartitions()) or totals(t, fits))
+    model = fit_logistic(table, [LogisticFit()])[0]
+    assert set(parts) == {min(spark.sparkContext.defaultParallelism, 3)} and model.coefficients[0] > 10
+
+
 def test_lab_code_counts(spark):
     rows = [(1, 50868, 5.0), (1, 50868, 5.0), (2, 50868, None), (3, 50868, -1.0), (4, 50868, 20000.0), (5, 1, 3.0)]
     counts = {r["itemid"]: tuple(r)[1:] for r in evt.lab_code_counts(
