@@ -227,9 +227,9 @@ def test_rare_languages_keep_their_own_fences(spark):
     common = [(i, sentence(rng, 40), "en", None, None) for i in range(400)]
     rare = [(1000 + i, "".join(chr(rng.randrange(0x400, 0x4FF)) for _ in range(200)), "xx", None, None) for i in range(24)]
     labels = spark.createDataFrame([(r[0], 1, 0) for r in common + rare], "doc_id long, quality int, toxic int")
-    judged = quality.judged(spark.createDataFrame(common + rare, SCHEMA), labels, 100).collect()
+    judged = quality.judged(spark.createDataFrame(common + rare, SCHEMA), labels).collect()
     unseen = [r for r in judged if r["lang"] == "xx" and r["perplexity"] > 10]
-    assert len(unseen) > 12 and all(r["keep"] for r in unseen)
+    assert len(unseen) == 24 and all(r["keep"] for r in unseen)  # no text is judged by a model that learned it
 
 
 def test_ngram_probabilities_sum_to_one(spark):

@@ -1,12 +1,14 @@
 """Text quality by the perplexity of a character-level language model.
 
-An n-gram model with interpolated modified Kneser-Ney smoothing is trained on trusted text.  Its units are
+Two n-gram models with interpolated modified Kneser-Ney smoothing are trained, each on half of the trusted text, and
+each judges the documents of the other half.  So all trusted text is learned, and no text is judged by a model that has
+seen it.  Their units are
 the bytes of the UTF-8 text, so it judges spelling, punctuation and layout in any language.  Every distinct
 n-gram of the corpus gets its probability once, by joins of count tables; no table has to fit in one place.
 The most frequent n-grams, a fixed number, are then looked up while reading the texts, the rest by a join.
 
-A document is rejected if its perplexity lies outside fences drawn from the quartiles of trusted documents of
-its language that the model has not seen: garbled text is too surprising, endlessly repeated text too little.
+A document is rejected if its perplexity lies outside fences drawn from the quartiles of all trusted documents of
+its language: garbled text is too surprising, endlessly repeated text too little.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from pyspark.sql import types as T
 from wardlight.llm.corpus import corpus_table, most_frequent, stored
 
 ORDER = 5
-MAX_LEARNED = 25_000  # labelled documents that the model is trained on
 FREQUENT = 1 << 18
 _COUNTED_AT_ONCE = 4 << 20  # bytes of text whose n-grams a task counts together
 # Fences, in logarithms of perplexity: quartile distances beyond the quartiles, their least reach, and what is
@@ -69,7 +70,8 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
     if not all(of.get(i) for i in (1, 2, 3, 4)):
         return 0.5, 1.0, 1.5
     share = of[1] / (of[1] + 2 * of[2])
-    return tuple(min(max(i - (i + 1) * share * of[i + 1] / of[i], 0.0), float(i)) for i in (1, 2, 3))
+    # Something is always taken, or a byte not seen after a context would be impossible.
+    return tuple(min(max(i - (i + 1) * share * of[i + 1] / of[i], 0.1), float(i)) for i in (1, 2, 3))
 
 
 def ngram_scores(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -135,29 +137,33 @@ def perplexities(docs: DataFrame, scores: DataFrame, order: int = ORDER, frequen
         "perplexity", F.when(F.col("n_bytes") > 0, F.exp(-total / F.col("n_bytes")))).drop("row", "logs", "rare", "rest")
 
 
-def judged(docs: DataFrame, labels: DataFrame, max_learned: int = MAX_LEARNED, least_fenced: int = 6) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame, least_fenced: int = 6) -> DataFrame:
     """(doc_id, lang, n_bytes, perplexity, lowest, highest, keep) for each row of ``docs``.
 
-    ``labels`` names the trusted documents (doc_id, quality 1, toxic not 1).  Half of them, but about ``max_learned`` at
-    most, are chosen by a hash to train the model; all others give the fences.  A language with fewer than ``least_fenced``
-    of the latter, and a null ``lang``, take the fences of all languages.  Null and empty texts have no perplexity and are rejected; without
-    any trusted text nothing else is.  An empty table gives an empty table.
+    ``labels`` names the trusted documents (doc_id, quality 1, toxic not 1).  A hash of doc_id halves all documents; the
+    trusted ones of either half train the model for the other, and all of them give the fences.  A language with fewer than
+    ``least_fenced`` of them, and a null ``lang``, take the fences of all languages.  Null and empty texts have no perplexity
+    and are rejected; if a half has no trusted text, nothing else is.  An empty table gives an empty table.
     """
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
     trusted = stored(labels.filter("quality = 1 AND coalesce(toxic, 0) <> 1 AND doc_id IS NOT NULL").select("doc_id").distinct())
-    draw = F.xxhash64("doc_id")
-    share = min(1.0, 2 * max_learned / max(trusted.count(), 1))
-    learned = trusted.filter((F.pmod(draw, F.lit(1 << 20)) < share * (1 << 20)) & (F.pmod(F.shiftrightunsigned(draw, 20), F.lit(2)) == 0))
-    chosen = docs.select("doc_id", "lang", "text").join(F.broadcast(learned.withColumn("learn", F.lit(True))), "doc_id", "left")
-    chosen = chosen.withColumn("learn", F.coalesce("learn", F.lit(False)))
+    marked = docs.select("doc_id", "lang", "text", half.alias("half")).join(
+        F.broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
 
-    scores = ngram_scores(stored(ngram_counts(chosen)))
-    scored = stored(perplexities(chosen, scores))
+    def judged_by_others(number: int) -> DataFrame:
+        mine = F.col("half") == number
+        scores = ngram_scores(stored(ngram_counts(marked.filter(mine | F.col("trusted")).select("text", (~mine).alias("learn")))))
+        return perplexities(marked.filter(mine), scores)
+
+    scored = stored(judged_by_others(0).unionByName(judged_by_others(1)))
+    good = scored.filter("trusted AND perplexity IS NOT NULL")
+    both = good.select("half").distinct().count() == 2
 
     surprise = F.log("perplexity")
     quartiles = [F.percentile_approx(surprise, q, 10_000).alias(name) for name, q in (("q1", 0.25), ("q3", 0.75))]
-    unseen = stored(scored.filter("NOT learn AND perplexity IS NOT NULL").join(trusted, "doc_id", "left_semi").select("lang", "perplexity"))
-    overall = unseen.agg(*quartiles).first()
-    by_language = unseen.groupBy("lang").agg(*quartiles, F.count("*").alias("n")).filter(F.col("n") >= least_fenced).drop("n")
+    fencing = good.filter(F.lit(both)).select("lang", "perplexity")
+    overall = fencing.agg(*quartiles).first()
+    by_language = fencing.groupBy("lang").agg(*quartiles, F.count("*").alias("n")).filter(F.col("n") >= least_fenced).drop("n")
     q1, q3 = (F.coalesce(q, F.lit(overall[q]).cast("double")) for q in ("q1", "q3"))
     reach = F.greatest(FENCE * (q3 - q1), F.lit(LEAST_REACH)) + CHANCE / F.sqrt(F.greatest("n_bytes", F.lit(1)))
     lowest, highest = F.exp(q1 - reach), F.exp(q3 + reach)
