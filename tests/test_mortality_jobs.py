@@ -203,3 +203,11 @@ def test_ward_status_does_not_depend_on_the_order_of_arrival(spark, extract, tra
     expected = latest_status(jobs._scored_days(p, p.eligible))
     assert rows(status.table().select(expected.columns)) == rows(expected)
     assert rows(jobs.live_ward_status(spark, extract)) == rows(expected)
+
+
+def test_corpus_tokens_are_stored_once_from_many_tasks(spark, extract):
+    p = jobs.Pipeline(spark, extract)
+    p.topic_model(os.path.join(tempfile.mkdtemp(prefix="topics-"), "model"))
+    stored = spark.read.parquet(p.path("tables", "corpus_tokens"))
+    assert rows(stored) == rows(p.corpus_tokens)
+    assert len(stored.inputFiles()) > 1 or spark.sparkContext.defaultParallelism == 1
