@@ -211,3 +211,14 @@ def test_corpus_tokens_are_stored_once_from_many_tasks(spark, extract):
     stored = spark.read.parquet(p.path("tables", "corpus_tokens"))
     assert rows(stored) == rows(p.corpus_tokens)
     assert len(stored.inputFiles()) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_arrived_rows_make_one_file_for_each_month(spark, extract, trained):
+    work, p = tempfile.mkdtemp(prefix="ward-files-"), jobs.Pipeline(spark, extract)
+    for name in jobs.USED_ROWS:
+        getattr(p.t, name).repartition(6).write.parquet(os.path.join(work, name))
+    status = jobs.ward_status(spark, extract)
+    status.path = os.path.join(work, "status")
+    status.start({name: os.path.join(work, name) for name in jobs.USED_ROWS}).awaitTermination()
+    arrived = spark.read.parquet(os.path.join(work, "status", "arrived"))
+    assert len(arrived.inputFiles()) == arrived.select("source", "month").distinct().count()

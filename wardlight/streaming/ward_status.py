@@ -105,7 +105,8 @@ class WardStatus:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of :func:`arriving_rows`."""
-        rows = batch.join(self.admissions, "hadm_id", "left")
+        # Without dealing, every task would write a file for each month.
+        rows = batch.join(self.admissions, "hadm_id", "left").hint("rebalance", "source", "month")
         rows.write.mode("append").partitionBy("source", "month").parquet(self._at("arrived"))
         changed = write_table(self.stays.join(batch.select("hadm_id").distinct(), "hadm_id", "left_semi"), self._at("changed"))
         months = _months(changed)
