@@ -141,6 +141,15 @@ def test_small_forests_are_read_out_of_a_large_one(spark):
     assert sorted(found[1, 7]) == pytest.approx(sorted(single), abs=1e-9)
 
 
+def test_flat_nodes_score_like_the_forest(spark):
+    table = _table(spark, 2_500)
+    model = mdl.train_forest(table, num_trees=20, max_depth=6)
+    nodes = ForestNodes.of(model, os.path.join(tempfile.mkdtemp(prefix="forest-"), "flat"), spark)
+    expected, found = ({r["icustay_id"]: r["probability"] for r in mdl.score(m, table, ["icustay_id"]).collect()} for m in (model, nodes))
+    assert found == expected and len(found) == 2_500
+    assert mdl.score(nodes, table.limit(0), ["icustay_id"]).isEmpty()
+
+
 def test_grid_search_fits_once_a_fold(spark, monkeypatch):
     table = _table(spark, 240)
     folds = table.select("icustay_id", (F.col("icustay_id") % 3).cast("int").alias("fold"))
