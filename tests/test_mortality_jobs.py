@@ -32,6 +32,13 @@ def trained(spark, extract):
     return jobs.retrain_mortality_model(spark, extract).collect()
 
 
+def tables_written(monkeypatch) -> list[str]:
+    """Names of the tables that jobs store from now on."""
+    names, write = [], jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda df, path, *more: names.append(os.path.basename(path)) or write(df, path, *more))
+    return names
+
+
 def test_training_scores_the_hold_out_and_keeps_a_stored_model(spark, extract, trained):
     union = rows(jobs.population_union(spark, extract), *KEYS, "population")
     hold_out = {r[:3] for r in union if r[3] == "hold_out"}
@@ -166,8 +173,12 @@ def test_risk_drivers_change_one_feature(spark, extract, trained):
     assert row["scaled"] == pytest.approx(((row["value"] - high) / (high - low)) ** 2 if row["value"] > high else -((low - row["value"]) / (high - low)) ** 2)
 
 
-def test_combined_models(spark, extract, trained):
-    found = jobs.model_ensemble(spark, extract).collect()
+def test_combined_models(spark, extract, trained, monkeypatch):
+    with monkeypatch.context() as patch:  # the logistic model is still to be trained
+        patch.setattr(jobs.MortalityModel, "exists", lambda self, spark: not self.path.endswith("mortality_logistic"))
+        written = tables_written(patch)
+        found = jobs.model_ensemble(spark, extract).collect()
+    assert written.count("model_rows") == 1
     assert {r["icustay_id"]: r["rf"] for r in found} == pytest.approx({r["icustay_id"]: r["probability"] for r in trained})
     linear = {r["icustay_id"]: r["probability"] for r in jobs.train_lr_model(spark, extract).collect()}
     assert {r["icustay_id"]: r["lr"] for r in found} == pytest.approx(linear)
