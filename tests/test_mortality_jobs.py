@@ -51,14 +51,17 @@ def test_training_scores_the_hold_out_and_keeps_a_stored_model(spark, extract, t
     assert scored == pytest.approx({r["icustay_id"]: r["probability"] for r in trained})
 
 
-def test_evaluation_follows_from_the_scores(spark, extract, trained):
+def test_evaluation_follows_from_the_scores(spark, extract, trained, monkeypatch):
     high = [(r["probability"] >= 0.5, r["label"]) for r in trained]
     pairs = [(p["probability"] > n["probability"]) + (p["probability"] == n["probability"]) / 2
              for p in trained for n in trained if p["label"] == 1 and n["label"] == 0]
     row = jobs.evaluate_holdout(spark, extract).first()
     assert (row["n"], row["tp"], row["fp"]) == (len(trained), high.count((True, 1)), high.count((True, 0)))
     assert row["auc"] == pytest.approx(statistics.mean(pairs)) if pairs else row["auc"] is None
-    both = {r["model"]: r for r in jobs.model_comparison(spark, extract).collect()}
+    with monkeypatch.context() as patch:
+        written = tables_written(patch)
+        both = {r["model"]: r for r in jobs.model_comparison(spark, extract).collect()}
+    assert written.count("model_rows") == 1
     assert set(both) == {"rf", "lr"} and both["rf"]["auc"] == row["auc"]
     linear = jobs.train_lr_model(spark, extract).collect()
     assert both["lr"]["tp"] + both["lr"]["fp"] == sum(r["probability"] >= 0.5 for r in linear)
