@@ -47,6 +47,21 @@ def test_vital_cleaning_units_and_caps(spark):
     assert 7 not in got
 
 
+def test_copies_of_lab_rows_go_where_the_rows_meet_their_stays(spark):
+    labs = spark.createDataFrame([_lab(1, 50912, 1.0), _lab(1, 50912, 1.0), _lab(2, 50912, 4.0), _lab(3, 50912, 9.0, hadm=None),
+                                  _lab(4, 50862, 10.01), _lab(5, 50912, 7.0, "2101-01-07 09:00")], LABEVENTS)
+    stays = spark.createDataFrame([(1, 10, 100, ts("2101-01-05 00:00"), ts("2101-01-06 00:00")), (1, 10, 101, ts("2101-01-07 00:00"), None)],
+                                  "subject_id long, hadm_id long, icustay_id long, intime timestamp_ntz, outtime timestamp_ntz")
+    dealt, clean = (evt.lab_days(labs_of(labs), stays) for labs_of in (evt.lab_events_dealt, evt.lab_events_clean))
+
+    def moves(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert moves(dealt) == moves(clean) - 1
+    assert rows(dealt) == rows(clean)
+    assert rows(dealt, "icustay_id", "chartdate", "creatinine", "albumin") == [(100, dt.date(2101, 1, 5), 2.5, None)]
+
+
 def test_snapshot_window_edges_and_keep_all(spark):
     labs = spark.createDataFrame([
         _lab(1, 50912, 1.01, "2101-01-05 00:00"),   # exactly labdate - 12 h: inside
