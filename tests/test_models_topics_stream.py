@@ -7,6 +7,7 @@ import os
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
@@ -150,6 +151,19 @@ def test_flat_nodes_score_like_the_forest(spark):
     assert mdl.score(nodes, table.limit(0), ["icustay_id"]).isEmpty()
 
 
+def test_trees_share_the_comparisons_of_a_row():
+    tree = {"left": [1, -1, -1], "right": [2, -1, -1], "feature": [1, 0, 0], "threshold": [2.5, 0.0, 0.0], "depth": [0, 1, 1]}
+    twice = {name: np.array(values * 2) for name, values in tree.items()}
+    for side in ("left", "right"):
+        twice[side][3] += 3
+    share = np.array([0.5, 0.25, 1.0, 0.5, 0.75, 0.0])
+    nodes = ForestNodes(roots=np.array([0, 3]), share=share, other_share=1 - share, **twice)
+    assert len(nodes.comparisons[0]) == 2  # that of both roots, and the one that leaves carry
+    assert nodes.probabilities(np.array([[9.0, 2.5], [0.0, 2.6], [0.0, np.nan]])).tolist() == [0.5, 0.5, 0.5]
+    nodes.share[4], nodes.other_share[4] = 0.25, 0.75
+    assert nodes.probabilities(np.array([[9.0, 2.5], [0.0, 2.6], [0.0, np.nan]])).tolist() == [0.25, 0.5, 0.5]
+
+
 def test_grid_search_fits_once_a_fold(spark, monkeypatch):
     table = _table(spark, 240)
     folds = table.select("icustay_id", (F.col("icustay_id") % 3).cast("int").alias("fold"))
