@@ -62,6 +62,15 @@ def test_copies_of_lab_rows_go_where_the_rows_meet_their_stays(spark):
     assert rows(dealt, "icustay_id", "chartdate", "creatinine", "albumin") == [(100, dt.date(2101, 1, 5), 2.5, None)]
 
 
+def test_measured_days_leave_out_stays_without_events(spark):
+    charts = spark.createDataFrame([(1, 1, 10, 100, 220045, ts("2101-01-05 12:00"), None, None, 80.0, None, None)], CHARTEVENTS)
+    stays = spark.createDataFrame([(1, 10, i, ts("2101-01-05 00:00"), ts("2101-01-06 00:00")) for i in (100, 101)],
+                                  "subject_id long, hadm_id long, icustay_id long, intime timestamp_ntz, outtime timestamp_ntz")
+    vitals = evt.vital_values(charts)
+    assert rows(evt.vital_days(vitals, stays), "icustay_id", "chartdate") == [(100, dt.date(2101, 1, 5))]
+    assert rows(evt.vital_daily_wide(vitals, stays), "icustay_id", "chartdate") == [(100, dt.date(2101, 1, 5)), (101, None)]
+
+
 def test_snapshot_window_edges_and_keep_all(spark):
     labs = spark.createDataFrame([
         _lab(1, 50912, 1.01, "2101-01-05 00:00"),   # exactly labdate - 12 h: inside
