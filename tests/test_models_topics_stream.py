@@ -220,3 +220,18 @@ def test_repeated_batch_restores_days_lost_in_a_crash(spark):
     vstream.merge_batch(second, 1, emptied, merged)  # as if the days had been removed, but not yet replaced
     for path in (table, emptied):
         assert rows(vstream.read_vitals_daily(spark, path), "icustay_id", "heartrate") == [(100, 80.0), (200, 90.0)]
+
+
+def test_days_of_a_month_share_a_file(spark):
+    work = tempfile.mkdtemp(prefix="vitals-months-")
+    table, merged = (os.path.join(work, d) for d in ("table", "merged"))
+    schema = "subject_id long, hadm_id long, icustay_id long, chartdate date, label string, value double"
+    days = [ts(f"2101-{month}-{day:02d} 00:00").date() for month in ("01", "02") for day in range(1, 21)]
+    first = [(1, 10, stay, day, "heartrate", 80.0) for stay in (100, 200) for day in days]
+    vstream.merge_batch(spark.createDataFrame(first, schema).repartition(8), 0, table, merged)
+    assert len(spark.read.parquet(table).inputFiles()) == 2
+    # A late reading changes its own day; the other days of its month and the other month stay.
+    late = spark.createDataFrame([(1, 10, 100, days[4], "heartrate", 95.0), (1, 10, 100, days[5], "heartrate", 70.0)], schema)
+    vstream.merge_batch(late, 1, table, merged)
+    want = [(stay, day, 95.0 if (stay, day) == (100, days[4]) else 80.0) for stay in (100, 200) for day in days]
+    assert rows(vstream.read_vitals_daily(spark, table), "icustay_id", "chartdate", "heartrate") == want

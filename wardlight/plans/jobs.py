vitals_daily_stream: store the daily vitals by month

Symptom: The stream spent most of its CPU on writing and reading tiny files, not on chart rows: 2,427 task seconds and 942 JVM CPU seconds per input GB.
Evidence: The output table had a partition for each day, and every write task made its own file in it. Writing 98,160 rows took 98 task seconds in 3 tasks; reading them again took 2,837 tasks. Joining and aggregating 2.4 million chart rows took 5 task seconds.
Fix: The table is partitioned by month, and the rows of a month are brought together before they are written. A batch now replaces the months it touches instead of the days. The job keeps its table and checkpoint in a new folder, vitals_by_month, so its next start reads all chart files once more; callers of start_vitals_daily_stream need a new output folder and checkpoint too.
Effect: at 1 GB of input CPU 1308 -> 224 s, shuffle 0.11 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.48 GB, longest task 92 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1726 -> 466 s, shuffle 2.35 -> 2.58 GB, spill 0.13 -> 0.13 GB, read 3.21 -> 2.87 GB, longest task 121 -> 9 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1259 -> 168 s, shuffle 0.11 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.47 GB, longest task 94 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -388,7 +388,7 @@ def lab_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 def vitals_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily-vitals stream over every chart file present, then return the maintained table."""
     p = Pipeline(spark, folder)
-    out, chk = p.path("stream", "vitals_daily", "table"), p.path("stream", "vitals_daily", "checkpoint")
+    out, chk = p.path("stream", "vitals_by_month", "table"), p.path("stream", "vitals_by_month", "checkpoint")
     query = vstream.start_vitals_daily_stream(spark, os.path.join(folder, "chartevents.parq[u]et"),
                                               p.t.icustays, out, chk)
     query.awaitTermination()

@@ -2,11 +2,12 @@
 
 Chart rows are read as a file stream, matched to their stay (a stream-static
 join to ``icustays``), reduced per micro-batch to daily maxima, and merged into
-the output table.  The output table itself holds the state: each batch reads the
-stored rows of the days it touches, takes the greater value per column, stores the
-merged days beside the query's checkpoint and only then replaces just those day
-partitions (dynamic partition overwrite).  If the job dies while it replaces them, the
-repeated batch finds the merged days and puts them in place, so no earlier row is lost.
+the output table.  The output table itself holds the state, by month, as a day has too few
+stays to fill a file: each batch reads the stored rows of the months it touches, takes the
+greater value per column, stores the merged months beside the query's checkpoint and only then
+replaces just those month partitions (dynamic partition overwrite).  If the job dies while it
+replaces them, the repeated batch finds the merged months and puts them in place, so no earlier
+row is lost.
 
 Because a maximum is idempotent, a repeated row, a row arriving days late, or a
 micro-batch replayed after a crash all leave the result unchanged or move the
@@ -22,11 +23,15 @@ from pyspark.sql import functions as F
 from wardlight.functions.codes import VITAL_LABELS
 from wardlight.operators.events import vital_values
 from wardlight.sources.schemas import CHARTEVENTS
-from wardlight.sources.tables import path_exists
+from wardlight.sources.tables import path_exists, write_table
 
 KEYS = ["subject_id", "hadm_id", "icustay_id", "chartdate"]
 
 
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month", F.date_format("chartdate", "yyyy-MM"))
+
+
 def _daily_max(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEYS).agg(
         *[F.round(F.max(F.when(F.col("label") == lab, F.col("value"))), 2).cast("double").alias(lab)
@@ -47,24 +52,24 @@ def _is_merged(spark: SparkSession, merged_path: str, batch_id: int) -> bool:
 
 
 def merge_batch(batch: DataFrame, batch_id: int, output_path: str, merged_path: str) -> None:
-    """Merge one micro-batch of matched rows into the day-partitioned output table.
+    """Merge one micro-batch of matched rows into the output table, which is partitioned by month.
 
-    ``merged_path`` keeps the merged days of the latest batch, for a repeat of that batch after a crash.
+    ``merged_path`` keeps the merged months of the latest batch, for a repeat of that batch after a crash.
     """
     spark = batch.sparkSession
     if not _is_merged(spark, merged_path, batch_id):
-        _merged_days(batch, output_path).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(merged_path)
-    (spark.read.parquet(merged_path).drop("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("chartdate").parquet(output_path))
+        _merged_months(batch, output_path).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(merged_path)
+    merged = spark.read.parquet(merged_path).drop("batch")
+    write_table(_with_month(merged), output_path, ["month"], replace_partitions=True)
 
 
-def _merged_days(batch: DataFrame, output_path: str) -> DataFrame:
-    """All rows of the days that ``batch`` touches, old and new."""
+def _merged_months(batch: DataFrame, output_path: str) -> DataFrame:
+    """All rows of the months that ``batch`` touches, old and new."""
     spark = batch.sparkSession
     fresh = _daily_max(batch)
     if path_exists(spark, output_path):
-        days = fresh.select("chartdate").distinct()
-        stored = spark.read.parquet(output_path).join(days, "chartdate", "left_semi")
+        months = _with_month(fresh).select("month").distinct()
+        stored = spark.read.parquet(output_path).join(months, "month", "left_semi")
         both = stored.select(*KEYS, *VITAL_LABELS).unionByName(fresh)
         fresh = both.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in VITAL_LABELS])
     return fresh
