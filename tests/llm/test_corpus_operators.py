@@ -301,6 +301,26 @@ def test_languages_of_held_out_texts(spark, data_dir, empty):
     assert language.learn_languages(empty).predict("text") == ("und", 0.0)
 
 
+def test_languages_are_learned_from_all_letter_triples(spark):
+    def plain(text):
+        words = "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+        line = [ord(c) for c in f" {' '.join(words)} "] if words else []
+        return [(((a * 0x9E3779B97F4A7C15 + b) * 0xC2B2AE3D27D4EB4F + c) * 0xD6E8FEB86659FD93) % 2**64 >> 48
+                for a, b, c in zip(line, line[1:], line[2:], strict=False)]
+
+    texts = ["The  river,\n7th stone-light", "İstanbul ΟΔΟΣ Δ", "x² Ⅷ ½ e\u0301a", "𐐀𐐁 日本語", "a", " 12 !", "", None, "same same same"]
+    assert [language.triples(t).tolist() for t in texts] == [plain(t) for t in texts]
+
+    rows = [(i, t, ["en", "fr", None][i % 3], None, None) for i, t in enumerate(texts * 2)]
+    counts = np.zeros((2, language.FEATURES))
+    for _, text, lang, *_ in rows:
+        for feature in plain(text) if lang else []:
+            counts[["en", "fr"].index(lang), feature] += 1
+    learned = language.learn_languages(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert learned.languages == ["en", "fr"]
+    assert np.array_equal(learned.weights, language.LanguageModel(["en", "fr"], counts).weights)
+
+
 def test_repeats_equal_a_search_of_all_strings(docs, empty):
     found = {(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.without_repeats(docs).collect()}
     rows = sorted(((r["doc_id"] if r["doc_id"] is not None else 10**9, (r["text"] or "").encode()) for r in docs.collect()))

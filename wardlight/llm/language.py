op9_language_identification: find letter triples of a whole text at once

Symptom: Language identification took 357 task seconds per input GB, 336 of them Python CPU.
Evidence: Nearly all the time went to Python code that looks at every character of a text in turn, once when learning and once when predicting: about 330 of 560 microseconds per text in a profile. Learning also joined the triples of up to a whole batch of texts and sorted them, only to count them.
Fix: Letters are looked up for a whole text in one table. Learning adds each text's triples to a table of counts of fixed size, so it no longer holds the triples of all texts of a batch.
Effect: at 0.6 GB of input CPU 358 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3317 -> 1219 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 204 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -11,6 +11,9 @@ size for each language.
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +26,22 @@ AMBIGUOUS = 0.6  # least score of a clear prediction
 _SLICE = 1 << 20  # characters of a text handled at once
 
 
+@cache
+def _is_letter() -> np.ndarray:
+    """``str.isalpha`` of every code point, so that whole texts are looked up at once."""
+    return np.fromiter(map(str.isalpha, map(chr, range(sys.maxunicode + 1))), dtype=bool)
+
+
 def triples(text: str | None) -> np.ndarray:
     """Hashed letter triples of ``text`` in lower case; anything but letters counts as one space."""
     parts = []
     for i in range(0, len(text or ""), _SLICE):
-        words = "".join(c if c.isalpha() else " " for c in text[i:i + _SLICE].lower()).split()
-        if words:
-            codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-            mixed = (codes[:-2] * np.uint64(0x9E3779B97F4A7C15) + codes[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:]
-            parts.append(((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)).astype(np.int64))
+        codes = np.frombuffer(f" {text[i:i + _SLICE].lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        letter = _is_letter().take(codes)
+        kept = letter | np.append(True, letter[:-1])  # letters, the first space and one space after each word
+        codes = np.where(letter, codes, ord(" "))[kept].astype(np.uint64)
+        mixed = (codes[:-2] * np.uint64(0x9E3779B97F4A7C15) + codes[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:]
+        parts.append(((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)).astype(np.int64))
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
 
 
@@ -62,7 +72,7 @@ class LanguageModel:
         found = triples(text)
         if not len(found) or not self.languages:
             return "und", 0.0
-        margins = sum(self.weights[found[i:i + _SLICE]].sum(axis=0) for i in range(0, len(found), _SLICE))
+        margins = sum(self.weights.take(found[i:i + _SLICE], axis=0).sum(axis=0) for i in range(0, len(found), _SLICE))
         margins /= np.sqrt(len(found))  # neighbouring triples overlap, so they don't count in full
         losses = np.logaddexp(0, -np.where(self.words, margins, -margins)).sum(axis=1)
         best, *others = np.argsort(losses, kind="stable")
@@ -76,9 +86,12 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for lang in sorted(set(langs)):
-                found = [triples(t) for t, own in zip(texts, langs, strict=True) if own == lang]
-                feature, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.record_batch([pa.array([lang] * len(n), pa.string()), pa.array(feature), pa.array(n)],
+                n = np.zeros(FEATURES, dtype=np.int64)
+                for text, own in zip(texts, langs, strict=True):
+                    if own == lang:
+                        np.add.at(n, triples(text), 1)
+                feature = n.nonzero()[0]
+                yield pa.record_batch([pa.array([lang] * len(feature), pa.string()), pa.array(feature), pa.array(n[feature])],
                                       names=["lang", "feature", "n"])
 
     counted = (docs.select("text", "lang").filter("lang IS NOT NULL").mapInArrow(run, "lang string, feature long, n long")
