@@ -78,6 +78,18 @@ def test_close_fingerprints_connect_what_all_pairs_connect(spark, max_distance,
     assert sorted(connected_components(edges).collect()) == sorted(want.collect())
 
 
+def test_fingerprints_move_once_to_find_shared_keys(spark, monkeypatch):
+    masks = simhash._key_masks(4, 7)
+    assert len({key for key, _ in masks}) == 35 and len({route for _, route in masks}) == 9
+    assert all(route & key == route for key, route in masks)
+    plans = []
+    monkeypatch.setattr(simhash, "KEYS_PER_TASK", 10)
+    monkeypatch.setattr(simhash, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    nodes = spark.createDataFrame([(1, 0), (2, 7), (3, -1)], "node long, fingerprint long")
+    assert [tuple(edge) for edge in simhash.close_fingerprints(nodes).collect()] == [(1, 2)]
+    assert plans[0].count("Exchange hashpartitioning") == 1
+
+
 def test_simhash_groups_and_their_removal(docs, empty):
     rows = by_id(simhash.near_duplicate_groups(docs))
     assert all(rows[40 + i]["component_id"] == i for i in range(4))

op5_simhash_near_duplicates: send fingerprints to shared routes, not to each key

Symptom: Finding near-duplicates in 0.51 GB of documents wrote 313 MB of shuffle data and read 316 MB.
Evidence: Nearly all of it came from one step. It sent each fingerprint out 35 times, once for each choice of bit blocks (192 MB), and sent the keys out again to count them (108 MB), though few keys have more than one member.
Fix: Keys that have two blocks in common now share a route. A fingerprint is sent out once for each of the 9 routes, and equal keys are counted where the rows meet, so they don't move again. The number of tasks follows the number of fingerprints. Links within crowded keys are also found with one shuffle instead of two.
Effect: at 0.6 GB of input CPU 389 -> 335 s, shuffle 0.48 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 1987 -> 1458 s, shuffle 4.92 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.30 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 0.6 GB of input CPU 417 -> 323 s, shuffle 0.73 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 374 -> 169 MB.

@@ -8,6 +8,9 @@ touch at most that many blocks, so a close pair agrees on all the remaining ones
 of that many blocks finds each close pair.  With seven blocks and four bits a key has 27 bits or more,
 which keeps chance meetings rare for some hundred million distinct fingerprints; take more blocks beyond.
 
+Fingerprints are not sent out once for each key.  Keys that have some blocks in common form a route, and fingerprints
+with equal bits in these blocks meet in one task, which finds all equal keys of the route: 9 rows for 35 keys.
+
 Equal fingerprints are one node.  A key shared by many different fingerprints is not compared pair by
 pair: two fingerprints lie within ``d`` bits exactly if some value lies within d/2 of both (rounded down
 for one, up for the other), so members are linked through those values, a fixed number for each member.
@@ -20,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.components import connected_components
@@ -29,6 +32,7 @@ from wardlight.llm.corpus import corpus_table, folded_words, stored
 BITS = 64
 BLOCKS = 7
 MAX_PAIRED = 256  # members of a key that are compared pair by pair
+KEYS_PER_TASK = 1 << 18  # keys that a task sorts to find equal ones
 _SLICE = 1 << 16  # shingles whose bits are counted at once
 
 
@@ -59,11 +63,19 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _key_masks(max_distance: int, blocks: int) -> list[int]:
-    """Masks of all choices of ``blocks - max_distance`` blocks."""
+def _key_masks(max_distance: int, blocks: int) -> list[tuple[int, int]]:
+    """(key, route) masks of all choices of ``blocks - max_distance`` blocks.
+
+    Blocks are numbered, and a choice has at least half of its numbers even or odd.  Its route is made of these alone,
+    so there are far fewer routes than keys.
+    """
     cuts = [BITS * i // blocks for i in range(blocks + 1)]
     block = [((1 << (hi - lo)) - 1) << lo for lo, hi in zip(cuts, cuts[1:], strict=False)]
-    return [sum(chosen) for chosen in combinations(block, blocks - max_distance)]
+    masks = []
+    for chosen in combinations(range(blocks), blocks - max_distance):
+        alike = max([i for i in chosen if i % 2 == 0], [i for i in chosen if i % 2], key=len)
+        masks.append((sum(block[i] for i in chosen), sum(block[i] for i in alike[:(len(chosen) + 1) // 2])))
+    return masks
 
 
 def _signed(value: int) -> int:
@@ -80,6 +92,21 @@ def _midpoint_flips(masks: list[int], max_distance: int) -> list[tuple[int, int,
     return rows
 
 
+def _shared_keys(nodes: DataFrame, masks: list[tuple[int, int]]) -> DataFrame:
+    """(node, fingerprint, number, key, members) for each key that a node has in common with others."""
+    signed = [(_signed(route), number, _signed(key)) for number, (key, route) in enumerate(masks)]
+    keys = nodes.sparkSession.createDataFrame(signed, "route long, number int, mask long")
+    routes = F.explode(F.array(*(F.lit(route) for route in sorted({route for route, *_ in signed}))))
+    tasks = nodes.count() * len(masks) // KEYS_PER_TASK + 1
+    met = (nodes.select("node", "fingerprint", routes.alias("route"))
+           .withColumn("place", F.col("fingerprint").bitwiseAND(F.col("route"))).repartition(tasks, "route", "place"))
+    # Number and key would do, but with route and place Spark sees that equal keys are in one task already.
+    equal = Window.partitionBy("key", "number", "place", "route")
+    return (met.join(F.broadcast(keys), "route").withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+            .withColumn("members", F.count("*").over(equal)).filter("members > 1")
+            .select("node", "fingerprint", "number", "key", "members"))
+
+
 def close_fingerprints(nodes: DataFrame, max_distance: int = 4, blocks: int = BLOCKS,
                        max_paired: int = MAX_PAIRED) -> DataFrame:
     """Edges (a, b) between node ids whose ``fingerprint`` differs in at most ``max_distance`` bits.
@@ -90,12 +117,7 @@ def close_fingerprints(nodes: DataFrame, max_distance: int = 4, blocks: int = BL
     if not 0 <= max_distance < blocks:
         raise ValueError("max_distance must be smaller than the number of blocks")
     masks = _key_masks(max_distance, blocks)
-    keys = F.array(*(F.struct(F.lit(i).alias("number"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key"))
-                     for i, m in enumerate(masks)))
-    members = (nodes.select("node", "fingerprint", F.explode(keys).alias("k"))
-               .select("node", "fingerprint", "k.number", "k.key").repartition("number", "key"))
-    sizes = members.groupBy("number", "key").agg(F.count("*").alias("members")).filter("members > 1")
-    members = stored(members.join(sizes, ["number", "key"]))
+    members = stored(_shared_keys(nodes, masks))
 
     few = members.filter(F.col("members") <= max_paired)
     left, right = few.alias("l"), few.alias("r")
@@ -107,12 +129,12 @@ def close_fingerprints(nodes: DataFrame, max_distance: int = 4, blocks: int = BL
     many = members.filter(F.col("members") > max_paired)
     if many.isEmpty():
         return paired.distinct()
-    flips = nodes.sparkSession.createDataFrame(_midpoint_flips(masks, max_distance), "number int, flip long, size int")
+    flips = nodes.sparkSession.createDataFrame(_midpoint_flips([key for key, _ in masks], max_distance),
+                                               "number int, flip long, size int")
     around = many.join(F.broadcast(flips), "number").select(
         "number", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle"), "node", "size")
-    near = F.min(F.when(F.col("size") <= max_distance // 2, F.col("node"))).alias("hub")
-    hubs = around.groupBy("number", "middle").agg(near, F.count("*").alias("n")).filter("n > 1 AND hub IS NOT NULL")
-    linked = around.join(hubs, ["number", "middle"]).filter("node <> hub").select(
+    hub = F.min(F.when(F.col("size") <= max_distance // 2, F.col("node"))).over(Window.partitionBy("middle", "number"))
+    linked = around.withColumn("hub", hub).filter("node <> hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     return paired.union(linked).distinct()
 
